@@ -17,6 +17,8 @@ from ledgerline.functions.risk import (DEFAULT_WEIGHTS, ScoreWeights, affordabil
                                        band_of_key, recommended_action, risk_band_key, risk_score)
 from ledgerline.operators.ranking import dense_rank, ntile_from_rank, ordinal_rank, with_row_count
 from ledgerline.plans.bank import Bank
+from ledgerline.plans.silver import CLEAN_TRANSACTIONS_CTE as _CLEAN_CTE
+from ledgerline.plans.star import VALID_CUSTOMER_ROWS_CTE as _VALID_CTE
 from ledgerline.plans.star import build_dim_customer
 from ledgerline.schemas import MONEY, TOTAL
 
@@ -334,3 +336,243 @@ def build_band_default_backtest(scored: DataFrame) -> DataFrame:
 def band_default_backtest(spark: SparkSession, root: str) -> DataFrame:
     """Observed 12-month default rate per risk band and snapshot month."""
     return build_band_default_backtest(build_scored_loan_snapshots(Bank(spark, root)))
+
+
+# Reference SQL (DuckDB dialect).
+
+
+def score_sql(u: str, d: str, m: str, a: str, v: str) -> str:
+    """The rule score as a DuckDB expression; half-up rounding on the decimal value."""
+    raw = (f"42 * CAST({u} AS DOUBLE) + 25 * least(CAST({d} AS DOUBLE) / 90, 1) "
+           f"+ 18 * least(CAST({m} AS DOUBLE) / 4, 1) + 10 * least(({a}) / 1.1, 1) + 5 * CAST({v} AS DOUBLE)")
+    return (f"CASE WHEN {u} IS NULL OR {d} IS NULL OR {m} IS NULL OR {v} IS NULL THEN NULL ELSE "
+            f"CAST(least(100, round(CAST({raw} AS DECIMAL(38,10)), 1)) AS DECIMAL(5,1)) END")
+
+
+def band_key_sql(score: str) -> str:
+    return (f"CASE WHEN {score} IS NULL THEN NULL WHEN {score} < 40 THEN 1 WHEN {score} < 60 THEN 2 "
+            f"WHEN {score} < 75 THEN 3 ELSE 4 END")
+
+
+def band_sql(key: str) -> str:
+    return (f"CASE {key} WHEN 1 THEN 'Low' WHEN 2 THEN 'Medium' WHEN 3 THEN 'High' "
+            f"WHEN 4 THEN 'Critical' END")
+
+
+def affordability_sql(inflows: str, outflows: str) -> str:
+    return f"CAST({outflows} AS DOUBLE) / greatest(CAST({inflows} AS DOUBLE), 1)"
+
+
+ONE_CUSTOMER_CTE = f"""{_VALID_CTE},
+one_customer AS (
+  SELECT * FROM valid_customers
+  QUALIFY row_number() OVER (PARTITION BY customer_id ORDER BY full_name NULLS FIRST, birth_year NULLS FIRST,
+      region NULLS FIRST, segment NULLS FIRST, annual_income NULLS FIRST, tenure_months NULLS FIRST,
+      vulnerability_flag NULLS FIRST, data_classification NULLS FIRST) = 1
+)"""
+
+FLOWS_CTE = f"""{_CLEAN_CTE}, {ONE_CUSTOMER_CTE},
+flows AS (
+  SELECT c.customer_id,
+         CAST(coalesce(sum(CASE WHEN t.amount > 0 THEN t.amount ELSE 0 END), 0) AS DECIMAL(18,2)) AS inflows,
+         CAST(coalesce(sum(CASE WHEN t.amount < 0 THEN -t.amount ELSE 0 END), 0) AS DECIMAL(18,2)) AS outflows
+  FROM (SELECT DISTINCT customer_id FROM valid_customers) c
+  LEFT JOIN accounts a ON a.customer_id = c.customer_id
+  LEFT JOIN clean_transactions t ON t.account_id = a.account_id AND t.is_reversed = 0
+  GROUP BY c.customer_id
+)"""
+
+CUSTOMER_FLOWS_SQL = f"""
+WITH {FLOWS_CTE}
+SELECT * FROM flows
+"""
+
+PROFILE_CTE = f"""{FLOWS_CTE},
+profile_base AS (
+  SELECT c.customer_id, c.full_name, c.region, c.segment, c.annual_income, c.vulnerability_flag, l.loan_id,
+         l.outstanding_balance, l.utilisation_ratio, l.days_past_due, l.missed_payments_12m,
+         f.inflows AS annual_inflows, f.outflows AS annual_outflows
+  FROM loans l JOIN one_customer c ON c.customer_id = l.customer_id
+  LEFT JOIN flows f ON f.customer_id = l.customer_id
+),
+profile_scored AS (
+  SELECT *, TRY_CAST(round(CAST({affordability_sql('annual_inflows', 'annual_outflows')} AS DECIMAL(38,10)), 4)
+                     AS DECIMAL(9,4)) AS affordability_ratio,
+         {score_sql('utilisation_ratio', 'days_past_due', 'missed_payments_12m',
+                    affordability_sql('annual_inflows', 'annual_outflows'), 'vulnerability_flag')} AS risk_score
+  FROM profile_base
+),
+profile_banded AS (
+  SELECT *, {band_sql(band_key_sql('risk_score'))} AS risk_band FROM profile_scored
+),
+profile_ranked AS (
+  SELECT *, CASE WHEN risk_score IS NOT NULL THEN row_number() OVER (PARTITION BY risk_score IS NULL
+              ORDER BY risk_score DESC, outstanding_balance DESC, loan_id) END AS risk_rank,
+         count(risk_score) OVER () AS scored_rows
+  FROM profile_banded
+),
+profile AS (
+  SELECT customer_id, full_name, region, segment, annual_income, vulnerability_flag, loan_id, outstanding_balance,
+         utilisation_ratio, days_past_due, missed_payments_12m, annual_inflows, annual_outflows, affordability_ratio,
+         risk_score, risk_band,
+         CASE risk_band WHEN 'Low' THEN 'Maintain and monitor' WHEN 'Medium' THEN 'Digital budgeting nudge'
+              WHEN 'High' THEN 'Proactive affordability contact'
+              WHEN 'Critical' THEN 'Specialist support and arrears review' END AS recommended_action,
+         risk_rank,
+         CASE WHEN risk_rank <= greatest(1, ceil(scored_rows * 0.05)) THEN 1 ELSE 0 END AS top_5pct_flag
+  FROM profile_ranked
+)"""
+
+CUSTOMER_RISK_PROFILE_SQL = f"""
+WITH {PROFILE_CTE}
+SELECT * FROM profile
+"""
+
+LOAN_SNAPSHOTS_CTE = """
+snaps AS (
+  SELECT * FROM loan_snapshots
+  QUALIFY row_number() OVER (PARTITION BY loan_id, snapshot_date ORDER BY ingest_seq DESC) = 1
+)"""
+
+SCORED_SNAPSHOTS_CTE = f"""{_CLEAN_CTE}, {ONE_CUSTOMER_CTE}, {LOAN_SNAPSHOTS_CTE},
+snap_flows AS (
+  SELECT s.loan_id, s.snapshot_date,
+         coalesce(sum(CASE WHEN t.amount > 0 THEN t.amount ELSE 0 END), 0) AS inflows,
+         coalesce(sum(CASE WHEN t.amount < 0 THEN -t.amount ELSE 0 END), 0) AS outflows
+  FROM snaps s
+  LEFT JOIN accounts a ON a.customer_id = s.customer_id
+  LEFT JOIN clean_transactions t ON t.account_id = a.account_id AND t.is_reversed = 0
+       AND t.transaction_date IS NOT NULL AND t.transaction_date <= s.snapshot_date
+  GROUP BY s.loan_id, s.snapshot_date
+),
+scored_snaps AS (
+  SELECT s.*, c.vulnerability_flag,
+         {score_sql('s.utilisation_ratio', 's.days_past_due', 's.missed_payments_12m',
+                    affordability_sql('f.inflows', 'f.outflows'), 'c.vulnerability_flag')} AS risk_score
+  FROM snaps s LEFT JOIN one_customer c ON c.customer_id = s.customer_id
+  JOIN snap_flows f ON f.loan_id = s.loan_id AND f.snapshot_date = s.snapshot_date
+),
+scored_banded AS (
+  SELECT *, {band_key_sql('risk_score')} AS risk_band_key FROM scored_snaps
+)"""
+
+FACT_LOAN_SNAPSHOT_SQL = f"""
+WITH {SCORED_SNAPSHOTS_CTE},
+ckeys AS (SELECT customer_id, row_number() OVER (ORDER BY customer_id) AS customer_key
+          FROM (SELECT DISTINCT customer_id FROM valid_customers))
+SELECT row_number() OVER (ORDER BY s.loan_id, s.snapshot_date) AS loan_snapshot_key, s.loan_id, k.customer_key,
+       CAST(strftime(s.snapshot_date, '%Y%m%d') AS INTEGER) AS snapshot_date_key, s.outstanding_balance,
+       s.credit_limit, s.utilisation_ratio, s.days_past_due, s.missed_payments_12m, s.risk_score, s.risk_band_key
+FROM scored_banded s LEFT JOIN ckeys k ON k.customer_id = s.customer_id
+"""
+
+LATEST_LOAN_CTE = f"""{LOAN_SNAPSHOTS_CTE},
+latest_loan AS (
+  SELECT * FROM snaps
+  QUALIFY row_number() OVER (PARTITION BY customer_id ORDER BY snapshot_date DESC, loan_id DESC) = 1
+)"""
+
+LATEST_LOAN_SNAPSHOT_SQL = f"""
+WITH {LATEST_LOAN_CTE}
+SELECT customer_id, loan_id, snapshot_date, outstanding_balance, utilisation_ratio, days_past_due,
+       missed_payments_12m
+FROM latest_loan
+"""
+
+RANKING_CTE = f"""{SCORED_SNAPSHOTS_CTE},
+latest_scored AS (
+  SELECT * FROM scored_banded
+  QUALIFY row_number() OVER (PARTITION BY customer_id ORDER BY snapshot_date DESC, loan_id DESC) = 1
+),
+ranking_base AS (
+  SELECT l.customer_id, c.region, c.segment, l.outstanding_balance, l.utilisation_ratio, l.days_past_due,
+         l.missed_payments_12m, l.risk_score, {band_sql('l.risk_band_key')} AS risk_band,
+         dense_rank() OVER (ORDER BY l.risk_score DESC) AS risk_rank,
+         CAST(ntile(20) OVER (ORDER BY l.risk_score DESC, l.outstanding_balance DESC, l.customer_id) AS INTEGER)
+           AS risk_ventile
+  FROM latest_scored l JOIN one_customer c ON c.customer_id = l.customer_id
+  WHERE l.risk_band_key IS NOT NULL
+),
+ranking AS (
+  SELECT *, CASE WHEN risk_ventile = 1 THEN 1 ELSE 0 END AS top_5pct_flag FROM ranking_base
+)"""
+
+CUSTOMER_RISK_RANKING_SQL = f"""
+WITH {RANKING_CTE}
+SELECT * FROM ranking
+"""
+
+TOP_RISK_EXTRACT_SQL = f"""
+WITH {RANKING_CTE}
+SELECT CAST(row_number() OVER (ORDER BY risk_rank, outstanding_balance DESC, customer_id) AS INTEGER) AS position,
+       customer_id, region, segment, outstanding_balance, risk_score, risk_band, risk_rank
+FROM ranking WHERE top_5pct_flag = 1
+ORDER BY risk_rank, outstanding_balance DESC, customer_id
+LIMIT 50
+"""
+
+EXECUTIVE_RISK_MI_SQL = f"""
+WITH {RANKING_CTE}
+SELECT region, risk_band, count(*) AS customers, CAST(sum(outstanding_balance) AS DECIMAL(28,2)) AS exposure,
+       avg(CAST(risk_score AS DOUBLE)) AS average_risk_score,
+       CAST(sum(CASE WHEN days_past_due >= 30 THEN outstanding_balance ELSE 0 END) AS DECIMAL(28,2))
+         AS exposure_30_plus_dpd,
+       CAST(round(CAST(count(*) FILTER (WHERE days_past_due >= 30) AS DECIMAL(38,10)) / count(*), 4)
+            AS DECIMAL(9,4)) AS customer_arrears_rate
+FROM ranking GROUP BY region, risk_band
+"""
+
+RISK_BAND_SUMMARY_SQL = f"""
+WITH {RANKING_CTE}
+SELECT risk_band, min(risk_score) AS min_score, max(risk_score) AS max_score, count(*) AS customers
+FROM ranking GROUP BY risk_band ORDER BY min_score DESC
+"""
+
+EXPOSURE_TREND_SQL = f"""
+WITH {LOAN_SNAPSHOTS_CTE}
+SELECT snapshot_date, count(*) AS loans, CAST(sum(outstanding_balance) AS DECIMAL(28,2)) AS exposure,
+       CAST(sum(CASE WHEN days_past_due >= 30 THEN outstanding_balance ELSE 0 END) AS DECIMAL(28,2))
+         AS exposure_30_plus_dpd
+FROM snaps GROUP BY snapshot_date
+"""
+
+RISK_BAND_MIGRATION_SQL = f"""
+WITH {SCORED_SNAPSHOTS_CTE},
+pairs AS (
+  SELECT snapshot_date, lag(risk_band_key) OVER (PARTITION BY loan_id ORDER BY snapshot_date) AS from_key,
+         risk_band_key AS to_key
+  FROM scored_banded
+)
+SELECT strftime(snapshot_date, '%Y-%m') AS year_month, {band_sql('from_key')} AS from_band,
+       {band_sql('to_key')} AS to_band, count(*) AS loans
+FROM pairs WHERE from_key IS NOT NULL AND to_key IS NOT NULL
+GROUP BY ALL
+"""
+
+SCORE_STABILITY_SQL = f"""
+WITH {SCORED_SNAPSHOTS_CTE},
+rows AS (SELECT strftime(snapshot_date, '%Y-%m') AS year_month, risk_band_key FROM scored_banded
+         WHERE risk_band_key IS NOT NULL),
+months AS (SELECT year_month, count(*) AS rows FROM rows GROUP BY year_month),
+shares AS (
+  SELECT m.year_month, b.k, greatest(count(r.risk_band_key) / m.rows, 0.0001) AS p
+  FROM months m CROSS JOIN (SELECT unnest([1, 2, 3, 4]) AS k) b
+  LEFT JOIN rows r ON r.year_month = m.year_month AND r.risk_band_key = b.k
+  GROUP BY m.year_month, b.k, m.rows
+),
+paired AS (SELECT year_month, rows, lag(year_month) OVER (ORDER BY year_month) AS prev FROM months)
+SELECT p.year_month, p.rows, sum((c.p - o.p) * ln(c.p / o.p)) AS psi
+FROM paired p JOIN shares c ON c.year_month = p.year_month JOIN shares o ON o.year_month = p.prev AND o.k = c.k
+GROUP BY p.year_month, p.rows
+"""
+
+BAND_DEFAULT_BACKTEST_SQL = f"""
+WITH {SCORED_SNAPSHOTS_CTE}
+SELECT strftime(snapshot_date, '%Y-%m') AS year_month, {band_sql('risk_band_key')} AS risk_band,
+       count(*) AS scored, count(defaulted_next_12m) AS labelled,
+       count(*) FILTER (WHERE defaulted_next_12m = 1) AS defaults,
+       CASE WHEN count(defaulted_next_12m) > 0
+            THEN (count(*) FILTER (WHERE defaulted_next_12m = 1)) / count(defaulted_next_12m) END AS default_rate
+FROM scored_banded WHERE risk_band_key IS NOT NULL
+GROUP BY ALL
+"""
