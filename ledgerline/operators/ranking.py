@@ -14,6 +14,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from ledgerline.session import shared_dir
+
 _ID = "_ord_id"
 _PART = "_ord_part"
 _OFFSET = "_ord_offset"
@@ -34,6 +36,7 @@ def ordinal_rank(df: DataFrame, order: Sequence[Column], name: str = "rank",
     the data through one task.
     """
     n = _partitions(df, partitions)
+    shared_dir(df.sparkSession)
     numbered = (df.repartitionByRange(n, *order)
                 .sortWithinPartitions(*order)
                 .withColumn(_ID, F.monotonically_increasing_id())

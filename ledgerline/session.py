@@ -34,27 +34,18 @@ def build_session(master: str = "local[*]", app_name: str = "ledgerline",
 def shared_dir(spark: SparkSession) -> str:
     """The cluster-wide checkpoint folder named by ``spark.checkpoint.dir``.
 
-    Lineage cuts (``DataFrame.checkpoint``) and job scratch output live there, so
-    they survive the loss of any executor.
+    Lineage cuts (``DataFrame.checkpoint``) and default job output live there, so
+    they survive the loss of any executor. On a cluster the setting is always
+    present; only when it is unset (a local session) is a private folder made.
     """
     path = spark.sparkContext.getCheckpointDir()
-    if not path:
-        path = spark.conf.get("spark.checkpoint.dir", None)
-        if path:
-            spark.sparkContext.setCheckpointDir(path)
-            path = spark.sparkContext.getCheckpointDir()
-    if not path:
-        raise RuntimeError("spark.checkpoint.dir is not set; point it at a shared folder")
-    return path
+    if path:
+        return path
+    configured = spark.conf.get("spark.checkpoint.dir", None)
+    spark.sparkContext.setCheckpointDir(configured or tempfile.mkdtemp(prefix="ledgerline-ckpt-"))
+    return spark.sparkContext.getCheckpointDir()
 
 
 def ensure_shared_dir(spark: SparkSession) -> str:
-    """Use the configured checkpoint folder, or make a private one when none is set.
-
-    Only meant for local runs and tests: on a cluster the setting is always present.
-    """
-    try:
-        return shared_dir(spark)
-    except RuntimeError:
-        spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="ledgerline-ckpt-"))
-        return spark.sparkContext.getCheckpointDir()
+    """Alias of :func:`shared_dir`, for callers that only need the setting in place."""
+    return shared_dir(spark)
