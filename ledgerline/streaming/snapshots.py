@@ -82,3 +82,16 @@ def balance_snapshot_upsert(spark: SparkSession, root: str) -> DataFrame:
 def loan_snapshot_upsert(spark: SparkSession, root: str) -> DataFrame:
     """Upsert delivered loan snapshots by (loan, date); a restatement replaces the earlier delivery."""
     return _run(spark, root, "loan_snapshots", LOAN_SNAPSHOTS, ["loan_id", "snapshot_date"], LOAN_COLUMNS)
+
+
+# Reference SQL (DuckDB dialect): the final state after all deliveries are applied.
+BALANCE_SNAPSHOT_UPSERT_SQL = """
+SELECT account_id, snapshot_date, closing_balance, ingest_seq FROM balance_snapshots
+QUALIFY row_number() OVER (PARTITION BY account_id, snapshot_date ORDER BY ingest_seq DESC) = 1
+"""
+
+LOAN_SNAPSHOT_UPSERT_SQL = """
+SELECT loan_id, snapshot_date, customer_id, outstanding_balance, credit_limit, utilisation_ratio, days_past_due,
+       missed_payments_12m, defaulted_next_12m, ingest_seq FROM loan_snapshots
+QUALIFY row_number() OVER (PARTITION BY loan_id, snapshot_date ORDER BY ingest_seq DESC) = 1
+"""
