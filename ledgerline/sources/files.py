@@ -14,7 +14,8 @@ def read_csv(spark: SparkSession, path: str, schema: T.StructType | None = None)
     malformed value becomes NULL instead of failing the scan; without one, Spark
     infers the types from the data.
     """
-    reader = spark.read.option("header", True).option("encoding", "UTF-8")
+    reader = (spark.read.option("header", True).option("encoding", "UTF-8")
+              .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False))
     if schema is None:
         return reader.option("inferSchema", True).csv(path)
     text = reader.schema(T.StructType([T.StructField(f.name, T.StringType(), True) for f in schema])).csv(path)
@@ -25,8 +26,12 @@ def read_csv(spark: SparkSession, path: str, schema: T.StructType | None = None)
 
 
 def write_csv(df: DataFrame, path: str, mode: str = "overwrite") -> None:
-    """Write a headed CSV folder with the frame's column order."""
-    df.write.mode(mode).option("header", True).csv(path)
+    """Write a headed CSV folder with the frame's column order.
+
+    Outer spaces are kept: an ID such as ' C1 ' must survive a round trip.
+    """
+    (df.write.mode(mode).option("header", True).option("ignoreLeadingWhiteSpace", False)
+     .option("ignoreTrailingWhiteSpace", False).csv(path))
 
 
 def write_parquet_tables(frames: dict[str, DataFrame], root: str, mode: str = "overwrite") -> dict[str, str]:
