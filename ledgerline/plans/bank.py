@@ -12,9 +12,7 @@ from functools import cached_property
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerline.functions.columns import parse_iso_date
-from ledgerline.operators.cleaning import (clean_transactions, keep_by_order, last_delivery, posted,
-                                           reject_blank_keys)
+from ledgerline.operators.cleaning import clean_transactions, keep_by_order, last_delivery, posted, reject_blank_keys
 from ledgerline.sources.raw import RawTables
 
 # Columns carried by the movement view of clean transactions (what ledgers and
@@ -25,9 +23,12 @@ SILVER_COLUMNS = ["transaction_id", "account_id", "transaction_date", "transacti
 
 
 class Bank:
-    def __init__(self, spark: SparkSession, root: str):
+    def __init__(self, spark: SparkSession, root: str, clean: DataFrame | None = None):
+        """``clean`` optionally supplies already-cleaned transactions (say, a written
+        Silver table) so that a pipeline deduplicates the raw feed only once."""
         self.spark = spark
         self.raw = RawTables(spark, root)
+        self._clean = clean
 
     # --- customers -------------------------------------------------------------
     @cached_property
@@ -54,11 +55,15 @@ class Bank:
     @cached_property
     def silver_transactions(self) -> DataFrame:
         """First-arrived row per transaction ID with typed date and imputed category."""
+        if self._clean is not None:
+            return self._clean.select(*SILVER_COLUMNS)
         return clean_transactions(self.raw.transactions, SILVER_COLUMNS)
 
     @cached_property
     def movements(self) -> DataFrame:
         """Clean transactions narrowed to what ledgers need, date typed."""
+        if self._clean is not None:
+            return self._clean.select(*MOVEMENT_COLUMNS)
         return clean_transactions(self.raw.transactions, MOVEMENT_COLUMNS)
 
     @cached_property
@@ -81,6 +86,3 @@ class Bank:
         """One row per (loan, date): the last delivery (restatements win)."""
         return last_delivery(self.raw.loan_snapshots, ["loan_id", "snapshot_date"])
 
-
-def date_of(text_column: str):
-    return parse_iso_date(text_column)

@@ -16,7 +16,6 @@ from ledgerline.plans.bank import Bank
 from ledgerline.plans.ledger import build_reconciliation
 from ledgerline.plans.quality import build_data_quality_report
 from ledgerline.plans.risk import build_customer_risk_profile, build_fact_loan_snapshot
-from ledgerline.plans.silver import build_clean_transactions
 from ledgerline.plans.star import (build_date_dimension, build_dim_account, build_dim_customer, build_dim_risk_band,
                                    build_fact_balance_snapshot, build_fact_transaction)
 from ledgerline.schemas import TRANSACTIONS
@@ -64,13 +63,22 @@ def bronze_ingest(spark: SparkSession, root: str, batch_id: str = "batch-000001"
 SILVER_TABLES = ("dim_customer", "dim_account", "fact_transaction", "fact_balance_snapshot", "balance_reconciliation")
 
 
+def write_clean_transactions(spark: SparkSession, root: str, path: str) -> Bank:
+    """Deduplicate the raw feed once, write it, and return a Bank that reads it back.
+
+    Every later table of the run builds on the written Silver transactions, so the
+    largest shuffle of the run happens once and the lineage is cut there.
+    """
+    Bank(spark, root).silver_transactions.write.mode("errorifexists").parquet(path)
+    return Bank(spark, root, clean=spark.read.parquet(path))
+
+
 def silver_frames(bank: Bank) -> dict[str, DataFrame]:
-    """The five Silver tables: valid customers, accounts, clean transactions, last-delivered
+    """The Silver tables besides transactions: valid customers, accounts, last-delivered
     balance snapshots and the reconciliation."""
     return {
         "dim_customer": bank.valid_customers,
         "dim_account": bank.raw.accounts,
-        "fact_transaction": build_clean_transactions(bank),
         "fact_balance_snapshot": bank.balance_snapshots,
         "balance_reconciliation": build_reconciliation(bank),
     }
@@ -99,7 +107,8 @@ def run_silver(spark: SparkSession, root: str, out_dir: str, expected_customers:
     """
     run_id = run_id or runs.new_run_id()
     folder = runs.run_dir(out_dir, run_id)
-    for name, frame in silver_frames(Bank(spark, root)).items():
+    bank = write_clean_transactions(spark, root, f"{folder}/fact_transaction")
+    for name, frame in silver_frames(bank).items():
         frame.write.mode("errorifexists").parquet(f"{folder}/{name}")
     written = {name: spark.read.parquet(f"{folder}/{name}") for name in SILVER_TABLES}
     gates = silver_gates(written, expected_customers)
@@ -126,12 +135,11 @@ GOLD_TABLES = ("dim_customer", "dim_account", "fact_loan_snapshot", "fact_transa
 
 
 def gold_frames(bank: Bank) -> dict[str, DataFrame]:
-    """The eight Gold tables of the full batch run."""
+    """The Gold tables besides transactions (written first by :func:`run_gold`)."""
     return {
         "dim_customer": bank.valid_customers,
         "dim_account": bank.raw.accounts,
         "fact_loan_snapshot": bank.raw.loans,
-        "fact_transaction": build_clean_transactions(bank),
         "fact_balance_snapshot": bank.raw.balance_snapshots,
         "customer_risk_profile": build_customer_risk_profile(bank),
         "balance_reconciliation": build_reconciliation(bank),
@@ -147,8 +155,8 @@ def run_gold(spark: SparkSession, root: str, out_dir: str, seed: int = 0, run_ti
     """
     run_id = run_id or runs.new_run_id()
     folder = runs.run_dir(out_dir, run_id)
-    bank = Bank(spark, root)
     try:
+        bank = write_clean_transactions(spark, root, f"{folder}/fact_transaction")
         for name, frame in gold_frames(bank).items():
             frame.write.mode("errorifexists").parquet(f"{folder}/{name}")
         report = build_data_quality_report(bank, seed, run_time)
@@ -273,14 +281,22 @@ FROM movement m JOIN latest l ON l.account_key = m.account_key AND l.rn = 1""",
     }
 
 
-def publish_warehouse(spark: SparkSession, root: str, database: str = "analytics") -> DataFrame:
-    """Create ``database``, save the seven typed tables and register the four views.
+def publish_warehouse(spark: SparkSession, root: str, database: str = "analytics",
+                      location: str | None = None) -> DataFrame:
+    """Create ``database`` if missing, replace its seven typed tables and four views.
 
-    Surrogate keys are dense from 1 and depend only on the data, so every run over
-    the same input publishes the same keys. Returns each object with its row count.
+    A database created here gets its own folder (``location``, by default a new
+    run folder under the shared checkpoint folder), so table folders left by an
+    earlier catalog never collide with the new tables. Surrogate keys are dense
+    from 1 and depend only on the data, so every run over the same input publishes
+    the same keys. Returns each object with its row count.
     """
-    spark.sql(f"CREATE DATABASE IF NOT EXISTS {database}")
-    for name, frame in warehouse_tables(Bank(spark, root)).items():
+    if not spark.catalog.databaseExists(database):
+        location = location or f"{shared_dir(spark).rstrip('/')}/warehouse/{runs.new_run_id()}/{database}.db"
+        spark.sql(f"CREATE DATABASE IF NOT EXISTS {database} LOCATION '{location}'")
+    staging = f"{shared_dir(spark).rstrip('/')}/warehouse/{runs.new_run_id()}/clean_transactions"
+    bank = write_clean_transactions(spark, root, staging)
+    for name, frame in warehouse_tables(bank).items():
         frame.write.mode("overwrite").saveAsTable(f"{database}.{name}")
     for name, sql in view_sql(database).items():
         spark.sql(f"CREATE OR REPLACE VIEW {database}.{name} AS {sql}")

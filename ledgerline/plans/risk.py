@@ -57,19 +57,23 @@ def customer_flows(spark: SparkSession, root: str, start=None, end=None) -> Data
     return build_customer_flows(Bank(spark, root), start, end)
 
 
-def rank_with_top_flag(scored: DataFrame, order, rank_name: str = "risk_rank",
+def rank_with_top_flag(scored: DataFrame, tie_breakers, rank_name: str = "risk_rank",
                        flag_name: str = "top_5pct_flag", fraction: Decimal = TOP_FRACTION) -> DataFrame:
-    """Ordinal rank 1..N over rows with a score and a flag for the first ``max(1, ceil(fN))``.
+    """Ordinal rank 1..N by ``risk_score`` descending, then ``tie_breakers``, over rows
+    with a score, and a flag for the first ``max(1, ceil(fN))``.
 
-    Unscored rows get a NULL rank and flag 0.
+    All rows are ranked in one pass with unscored rows ordered last, so the
+    upstream plan runs once (the rank checkpoints it); unscored rows then get a
+    NULL rank and flag 0.
     """
-    has_score = scored.filter(F.col("risk_score").isNotNull())
-    ranked = with_row_count(ordinal_rank(has_score, order, rank_name), "_total")
+    ranked = ordinal_rank(scored, [F.col("risk_score").desc_nulls_last(), *tie_breakers], "_ordinal")
+    total = ranked.agg(F.count("risk_score").alias("_total"))
     cutoff = F.greatest(F.lit(1), F.ceil(F.col("_total") * F.lit(fraction)))
-    ranked = ranked.withColumn(flag_name, (F.col(rank_name) <= cutoff).cast("int")).drop("_total")
-    unscored = (scored.filter(F.col("risk_score").isNull())
-                .withColumn(rank_name, F.lit(None).cast("long")).withColumn(flag_name, F.lit(0)))
-    return ranked.unionByName(unscored)
+    has_score = F.col("risk_score").isNotNull()
+    return (ranked.crossJoin(F.broadcast(total))
+            .withColumn(rank_name, F.when(has_score, F.col("_ordinal")))
+            .withColumn(flag_name, (has_score & (F.col("_ordinal") <= cutoff)).cast("int"))
+            .drop("_ordinal", "_total"))
 
 
 PROFILE_COLUMNS = ["customer_id", "full_name", "region", "segment", "annual_income", "vulnerability_flag",
@@ -94,8 +98,8 @@ def build_customer_risk_profile(bank: Bank, weights: ScoreWeights = DEFAULT_WEIG
                                                    a, "vulnerability_flag", weights))
               .withColumn("risk_band", band_of_key(risk_band_key("risk_score")))
               .withColumn("recommended_action", recommended_action("risk_band")))
-    order = [F.col("risk_score").desc(), F.col("outstanding_balance").desc(), F.col("loan_id").asc()]
-    return rank_with_top_flag(scored, order, fraction=fraction).select(*PROFILE_COLUMNS)
+    tie_breakers = [F.col("outstanding_balance").desc(), F.col("loan_id").asc()]
+    return rank_with_top_flag(scored, tie_breakers, fraction=fraction).select(*PROFILE_COLUMNS)
 
 
 def customer_risk_profile(spark: SparkSession, root: str) -> DataFrame:
@@ -200,9 +204,9 @@ def build_customer_risk_ranking(bank: Bank, weights: ScoreWeights = DEFAULT_WEIG
     rows = (latest.filter(F.col("risk_band_key").isNotNull())
             .join(bank.customers.select("customer_id", "region", "segment"), "customer_id")
             .withColumn("risk_band", band_of_key("risk_band_key")))
-    rows = dense_rank(rows, "risk_score", descending=True, name="risk_rank", max_distinct=SCORE_DOMAIN)
     order = [F.col("risk_score").desc(), F.col("outstanding_balance").desc(), F.col("customer_id").asc()]
     ordered = with_row_count(ordinal_rank(rows, order, "_ordinal"), "_total")
+    ordered = dense_rank(ordered, "risk_score", descending=True, name="risk_rank", max_distinct=SCORE_DOMAIN)
     ventile = ntile_from_rank("_ordinal", "_total", VENTILES)
     return (ordered.withColumn("risk_ventile", ventile)
             .withColumn("top_5pct_flag", (F.col("risk_ventile") == 1).cast("int"))

@@ -27,7 +27,7 @@ def test_top_fraction_and_first_ventile_sizes(spark, n, flagged):
     rows = [(f"L{i:05d}", float(i % 37), float(i)) for i in range(n)]
     df = spark.createDataFrame(rows, "loan_id string, risk_score double, outstanding_balance double")
     order = [F.col("risk_score").desc(), F.col("outstanding_balance").desc(), F.col("loan_id").asc()]
-    ranked = rank_with_top_flag(df, order)
+    ranked = rank_with_top_flag(df, order[1:])
     assert ranked.filter("top_5pct_flag = 1").count() == flagged
     ventiles = with_row_count(ordinal_rank(df, order, "r"), "t").withColumn("v", ntile_from_rank("r", "t", 20))
     assert ventiles.filter("v = 1").count() == flagged

@@ -1,6 +1,7 @@
 """Streaming Silver load and snapshot upserts: any batching, restarts and replays."""
 
 import os
+from decimal import Decimal
 
 from pyspark.sql import functions as F
 
@@ -49,8 +50,8 @@ def test_replaying_a_batch_changes_nothing(spark, scratch):
     # Made-up rows: T1's first delivery arrives in the second batch.
     schema = "transaction_id string, account_id string, transaction_date string, transaction_type string, " \
              "category string, amount decimal(18,2), channel string, is_reversed int, ingest_seq long"
-    first = spark.createDataFrame([("T1", "A", "2025-01-01", "Credit", "x", 5, "App", 0, 9),
-                                   ("T2", "A", "2025-01-01", "Credit", "y", 1, "App", 0, 3)], schema)
+    first = spark.createDataFrame([("T1", "A", "2025-01-01", "Credit", "x", Decimal(5), "App", 0, 9),
+                                   ("T2", "A", "2025-01-01", "Credit", "y", Decimal(1), "App", 0, 3)], schema)
     target = os.path.join(scratch, "silver")
     merge = apply_batch(target)
     batch0 = winners_by_id(first)
