@@ -57,3 +57,32 @@ def max_length_rule(column: str, limit: int) -> Rule:
 def gate_row(name: str, observed: Column, expected: Column) -> list[Column]:
     return [F.lit(name).alias("gate"), observed.cast("long").alias("observed"),
             expected.cast("long").alias("expected")]
+
+
+def inject_defects(df: DataFrame, duplicate: Column | None = None, seq: str | None = None, seq_shift: int = 0,
+                   blank: tuple[str, Column] | None = None, blank_key: tuple[str, Column] | None = None,
+                   blank_value: str = "") -> DataFrame:
+    """Plant known defects into a copy of ``df`` to prove the cleaning controls fire.
+
+    ``duplicate``: rows matching it are appended again (with ``seq`` raised by
+    ``seq_shift`` so the copy arrives later). ``blank``: ``(column, predicate)``
+    sets the column to ``blank_value`` where the predicate holds. ``blank_key``:
+    ``(column, predicate)`` appends copies of matching rows with the key blanked.
+    Rows are chosen by predicate, never at random, so the planted count is known.
+    """
+    out = df
+    if blank is not None:
+        column, where = blank
+        out = out.withColumn(column, F.when(where, F.lit(blank_value)).otherwise(F.col(column)))
+    extra = []
+    if duplicate is not None:
+        copies = df.filter(duplicate)
+        if seq:
+            copies = copies.withColumn(seq, F.col(seq) + F.lit(seq_shift))
+        extra.append(copies)
+    if blank_key is not None:
+        column, where = blank_key
+        extra.append(df.filter(where).withColumn(column, F.lit(blank_value)))
+    for part in extra:
+        out = out.unionByName(part)
+    return out

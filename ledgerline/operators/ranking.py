@@ -3,8 +3,8 @@
 A window with no PARTITION BY runs in a single task. Instead, rows are range
 partitioned on the full order, numbered inside each partition, and shifted by the
 row count of all earlier partitions (a table with one row per partition). The
-numbered frame is checkpointed to the shared folder first, so both passes see the
-same partitions even if a task is re-run elsewhere.
+numbered frame is written to the shared folder first, so both passes see the
+same numbering even if a task is re-run elsewhere.
 """
 
 from __future__ import annotations
@@ -14,7 +14,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from ledgerline.session import shared_dir
+from ledgerline.operators.lineage import materialize
 
 _ID = "_ord_id"
 _PART = "_ord_part"
@@ -36,11 +36,9 @@ def ordinal_rank(df: DataFrame, order: Sequence[Column], name: str = "rank",
     the data through one task.
     """
     n = _partitions(df, partitions)
-    shared_dir(df.sparkSession)
-    numbered = (df.repartitionByRange(n, *order)
-                .sortWithinPartitions(*order)
-                .withColumn(_ID, F.monotonically_increasing_id())
-                .checkpoint(eager=True))
+    numbered = materialize(df.repartitionByRange(n, *order)
+                           .sortWithinPartitions(*order)
+                           .withColumn(_ID, F.monotonically_increasing_id()), "ordinal")
     part = F.shiftright(F.col(_ID), 33)
     counts = numbered.groupBy(part.alias(_PART)).agg(F.count(F.lit(1)).alias("_n"))
     # One row per partition: a global window over it is cheap and bounded.
@@ -58,13 +56,17 @@ def dense_rank(df: DataFrame, value: str, descending: bool = True, name: str = "
     """``dense_rank() OVER (ORDER BY value)``: rank the distinct values, join back.
 
     Pass ``max_distinct`` when the value domain is bounded by construction (a
-    decimal(5,1) score has at most 199,999 values): the ranked values are then
-    broadcast, so a value shared by many rows never concentrates in one task.
+    decimal(5,1) score has at most 199,999 values): the distinct values are then
+    numbered by one window over that bounded table and broadcast back, so a value
+    shared by many rows never concentrates in one task. Without a bound the
+    distinct values are numbered with :func:`ordinal_rank` and joined back.
     """
     distinct = df.select(value).filter(F.col(value).isNotNull()).distinct()
     order = F.col(value).desc() if descending else F.col(value).asc()
-    ranked = ordinal_rank(distinct, [order], name, partitions=None)
-    ranked = F.broadcast(ranked) if max_distinct is not None else ranked
+    if max_distinct is not None:
+        ranked = F.broadcast(distinct.select(value, F.row_number().over(Window.orderBy(order)).cast("long").alias(name)))
+    else:
+        ranked = ordinal_rank(distinct, [order], name)
     return df.join(ranked, value, "left")
 
 

@@ -30,6 +30,10 @@ class Bank:
         self.raw = RawTables(spark, root)
         self._clean = clean
 
+    def with_clean(self, clean: DataFrame) -> "Bank":
+        """The same extracts with transactions already cleaned (Silver columns)."""
+        return Bank(self.spark, self.raw.root, clean)
+
     # --- customers -------------------------------------------------------------
     @cached_property
     def valid_customers(self) -> DataFrame:

@@ -19,6 +19,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ledgerline.functions.risk import affordability
+from ledgerline.operators.lineage import materialize
 from ledgerline.plans.bank import Bank
 from ledgerline.plans.risk import score_snapshots
 
@@ -65,7 +66,7 @@ def build_model_features(bank: Bank) -> DataFrame:
         F.row_number().over(by_loan).cast("double").alias("months_on_book"))
 
 
-def train_default_model(features: DataFrame, cutoff: dt.date = TRAIN_CUTOFF, max_iter: int = 40, depth: int = 4,
+def train_default_model(features: DataFrame, cutoff: dt.date = TRAIN_CUTOFF, max_iter: int = 15, depth: int = 5,
                         seed: int = 7):
     """Fit gradient-boosted trees on labelled rows dated on or before ``cutoff``."""
     train = features.filter(F.col("label").isNotNull() & (F.col("snapshot_date") <= F.lit(cutoff)))
@@ -98,6 +99,6 @@ def out_of_time_auc(features: DataFrame, scored: DataFrame, cutoff: dt.date = TR
 
 def default_risk_model(spark: SparkSession, root: str) -> DataFrame:
     """Train on labelled snapshots up to 2025-03-31 and score every (loan, date)."""
-    features = build_model_features(Bank(spark, root)).checkpoint(eager=True)
+    features = materialize(build_model_features(Bank(spark, root)), "model_features")
     model = train_default_model(features)
     return score_default_model(model, features)

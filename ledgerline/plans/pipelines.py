@@ -159,7 +159,9 @@ def run_gold(spark: SparkSession, root: str, out_dir: str, seed: int = 0, run_ti
         bank = write_clean_transactions(spark, root, f"{folder}/fact_transaction")
         for name, frame in gold_frames(bank).items():
             frame.write.mode("errorifexists").parquet(f"{folder}/{name}")
-        report = build_data_quality_report(bank, seed, run_time)
+        report = build_data_quality_report(
+            bank, seed, run_time, reconciliation=spark.read.parquet(f"{folder}/balance_reconciliation"),
+            profile=spark.read.parquet(f"{folder}/customer_risk_profile"))
         report.coalesce(1).write.mode("errorifexists").json(f"{folder}/data_quality_report")
     except Exception:
         runs.discard(spark, out_dir, run_id)

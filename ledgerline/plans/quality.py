@@ -10,7 +10,8 @@ from pyspark.sql import functions as F
 
 from ledgerline.functions.columns import is_blank
 from ledgerline.operators.cleaning import first_arrival, impute_category, reject_blank_keys
-from ledgerline.operators.quality import Rule, count_violations, max_length_rule, not_null_rule, orphan_count, orphans
+from ledgerline.operators.quality import (Rule, count_violations, inject_defects, max_length_rule, not_null_rule,
+                                          orphan_count, orphans)
 from ledgerline.plans.bank import Bank
 from ledgerline.plans.ledger import RECONCILIATION_CTE, build_reconciliation
 from ledgerline.plans.risk import PROFILE_CTE, build_customer_risk_profile
@@ -97,13 +98,10 @@ def plant_defects(clean_tx: DataFrame, customers: DataFrame) -> tuple[DataFrame,
     an empty category on each transaction whose ID ends in '3', and a blank-key
     copy of each customer whose ID ends in '5'.
     """
-    dup = clean_tx.filter(F.col("transaction_id").endswith("7")) \
-        .withColumn("ingest_seq", F.col("ingest_seq") + F.lit(DUPLICATE_SEQ_SHIFT))
-    blanked = clean_tx.withColumn("category", F.when(F.col("transaction_id").endswith("3"), F.lit(""))
-                                  .otherwise(F.col("category")))
-    bad_tx = blanked.unionByName(dup)
-    bad_customers = customers.unionByName(
-        customers.filter(F.col("customer_id").endswith("5")).withColumn("customer_id", F.lit("")))
+    tid = F.col("transaction_id")
+    bad_tx = inject_defects(clean_tx, duplicate=tid.endswith("7"), seq="ingest_seq", seq_shift=DUPLICATE_SEQ_SHIFT,
+                            blank=("category", tid.endswith("3")))
+    bad_customers = inject_defects(customers, blank_key=("customer_id", F.col("customer_id").endswith("5")))
     return bad_tx, bad_customers
 
 
@@ -141,20 +139,31 @@ def defect_injection_check(spark: SparkSession, root: str) -> DataFrame:
     return build_defect_injection_check(Bank(spark, root))
 
 
-def build_data_quality_report(bank: Bank, seed: int = 0, run_time: dt.datetime | None = None) -> DataFrame:
-    """One-row report of measured quality counters; the run stamp and seed come from the caller."""
+def build_data_quality_report(bank: Bank, seed: int = 0, run_time: dt.datetime | None = None,
+                              reconciliation: DataFrame | None = None, profile: DataFrame | None = None) -> DataFrame:
+    """One-row report of measured quality counters; the run stamp and seed come from the caller.
+
+    The raw feed is deduplicated once and written to the shared folder; the counters, and the
+    reconciliation and risk profile when they are not supplied (a pipeline passes
+    the tables it has just written), are all derived from that one copy.
+    """
+    from ledgerline.operators.cleaning import impute_category, standardise_date
+    from ledgerline.operators.lineage import materialize
+    from ledgerline.plans.bank import SILVER_COLUMNS
+
     stamp = F.lit(run_time) if run_time is not None else F.date_trunc("second", F.current_timestamp())
     customers = bank.raw.customers.agg(
         F.count(F.lit(1)).cast("long").alias("raw_customer_rows"),
         F.count_if(~is_blank("customer_id")).cast("long").alias("valid_customers"))
-    tx = first_arrival(bank.raw.transactions.select("transaction_id", "ingest_seq", "category"), count_name="_n") \
-        .agg(F.sum("_n").cast("long").alias("raw_transaction_rows"),
-             F.count(F.lit(1)).cast("long").alias("clean_transaction_rows"),
-             F.count_if(is_blank("category")).cast("long").alias("missing_categories_imputed"))
-    failures = build_reconciliation(bank).agg(
-        F.count_if(F.col("status") == "FAIL").cast("long").alias("reconciliation_failures"))
-    top = build_customer_risk_profile(bank).agg(
-        F.count_if(F.col("top_5pct_flag") == 1).cast("long").alias("top_5pct_customers"))
+    first = materialize(first_arrival(bank.raw.transactions.select(*SILVER_COLUMNS), count_name="_n"), "first_rows")
+    tx = first.agg(F.sum("_n").cast("long").alias("raw_transaction_rows"),
+                   F.count(F.lit(1)).cast("long").alias("clean_transaction_rows"),
+                   F.count_if(is_blank("category")).cast("long").alias("missing_categories_imputed"))
+    cleaned = bank.with_clean(impute_category(standardise_date(first.drop("_n"))))
+    reconciliation = reconciliation if reconciliation is not None else build_reconciliation(cleaned)
+    profile = profile if profile is not None else build_customer_risk_profile(cleaned)
+    failures = reconciliation.agg(F.count_if(F.col("status") == "FAIL").cast("long").alias("reconciliation_failures"))
+    top = profile.agg(F.count_if(F.col("top_5pct_flag") == 1).cast("long").alias("top_5pct_customers"))
     both = customers.crossJoin(tx).crossJoin(failures).crossJoin(top)
     return both.select(
         stamp.cast("timestamp").alias("run_timestamp_utc"), F.lit(seed).cast("long").alias("seed"),
@@ -192,6 +201,38 @@ def warehouse_validation_checks(spark: SparkSession, root: str) -> DataFrame:
     return build_warehouse_validation_checks(Bank(spark, root))
 
 
+LATE_AFTER_DAYS = 15
+
+
+def build_late_arrival_report(bank: Bank, late_after_days: int = LATE_AFTER_DAYS) -> DataFrame:
+    """Timeliness of the transaction feed per transaction month and channel.
+
+    Over first-arrived transactions with a readable date: how many arrived, how
+    many arrived ``late_after_days`` or more days after their transaction date,
+    that share, and the mean and longest delay in days. Late rows move balances
+    that were already reported, so this sizes restatement risk.
+    """
+    from ledgerline.operators.cleaning import clean_transactions
+
+    rows = clean_transactions(bank.raw.transactions, ["transaction_id", "transaction_date", "channel",
+                                                      "received_at", "ingest_seq"])
+    delay = F.datediff(F.to_date("received_at"), F.col("transaction_date"))
+    dated = rows.filter(F.col("transaction_date").isNotNull()).withColumn("_delay", delay)
+    return (dated.groupBy(F.date_format("transaction_date", "yyyy-MM").alias("year_month"), "channel")
+            .agg(F.count(F.lit(1)).cast("long").alias("transactions"),
+                 F.count_if(F.col("_delay") >= late_after_days).cast("long").alias("late_transactions"),
+                 F.avg(F.col("_delay").cast("double")).alias("average_delay_days"),
+                 F.max("_delay").cast("int").alias("max_delay_days"))
+            .withColumn("late_share", F.col("late_transactions") / F.col("transactions"))
+            .select("year_month", "channel", "transactions", "late_transactions", "late_share",
+                    "average_delay_days", "max_delay_days"))
+
+
+def late_arrival_report(spark: SparkSession, root: str) -> DataFrame:
+    """Transactions arriving 15 or more days after their date, per month and channel."""
+    return build_late_arrival_report(Bank(spark, root))
+
+
 # Reference SQL (DuckDB dialect).
 ORPHAN_ACCOUNTS_SQL = f"""
 WITH {VALID_CUSTOMER_ROWS_CTE}
@@ -277,3 +318,18 @@ SELECT (SELECT count(*) FROM customers) AS raw_customer_rows,
        (SELECT count(*) FROM reconciliation WHERE status = 'FAIL') AS reconciliation_failures,
        (SELECT count(*) FROM profile WHERE top_5pct_flag = 1) AS top_5pct_customers
 """
+
+LATE_ARRIVAL_REPORT_SQL = f"""
+WITH {CLEAN_TRANSACTIONS_CTE},
+dated AS (
+  SELECT t.transaction_date, t.channel,
+         date_diff('day', t.transaction_date, CAST(f.received_at AT TIME ZONE 'UTC' AS DATE)) AS delay
+  FROM clean_transactions t JOIN first_rows f USING (transaction_id)
+  WHERE t.transaction_date IS NOT NULL
+)
+SELECT strftime(transaction_date, '%Y-%m') AS year_month, channel, count(*) AS transactions,
+       count(*) FILTER (WHERE delay >= 15) AS late_transactions,
+       (count(*) FILTER (WHERE delay >= 15)) / count(*) AS late_share,
+       avg(delay) AS average_delay_days, CAST(max(delay) AS INTEGER) AS max_delay_days
+FROM dated GROUP BY ALL
+"""

@@ -342,6 +342,33 @@ def band_default_backtest(spark: SparkSession, root: str) -> DataFrame:
     return build_band_default_backtest(build_scored_loan_snapshots(Bank(spark, root)))
 
 
+def build_arrears_roll_rates(bank: Bank) -> DataFrame:
+    """Loans moving between days-past-due buckets from one snapshot to the loan's next.
+
+    The classic roll-rate view of arrears: for each month of the later snapshot
+    and each (from, to) bucket pair, the number of loans and their share of all
+    loans that started that month's pairs in the same bucket. The window is per
+    loan and bounded by its number of snapshots.
+    """
+    from ledgerline.plans.reports import dpd_bucket
+
+    snaps = bank.loan_snapshots.select("loan_id", "snapshot_date", dpd_bucket().alias("_bucket"))
+    prev = Window.partitionBy("loan_id").orderBy("snapshot_date")
+    pairs = (snaps.select("snapshot_date", F.lag("_bucket").over(prev).alias("from_bucket"),
+                          F.col("_bucket").alias("to_bucket"))
+             .filter(F.col("from_bucket").isNotNull()))
+    counts = pairs.groupBy(year_month("snapshot_date").alias("year_month"), "from_bucket", "to_bucket") \
+        .agg(F.count(F.lit(1)).cast("long").alias("loans"))
+    # The share divides by a per-(month, bucket) total over the aggregated table.
+    starts = F.sum("loans").over(Window.partitionBy("year_month", "from_bucket"))
+    return counts.withColumn("roll_rate", F.col("loans") / starts)
+
+
+def arrears_roll_rates(spark: SparkSession, root: str) -> DataFrame:
+    """Month-to-month roll rates between days-past-due buckets of the loan snapshots."""
+    return build_arrears_roll_rates(Bank(spark, root))
+
+
 # Reference SQL (DuckDB dialect).
 
 
@@ -580,3 +607,23 @@ SELECT strftime(snapshot_date, '%Y-%m') AS year_month, {band_sql('risk_band_key'
 FROM scored_banded WHERE risk_band_key IS NOT NULL
 GROUP BY ALL
 """
+
+ARREARS_ROLL_RATES_SQL = f"""
+WITH {LOAN_SNAPSHOTS_CTE},
+tagged AS (
+  SELECT loan_id, snapshot_date,
+         CASE WHEN days_past_due IS NULL THEN 'unknown' WHEN days_past_due = 0 THEN '0'
+              WHEN days_past_due BETWEEN 1 AND 29 THEN '1-29' WHEN days_past_due BETWEEN 30 AND 59 THEN '30-59'
+              WHEN days_past_due BETWEEN 60 AND 89 THEN '60-89' WHEN days_past_due >= 90 THEN '90+' END AS b
+  FROM snaps
+),
+pairs AS (
+  SELECT strftime(snapshot_date, '%Y-%m') AS year_month,
+         lag(b) OVER (PARTITION BY loan_id ORDER BY snapshot_date) AS from_bucket, b AS to_bucket
+  FROM tagged
+),
+counts AS (
+  SELECT year_month, from_bucket, to_bucket, count(*) AS loans FROM pairs WHERE from_bucket IS NOT NULL GROUP BY ALL
+)
+SELECT *, loans / sum(loans) OVER (PARTITION BY year_month, from_bucket) AS roll_rate FROM counts
+"""
