@@ -8,6 +8,8 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from ledgerline.operators.rows import side_by_side
+
 
 def orphans(child: DataFrame, parent_keys: DataFrame, child_key: str, parent_key: str) -> DataFrame:
     """Child rows whose non-NULL key matches no parent key exactly."""
@@ -26,7 +28,7 @@ def orphan_count(child: DataFrame, parent_keys: DataFrame, child_key: str, paren
     missing = per_key.filter(F.col("_k").isNotNull()).join(parents, "_k", "left_anti")
     total = per_key.agg(F.coalesce(F.sum("_n"), F.lit(0)).cast("long").alias("child_rows"))
     bad = missing.agg(F.coalesce(F.sum("_n"), F.lit(0)).cast("long").alias("orphan_rows"))
-    return total.crossJoin(bad)
+    return side_by_side(total, bad)
 
 
 @dataclass(frozen=True)

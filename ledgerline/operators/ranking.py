@@ -87,6 +87,6 @@ def ntile_from_rank(rank: str | Column, total: str | Column, buckets: int) -> Co
 
 
 def with_row_count(df: DataFrame, name: str = "_total") -> DataFrame:
-    """Attach the frame's row count to every row (a one-row broadcast)."""
-    total = df.agg(F.count(F.lit(1)).alias(name))
-    return df.crossJoin(F.broadcast(total))
+    """Attach the frame's row count to every row (counted once, added as a literal)."""
+    total = df.count()
+    return df.withColumn(name, F.lit(total).cast("long"))

@@ -12,6 +12,7 @@ from ledgerline.functions.columns import is_blank
 from ledgerline.operators.cleaning import first_arrival, impute_category, reject_blank_keys
 from ledgerline.operators.quality import (Rule, count_violations, inject_defects, max_length_rule, not_null_rule,
                                           orphan_count, orphans)
+from ledgerline.operators.rows import side_by_side
 from ledgerline.plans.bank import Bank
 from ledgerline.plans.ledger import RECONCILIATION_CTE, build_reconciliation
 from ledgerline.plans.risk import PROFILE_CTE, build_customer_risk_profile
@@ -111,7 +112,7 @@ def _cleaning_effect(tx: DataFrame, customers: DataFrame) -> DataFrame:
     tx_counts = deduped.agg(F.coalesce(F.sum(F.col("_n") - 1), F.lit(0)).alias("duplicate"),
                             F.count_if(is_blank("category")).alias("blank_category"))
     key_counts = customers.agg((F.count(F.lit(1)) - F.count_if(~is_blank("customer_id"))).alias("blank_key"))
-    return tx_counts.crossJoin(key_counts)
+    return side_by_side(tx_counts, key_counts)
 
 
 def build_defect_injection_check(bank: Bank) -> DataFrame:
@@ -119,13 +120,13 @@ def build_defect_injection_check(bank: Bank) -> DataFrame:
     clean_tx = bank.silver_transactions.select("transaction_id", "ingest_seq", "category")
     customers = bank.valid_customers
     bad_tx, bad_customers = plant_defects(clean_tx, customers)
-    planted = clean_tx.agg(F.count_if(F.col("transaction_id").endswith("7")).alias("p_dup"),
-                           F.count_if(F.col("transaction_id").endswith("3")).alias("p_cat")) \
-        .crossJoin(customers.agg(F.count_if(F.col("customer_id").endswith("5")).alias("p_key")))
+    planted = side_by_side(clean_tx.agg(F.count_if(F.col("transaction_id").endswith("7")).alias("p_dup"),
+                                        F.count_if(F.col("transaction_id").endswith("3")).alias("p_cat")),
+                           customers.agg(F.count_if(F.col("customer_id").endswith("5")).alias("p_key")))
     before = _cleaning_effect(clean_tx, customers).select(*[F.col(c).alias(f"b_{c}") for c in
                                                             ("duplicate", "blank_category", "blank_key")])
     after = _cleaning_effect(bad_tx, bad_customers)
-    both = planted.crossJoin(before).crossJoin(after)
+    both = side_by_side(planted, before, after)
     rows = both.select(F.explode(F.array(*[
         F.struct(F.lit(name).alias("defect"), F.col(p).cast("long").alias("planted"),
                  (F.col(name) - F.col(f"b_{name}")).cast("long").alias("detected"))
@@ -164,7 +165,7 @@ def build_data_quality_report(bank: Bank, seed: int = 0, run_time: dt.datetime |
     profile = profile if profile is not None else build_customer_risk_profile(cleaned)
     failures = reconciliation.agg(F.count_if(F.col("status") == "FAIL").cast("long").alias("reconciliation_failures"))
     top = profile.agg(F.count_if(F.col("top_5pct_flag") == 1).cast("long").alias("top_5pct_customers"))
-    both = customers.crossJoin(tx).crossJoin(failures).crossJoin(top)
+    both = side_by_side(customers, tx, failures, top)
     return both.select(
         stamp.cast("timestamp").alias("run_timestamp_utc"), F.lit(seed).cast("long").alias("seed"),
         "raw_customer_rows", "valid_customers",

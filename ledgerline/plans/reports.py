@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from ledgerline.functions.risk import is_high_risk
 from ledgerline.operators.joins import join_mapping
+from ledgerline.operators.rows import side_by_side
 from ledgerline.plans.bank import Bank
 from ledgerline.plans.risk import PROFILE_CTE, build_customer_risk_profile
 from ledgerline.schemas import TOTAL
@@ -140,7 +141,7 @@ def build_portfolio_risk_measures(bank: Bank, profile: DataFrame) -> DataFrame:
         .alias("top_5pct_exposure"),
         F.count_distinct(F.when(high & (F.col("vulnerability_flag") == 1), F.col("customer_id"))).cast("long")
         .alias("vulnerable_high_risk_customers"))
-    out = total_customers.crossJoin(cards)
+    out = side_by_side(total_customers, cards)
     share = F.col("exposure_30_plus_dpd").cast("double") / F.col("total_exposure").cast("double")
     return out.select(
         "total_customers", "total_exposure", "high_risk_customers",
@@ -165,7 +166,7 @@ def build_control_totals(bank: Bank, profile: DataFrame) -> DataFrame:
                            F.sum("outstanding_balance").cast(TOTAL).alias("e"))
     source = loans.agg(F.count_distinct("customer_id").cast(TOTAL).alias("sc"),
                        F.sum("outstanding_balance").cast(TOTAL).alias("se"))
-    both = reported.crossJoin(source)
+    both = side_by_side(reported, source)
     rows = both.select(F.explode(F.array(
         F.struct(F.lit("customers").alias("control"), F.col("c").alias("reported"), F.col("sc").alias("source")),
         F.struct(F.lit("exposure").alias("control"), F.col("e").alias("reported"), F.col("se").alias("source")),

@@ -16,6 +16,7 @@ from ledgerline.functions.columns import date_key, inflow, outflow, year_month
 from ledgerline.functions.risk import (DEFAULT_WEIGHTS, ScoreWeights, affordability, affordability_ratio,
                                        band_of_key, recommended_action, risk_band_key, risk_score)
 from ledgerline.operators.ranking import dense_rank, ntile_from_rank, ordinal_rank, with_row_count
+from ledgerline.operators.rows import scalar
 from ledgerline.plans.bank import Bank
 from ledgerline.plans.silver import CLEAN_TRANSACTIONS_CTE as _CLEAN_CTE
 from ledgerline.plans.star import VALID_CUSTOMER_ROWS_CTE as _VALID_CTE
@@ -67,13 +68,12 @@ def rank_with_top_flag(scored: DataFrame, tie_breakers, rank_name: str = "risk_r
     NULL rank and flag 0.
     """
     ranked = ordinal_rank(scored, [F.col("risk_score").desc_nulls_last(), *tie_breakers], "_ordinal")
-    total = ranked.agg(F.count("risk_score").alias("_total"))
-    cutoff = F.greatest(F.lit(1), F.ceil(F.col("_total") * F.lit(fraction)))
+    total = scalar(ranked, F.count("risk_score"))
+    cutoff = F.greatest(F.lit(1), F.ceil(F.lit(total).cast("decimal(20,0)") * F.lit(fraction)))
     has_score = F.col("risk_score").isNotNull()
-    return (ranked.crossJoin(F.broadcast(total))
-            .withColumn(rank_name, F.when(has_score, F.col("_ordinal")))
+    return (ranked.withColumn(rank_name, F.when(has_score, F.col("_ordinal")))
             .withColumn(flag_name, (has_score & (F.col("_ordinal") <= cutoff)).cast("int"))
-            .drop("_ordinal", "_total"))
+            .drop("_ordinal"))
 
 
 PROFILE_COLUMNS = ["customer_id", "full_name", "region", "segment", "annual_income", "vulnerability_flag",
@@ -304,9 +304,9 @@ def build_score_stability(scored: DataFrame, floor: float = 0.0001) -> DataFrame
     rows = scored.filter(F.col("risk_band_key").isNotNull()).withColumn("year_month", year_month("snapshot_date"))
     counts = rows.groupBy("year_month", "risk_band_key").agg(F.count(F.lit(1)).alias("_n"))
     months = counts.groupBy("year_month").agg(F.sum("_n").cast("long").alias("rows"))
-    bands = rows.sparkSession.range(1, len(BANDS) + 1).select(F.col("id").cast("int").alias("risk_band_key"))
-    # months x 4 bands: a share of 0 becomes the floor.
-    shares = (months.crossJoin(F.broadcast(bands))
+    # Every month gets all four bands; a share of 0 becomes the floor.
+    band_keys = F.array(*[F.lit(k) for k in range(1, len(BANDS) + 1)])
+    shares = (months.select("year_month", "rows", F.explode(band_keys).alias("risk_band_key"))
               .join(counts, ["year_month", "risk_band_key"], "left")
               .select("year_month", "risk_band_key",
                       F.greatest(F.coalesce(F.col("_n"), F.lit(0)) / F.col("rows"), F.lit(floor)).alias("_p")))
