@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from ledgerline.functions.columns import parse_month
 from ledgerline.operators.cleaning import keep_by_order
+from ledgerline.operators.prefix import running_sum
 from ledgerline.plans.bank import Bank
 from ledgerline.plans.silver import CLEAN_TRANSACTIONS_CTE
 from ledgerline.schemas import MONEY
@@ -90,27 +91,15 @@ def model_status(spark: SparkSession, root: str) -> DataFrame:
 def build_running_balance(bank: Bank) -> DataFrame:
     """Balance after each posted, dated transaction, in (date, ID) order per account.
 
-    A plain running window partitioned by account would put an account holding a
-    third of all rows into one task. Instead the prefix sum is split in two
-    levels: (1) per (account, day) totals, a small table whose per-account running
-    sum gives each day's opening offset; (2) a running sum inside each
-    (account, day), which spreads a busy account over all of its days. Both levels
-    are keyed by (account, day), so the join and the inner window share one
-    shuffle.
+    A distributed running sum (see :func:`ledgerline.operators.prefix.running_sum`)
+    started from each account's opening balance: an account holding a third of all
+    rows, even on a single day, is spread over many tasks.
     """
     rows = bank.dated_posted_movements.select("transaction_id", "account_id", "transaction_date", "amount")
-    days = rows.groupBy("account_id", "transaction_date").agg(F.sum("amount").alias("_day_total"))
-    earlier = Window.partitionBy("account_id").orderBy("transaction_date") \
-        .rowsBetween(Window.unboundedPreceding, -1)
-    offsets = (days.join(bank.raw.accounts.select("account_id", "opening_balance"), "account_id")
-               .select("account_id", "transaction_date",
-                       (F.col("opening_balance") + F.coalesce(F.sum("_day_total").over(earlier), F.lit(0)))
-                       .alias("_day_open")))
-    within_day = Window.partitionBy("account_id", "transaction_date").orderBy("transaction_id") \
-        .rowsBetween(Window.unboundedPreceding, 0)
-    return (rows.join(offsets, ["account_id", "transaction_date"])
-            .select("transaction_id", "account_id", "transaction_date", "amount",
-                    (F.col("_day_open") + F.sum("amount").over(within_day)).cast(MONEY).alias("balance_after")))
+    summed = running_sum(rows, ["account_id"], ["transaction_date", "transaction_id"], "amount", "balance_after",
+                         start=bank.raw.accounts, start_value="opening_balance")
+    return summed.select("transaction_id", "account_id", "transaction_date", "amount",
+                         F.col("balance_after").cast(MONEY).alias("balance_after"))
 
 
 def running_balance(spark: SparkSession, root: str) -> DataFrame:

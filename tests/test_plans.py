@@ -34,3 +34,4 @@ def test_scans_read_only_needed_columns(spark):
 def test_windows_over_transactions_are_partitioned(spark):
     plan = _plan(ledger.running_balance(spark, os.path.join(data_root(), "sf0.001")))
     assert "SinglePartition" not in plan
+    assert "_rs_part" in plan
