@@ -9,11 +9,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerline.functions.columns import is_blank
-from ledgerline.operators.cleaning import first_arrival, impute_category, reject_blank_keys
+from ledgerline.operators.cleaning import clean_transactions, first_arrival, impute_category, standardise_date
+from ledgerline.operators.lineage import materialize
 from ledgerline.operators.quality import (Rule, count_violations, inject_defects, max_length_rule, not_null_rule,
                                           orphan_count, orphans)
 from ledgerline.operators.rows import side_by_side
-from ledgerline.plans.bank import Bank
+from ledgerline.plans.bank import SILVER_COLUMNS, Bank
 from ledgerline.plans.ledger import RECONCILIATION_CTE, build_reconciliation
 from ledgerline.plans.risk import PROFILE_CTE, build_customer_risk_profile
 from ledgerline.plans.silver import CLEAN_TRANSACTIONS_CTE
@@ -148,10 +149,6 @@ def build_data_quality_report(bank: Bank, seed: int = 0, run_time: dt.datetime |
     reconciliation and risk profile when they are not supplied (a pipeline passes
     the tables it has just written), are all derived from that one copy.
     """
-    from ledgerline.operators.cleaning import impute_category, standardise_date
-    from ledgerline.operators.lineage import materialize
-    from ledgerline.plans.bank import SILVER_COLUMNS
-
     stamp = F.lit(run_time) if run_time is not None else F.date_trunc("second", F.current_timestamp())
     customers = bank.raw.customers.agg(
         F.count(F.lit(1)).cast("long").alias("raw_customer_rows"),
@@ -213,8 +210,6 @@ def build_late_arrival_report(bank: Bank, late_after_days: int = LATE_AFTER_DAYS
     that share, and the mean and longest delay in days. Late rows move balances
     that were already reported, so this sizes restatement risk.
     """
-    from ledgerline.operators.cleaning import clean_transactions
-
     rows = clean_transactions(bank.raw.transactions, ["transaction_id", "transaction_date", "channel",
                                                       "received_at", "ingest_seq"])
     delay = F.datediff(F.to_date("received_at"), F.col("transaction_date"))

@@ -7,28 +7,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerline.functions.risk import is_high_risk
+from ledgerline.functions.risk import DPD_BUCKETS, UNKNOWN_BUCKET, dpd_bucket, is_high_risk
 from ledgerline.operators.joins import join_mapping
 from ledgerline.operators.rows import side_by_side
 from ledgerline.plans.bank import Bank
 from ledgerline.plans.risk import PROFILE_CTE, build_customer_risk_profile
 from ledgerline.schemas import TOTAL
 
-# Arrears buckets of days past due: (label, lowest, highest), bounds inclusive,
-# in reporting order; NULL days past due fall in 'unknown'.
-DPD_BUCKETS = (("0", 0, 0), ("1-29", 1, 29), ("30-59", 30, 59), ("60-89", 60, 89), ("90+", 90, None))
-UNKNOWN_BUCKET = "unknown"
-
-
-def dpd_bucket(days: str = "days_past_due"):
-    d = F.col(days)
-    expr = F.when(d.isNull(), F.lit(UNKNOWN_BUCKET))
-    for label, low, high in DPD_BUCKETS:
-        cond = d >= low if high is None else d.between(low, high)
-        expr = expr.when(cond, F.lit(label))
-    return expr
-
-
 def build_dpd_buckets(profile: DataFrame) -> DataFrame:
     """Exactly one row per bucket, empty buckets included with 0 loans and 0.00 exposure."""
     spark = profile.sparkSession

@@ -13,8 +13,10 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ledgerline.functions.columns import date_key, inflow, outflow, year_month
-from ledgerline.functions.risk import (DEFAULT_WEIGHTS, ScoreWeights, affordability, affordability_ratio,
-                                       band_of_key, recommended_action, risk_band_key, risk_score)
+from ledgerline.functions.risk import (BANDS, DEFAULT_WEIGHTS, ScoreWeights, affordability, affordability_ratio,
+                                       band_of_key, dpd_bucket, recommended_action, risk_band_key, risk_score)
+from ledgerline.operators.cleaning import keep_by_order
+from ledgerline.operators.keys import with_surrogate_key
 from ledgerline.operators.ranking import dense_rank, ntile_from_rank, ordinal_rank, with_row_count
 from ledgerline.operators.rows import scalar
 from ledgerline.plans.bank import Bank
@@ -159,8 +161,6 @@ def build_scored_loan_snapshots(bank: Bank, weights: ScoreWeights = DEFAULT_WEIG
 def build_fact_loan_snapshot(bank: Bank, customers: DataFrame | None = None,
                              weights: ScoreWeights = DEFAULT_WEIGHTS) -> DataFrame:
     """Loan snapshot fact keyed 1..N by (loan, date) with customer key, score and band key."""
-    from ledgerline.operators.keys import with_surrogate_key
-
     customers = customers if customers is not None else build_dim_customer(bank)
     scored = build_scored_loan_snapshots(bank, weights).select(
         "loan_id", "customer_id", "snapshot_date", "outstanding_balance", "credit_limit", "utilisation_ratio",
@@ -183,8 +183,6 @@ LATEST_LOAN_COLUMNS = ["customer_id", "loan_id", "snapshot_date", "outstanding_b
 
 def build_latest_loan_snapshot(bank: Bank) -> DataFrame:
     """Each customer's newest loan snapshot; on a shared date the greatest loan ID wins."""
-    from ledgerline.operators.cleaning import keep_by_order
-
     snaps = bank.loan_snapshots.select(*LATEST_LOAN_COLUMNS, "credit_limit", "defaulted_next_12m", "ingest_seq")
     return keep_by_order(snaps, ["customer_id"], ["snapshot_date", "loan_id"], "max")
 
@@ -299,8 +297,6 @@ def risk_band_migration(spark: SparkSession, root: str) -> DataFrame:
 
 def build_score_stability(scored: DataFrame, floor: float = 0.0001) -> DataFrame:
     """Population stability index of the band mix from each month to the nearest earlier one."""
-    from ledgerline.functions.risk import BANDS
-
     rows = scored.filter(F.col("risk_band_key").isNotNull()).withColumn("year_month", year_month("snapshot_date"))
     counts = rows.groupBy("year_month", "risk_band_key").agg(F.count(F.lit(1)).alias("_n"))
     months = counts.groupBy("year_month").agg(F.sum("_n").cast("long").alias("rows"))
@@ -350,8 +346,6 @@ def build_arrears_roll_rates(bank: Bank) -> DataFrame:
     loans that started that month's pairs in the same bucket. The window is per
     loan and bounded by its number of snapshots.
     """
-    from ledgerline.plans.reports import dpd_bucket
-
     snaps = bank.loan_snapshots.select("loan_id", "snapshot_date", dpd_bucket().alias("_bucket"))
     prev = Window.partitionBy("loan_id").orderBy("snapshot_date")
     pairs = (snaps.select("snapshot_date", F.lag("_bucket").over(prev).alias("from_bucket"),

@@ -7,7 +7,6 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from ledgerline.functions.columns import date_key, year_month
 from ledgerline.functions.risk import BAND_CUTOFFS, BANDS
