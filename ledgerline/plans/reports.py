@@ -7,10 +7,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerline.functions.risk import DPD_BUCKETS, UNKNOWN_BUCKET, dpd_bucket, is_high_risk
+from ledgerline.functions.risk import DPD_BUCKETS, UNKNOWN_BUCKET, dpd_bucket
 from ledgerline.operators.joins import join_mapping
 from ledgerline.operators.rows import side_by_side
 from ledgerline.plans.bank import Bank
+from ledgerline.plans.measures import risk_measures_by
 from ledgerline.plans.risk import PROFILE_CTE, build_customer_risk_profile
 from ledgerline.schemas import TOTAL
 
@@ -114,27 +115,7 @@ def customer_drillthrough(spark: SparkSession, root: str) -> DataFrame:
 
 def build_portfolio_risk_measures(bank: Bank, profile: DataFrame) -> DataFrame:
     """Headline risk cards in one row. Counts over nothing are 0; sums over nothing are NULL."""
-    total_customers = bank.customer_ids.agg(F.count(F.lit(1)).cast("long").alias("total_customers"))
-    high = is_high_risk("risk_band")
-    cards = profile.agg(
-        F.sum("outstanding_balance").cast(TOTAL).alias("total_exposure"),
-        F.count_distinct(F.when(high, F.col("customer_id"))).cast("long").alias("high_risk_customers"),
-        F.sum(F.when(F.col("days_past_due") >= 30, F.col("outstanding_balance"))).cast(TOTAL)
-        .alias("exposure_30_plus_dpd"),
-        F.avg(F.col("risk_score").cast("double")).alias("average_risk_score"),
-        F.sum(F.when(F.col("top_5pct_flag") == 1, F.col("outstanding_balance"))).cast(TOTAL)
-        .alias("top_5pct_exposure"),
-        F.count_distinct(F.when(high & (F.col("vulnerability_flag") == 1), F.col("customer_id"))).cast("long")
-        .alias("vulnerable_high_risk_customers"))
-    out = side_by_side(total_customers, cards)
-    share = F.col("exposure_30_plus_dpd").cast("double") / F.col("total_exposure").cast("double")
-    return out.select(
-        "total_customers", "total_exposure", "high_risk_customers",
-        F.when(F.col("total_customers") != 0,
-               F.col("high_risk_customers") / F.col("total_customers")).alias("high_risk_rate"),
-        "exposure_30_plus_dpd",
-        F.when(F.col("total_exposure") != 0, share).alias("exposure_30_plus_dpd_pct"),
-        "average_risk_score", "top_5pct_exposure", "vulnerable_high_risk_customers")
+    return risk_measures_by(bank, profile)
 
 
 def portfolio_risk_measures(spark: SparkSession, root: str) -> DataFrame:

@@ -3,7 +3,8 @@
 from decimal import Decimal
 
 from ledgerline.plans.bank import Bank
-from ledgerline.plans.cashflow import build_monthly_cashflow, build_rolling_3m_net_cashflow, savings_rate
+from ledgerline.plans.cashflow import build_monthly_cashflow, build_rolling_3m_net_cashflow
+from ledgerline.plans.measures import savings_rate
 from tests.builders import account, customer, tx, write_bank
 
 
