@@ -23,16 +23,17 @@ SILVER_COLUMNS = ["transaction_id", "account_id", "transaction_date", "transacti
 
 
 class Bank:
-    def __init__(self, spark: SparkSession, root: str, clean: DataFrame | None = None):
+    def __init__(self, spark: SparkSession, root: str, clean: DataFrame | None = None, fmt: str = "parquet"):
         """``clean`` optionally supplies already-cleaned transactions (say, a written
-        Silver table) so that a pipeline deduplicates the raw feed only once."""
+        Silver table) so that a pipeline deduplicates the raw feed only once;
+        ``fmt`` is the format of the raw extracts (``parquet`` or ``csv``)."""
         self.spark = spark
-        self.raw = RawTables(spark, root)
+        self.raw = RawTables(spark, root, fmt)
         self._clean = clean
 
     def with_clean(self, clean: DataFrame) -> "Bank":
         """The same extracts with transactions already cleaned (Silver columns)."""
-        return Bank(self.spark, self.raw.root, clean)
+        return Bank(self.spark, self.raw.root, clean, self.raw.fmt)
 
     # --- customers -------------------------------------------------------------
     @cached_property

@@ -63,14 +63,14 @@ def bronze_ingest(spark: SparkSession, root: str, batch_id: str = "batch-000001"
 SILVER_TABLES = ("dim_customer", "dim_account", "fact_transaction", "fact_balance_snapshot", "balance_reconciliation")
 
 
-def write_clean_transactions(spark: SparkSession, root: str, path: str) -> Bank:
+def write_clean_transactions(spark: SparkSession, root: str, path: str, fmt: str = "parquet") -> Bank:
     """Deduplicate the raw feed once, write it, and return a Bank that reads it back.
 
     Every later table of the run builds on the written Silver transactions, so the
     largest shuffle of the run happens once and the lineage is cut there.
     """
-    Bank(spark, root).silver_transactions.write.mode("errorifexists").parquet(path)
-    return Bank(spark, root, clean=spark.read.parquet(path))
+    Bank(spark, root, fmt=fmt).silver_transactions.write.mode("errorifexists").parquet(path)
+    return Bank(spark, root, clean=spark.read.parquet(path), fmt=fmt)
 
 
 def silver_frames(bank: Bank) -> dict[str, DataFrame]:
@@ -99,7 +99,7 @@ def silver_gates(tables: dict[str, DataFrame], expected_customers: int | None =
 
 
 def run_silver(spark: SparkSession, root: str, out_dir: str, expected_customers: int | None = None,
-               run_id: str | None = None) -> tuple[DataFrame, str | None]:
+               run_id: str | None = None, fmt: str = "parquet") -> tuple[DataFrame, str | None]:
     """Write the Silver tables to a new run folder, gate them, and publish only if all gates pass.
 
     Returns the gate rows (materialised) and the published run folder, or None
@@ -107,7 +107,7 @@ def run_silver(spark: SparkSession, root: str, out_dir: str, expected_customers:
     """
     run_id = run_id or runs.new_run_id()
     folder = runs.run_dir(out_dir, run_id)
-    bank = write_clean_transactions(spark, root, f"{folder}/fact_transaction")
+    bank = write_clean_transactions(spark, root, f"{folder}/fact_transaction", fmt)
     for name, frame in silver_frames(bank).items():
         frame.write.mode("errorifexists").parquet(f"{folder}/{name}")
     written = {name: spark.read.parquet(f"{folder}/{name}") for name in SILVER_TABLES}
@@ -148,7 +148,7 @@ def gold_frames(bank: Bank) -> dict[str, DataFrame]:
 
 
 def run_gold(spark: SparkSession, root: str, out_dir: str, seed: int = 0, run_time: dt.datetime | None = None,
-             run_id: str | None = None) -> tuple[DataFrame, str]:
+             run_id: str | None = None, fmt: str = "parquet") -> tuple[DataFrame, str]:
     """Write the eight tables and the JSON quality report into a new run folder, then publish.
 
     Any failure before the marker leaves the previous published run in place.
@@ -156,7 +156,7 @@ def run_gold(spark: SparkSession, root: str, out_dir: str, seed: int = 0, run_ti
     run_id = run_id or runs.new_run_id()
     folder = runs.run_dir(out_dir, run_id)
     try:
-        bank = write_clean_transactions(spark, root, f"{folder}/fact_transaction")
+        bank = write_clean_transactions(spark, root, f"{folder}/fact_transaction", fmt)
         for name, frame in gold_frames(bank).items():
             frame.write.mode("errorifexists").parquet(f"{folder}/{name}")
         report = build_data_quality_report(

@@ -1,4 +1,4 @@
-"""Raw extract reader: one Parquet dataset per table under a root folder."""
+"""Raw extract reader: one dataset per table under a root folder, Parquet or headed CSV."""
 
 from __future__ import annotations
 
@@ -7,12 +7,20 @@ from functools import cached_property
 from pyspark.sql import DataFrame, SparkSession
 
 from ledgerline import schemas
+from ledgerline.sources.files import read_csv
 
 
-def read_raw(spark: SparkSession, root: str, name: str) -> DataFrame:
-    """Read ``<root>/<name>.parquet`` with the table's fixed schema (no inference)."""
+def read_raw(spark: SparkSession, root: str, name: str, fmt: str = "parquet") -> DataFrame:
+    """Read ``<root>/<name>.<fmt>`` with the table's fixed schema (no inference).
+
+    ``fmt`` is ``parquet`` or ``csv``; CSV values are read as text and cast, a
+    malformed value becoming NULL (the cleaning and quality jobs then catch it).
+    """
     schema = schemas.RAW_TABLES[name]
-    return spark.read.schema(schema).parquet(f"{root.rstrip('/')}/{name}.parquet")
+    path = f"{root.rstrip('/')}/{name}.{fmt}"
+    if fmt == "csv":
+        return read_csv(spark, path, schema)
+    return spark.read.schema(schema).parquet(path)
 
 
 class RawTables:
@@ -22,12 +30,13 @@ class RawTables:
     scan per table and can reuse shuffles between branches of a plan.
     """
 
-    def __init__(self, spark: SparkSession, root: str):
+    def __init__(self, spark: SparkSession, root: str, fmt: str = "parquet"):
         self.spark = spark
         self.root = root
+        self.fmt = fmt
 
     def table(self, name: str) -> DataFrame:
-        return read_raw(self.spark, self.root, name)
+        return read_raw(self.spark, self.root, name, self.fmt)
 
     @cached_property
     def customers(self) -> DataFrame:

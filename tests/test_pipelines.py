@@ -89,3 +89,28 @@ def test_csv_and_json_round_trips(spark, scratch):
     report = spark.createDataFrame([(1, "x")], "a int, b string")
     files.write_json_report(report, os.path.join(scratch, "report"))
     assert spark.read.json(os.path.join(scratch, "report")).first().asDict() == {"a": 1, "b": "x"}
+
+
+def test_csv_extracts_give_the_same_silver_run(spark, scratch):
+    from ledgerline.schemas import RAW_TABLES
+
+    csv_root = os.path.join(scratch, "csv")
+    for table, schema in RAW_TABLES.items():
+        frame = spark.read.schema(schema).parquet(os.path.join(_root(), f"{table}.parquet"))
+        files.write_csv(frame.coalesce(1), os.path.join(csv_root, f"{table}.csv"))
+    from_parquet, _ = run_silver(spark, _root(), os.path.join(scratch, "p"))
+    from_csv, _ = run_silver(spark, csv_root, os.path.join(scratch, "c"), fmt="csv")
+    assert sorted(from_parquet.collect()) == sorted(from_csv.collect())
+
+
+def test_executive_brief_has_no_names_and_a_totals_line(spark, scratch):
+    from ledgerline.plans.reports import publish_executive_brief
+    from ledgerline.plans.risk import build_customer_risk_profile
+
+    paths = publish_executive_brief(spark, _root(), scratch)
+    brief = spark.read.option("header", True).csv(paths["brief"])
+    assert "full_name" not in brief.columns and "annual_income" not in brief.columns
+    totals = spark.read.option("header", True).csv(paths["totals"]).first()
+    flagged = build_customer_risk_profile(Bank(spark, _root())).filter("top_5pct_flag = 1")
+    assert int(totals.rows) == flagged.count() == brief.count()
+    assert float(totals.outstanding_balance) == float(flagged.agg(F.sum("outstanding_balance")).first()[0])
