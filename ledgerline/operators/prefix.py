@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerline.operators.lineage import materialize
+from ledgerline.operators.ranking import range_partitioned
 
 _PART = "_rs_part"
 
@@ -28,9 +29,9 @@ def running_sum(df: DataFrame, keys: Sequence[str], order: Sequence[str], value:
     that value and keys missing from ``start`` are dropped.
     """
     keys, order = list(keys), list(order)
-    n = partitions or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions", "200"))
     sort = [F.col(c).asc() for c in keys + order]
-    ranged = materialize(df.repartitionByRange(n, *sort).withColumn(_PART, F.spark_partition_id()), "running_sum")
+    ranged = materialize(range_partitioned(df, sort, partitions).withColumn(_PART, F.spark_partition_id()),
+                         "running_sum")
     chunks = ranged.groupBy(_PART, *keys).agg(F.sum(value).alias("_chunk"))
     earlier = Window.partitionBy(*keys).orderBy(_PART).rowsBetween(Window.unboundedPreceding, -1)
     offsets = chunks.select(_PART, *keys, F.coalesce(F.sum("_chunk").over(earlier), F.lit(0)).alias("_before"))

@@ -21,11 +21,10 @@ _PART = "_ord_part"
 _OFFSET = "_ord_offset"
 
 
-def _partitions(df: DataFrame, partitions: int | None) -> int:
-    if partitions:
-        return partitions
-    conf = df.sparkSession.conf.get("spark.sql.shuffle.partitions", "200")
-    return max(1, int(conf))
+def range_partitioned(df: DataFrame, order: Sequence[Column], partitions: int | None = None) -> DataFrame:
+    """Range partition on ``order``; without an explicit count, adaptive execution sizes the
+    partitions (it only merges neighbouring ranges, so the global order is kept)."""
+    return df.repartitionByRange(partitions, *order) if partitions else df.repartitionByRange(*order)
 
 
 def ordinal_rank(df: DataFrame, order: Sequence[Column], name: str = "rank",
@@ -35,8 +34,7 @@ def ordinal_rank(df: DataFrame, order: Sequence[Column], name: str = "rank",
     Equivalent to ``row_number() OVER (ORDER BY order)`` but without funnelling
     the data through one task.
     """
-    n = _partitions(df, partitions)
-    numbered = materialize(df.repartitionByRange(n, *order)
+    numbered = materialize(range_partitioned(df, order, partitions)
                            .sortWithinPartitions(*order)
                            .withColumn(_ID, F.monotonically_increasing_id()), "ordinal")
     part = F.shiftright(F.col(_ID), 33)
