@@ -118,8 +118,8 @@ def _cleaning_effect(tx: DataFrame, customers: DataFrame) -> DataFrame:
 
 def build_defect_injection_check(bank: Bank) -> DataFrame:
     """Plant defects into the clean tables, rerun the cleaning, and compare counts."""
-    clean_tx = bank.silver_transactions.select("transaction_id", "ingest_seq", "category")
-    customers = bank.valid_customers
+    clean_tx = materialize(bank.silver_transactions.select("transaction_id", "ingest_seq", "category"), "clean_tx")
+    customers = materialize(bank.valid_customers, "valid_customers")
     bad_tx, bad_customers = plant_defects(clean_tx, customers)
     planted = side_by_side(clean_tx.agg(F.count_if(F.col("transaction_id").endswith("7")).alias("p_dup"),
                                         F.count_if(F.col("transaction_id").endswith("3")).alias("p_cat")),
@@ -181,7 +181,9 @@ def data_quality_report(spark: SparkSession, root: str, seed: int = 0,
 
 def build_warehouse_validation_checks(bank: Bank) -> DataFrame:
     """Deployment gate: duplicate fact IDs, orphan accounts and failed reconciliations, each expected 0."""
-    facts = (bank.silver_transactions.filter(F.col("transaction_date").isNotNull())
+    # The movement view is the same deduplicated frame the reconciliation reads, so
+    # the raw feed is shuffled once for both checks.
+    facts = (bank.movements.filter(F.col("transaction_date").isNotNull())
              .select("transaction_id", "account_id")
              .join(bank.raw.accounts.select("account_id"), "account_id", "left_semi"))
     dups = facts.groupBy("transaction_id").count().filter(F.col("count") > 1) \

@@ -17,6 +17,7 @@ from ledgerline.functions.risk import (BANDS, DEFAULT_WEIGHTS, ScoreWeights, aff
                                        band_of_key, dpd_bucket, recommended_action, risk_band_key, risk_score)
 from ledgerline.operators.cleaning import keep_by_order
 from ledgerline.operators.keys import with_surrogate_key
+from ledgerline.operators.lineage import materialize
 from ledgerline.operators.ranking import dense_rank, ntile_from_rank, ordinal_rank, with_row_count
 from ledgerline.operators.rows import scalar
 from ledgerline.plans.bank import Bank
@@ -298,7 +299,10 @@ def risk_band_migration(spark: SparkSession, root: str) -> DataFrame:
 def build_score_stability(scored: DataFrame, floor: float = 0.0001) -> DataFrame:
     """Population stability index of the band mix from each month to the nearest earlier one."""
     rows = scored.filter(F.col("risk_band_key").isNotNull()).withColumn("year_month", year_month("snapshot_date"))
-    counts = rows.groupBy("year_month", "risk_band_key").agg(F.count(F.lit(1)).alias("_n"))
+    # The scored snapshots are summarised once into a small (month, band) table that
+    # every later step reads.
+    counts = materialize(rows.groupBy("year_month", "risk_band_key").agg(F.count(F.lit(1)).alias("_n")),
+                         "band_counts")
     months = counts.groupBy("year_month").agg(F.sum("_n").cast("long").alias("rows"))
     # Every month gets all four bands; a share of 0 becomes the floor.
     band_keys = F.array(*[F.lit(k) for k in range(1, len(BANDS) + 1)])
