@@ -86,7 +86,3 @@ def duplicate_keys(df: DataFrame, keys: Sequence[str], count_name: str = "duplic
     """Keys occurring in two or more rows, with their row counts."""
     return (df.groupBy(*keys).agg(F.count(F.lit(1)).alias(count_name))
             .filter(F.col(count_name) > 1))
-
-
-def exact_equals(left: Column, right: Column) -> Column:
-    return left == right

@@ -56,11 +56,6 @@ def max_length_rule(column: str, limit: int) -> Rule:
     return Rule(f"length_{column}", F.char_length(F.col(column)) > limit)
 
 
-def gate_row(name: str, observed: Column, expected: Column) -> list[Column]:
-    return [F.lit(name).alias("gate"), observed.cast("long").alias("observed"),
-            expected.cast("long").alias("expected")]
-
-
 def inject_defects(df: DataFrame, duplicate: Column | None = None, seq: str | None = None, seq_shift: int = 0,
                    blank: tuple[str, Column] | None = None, blank_key: tuple[str, Column] | None = None,
                    blank_value: str = "") -> DataFrame:

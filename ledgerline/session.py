@@ -44,8 +44,3 @@ def shared_dir(spark: SparkSession) -> str:
     configured = spark.conf.get("spark.checkpoint.dir", None)
     spark.sparkContext.setCheckpointDir(configured or tempfile.mkdtemp(prefix="ledgerline-ckpt-"))
     return spark.sparkContext.getCheckpointDir()
-
-
-def ensure_shared_dir(spark: SparkSession) -> str:
-    """Alias of :func:`shared_dir`, for callers that only need the setting in place."""
-    return shared_dir(spark)
