@@ -14,6 +14,8 @@ from ledgerline.plans.bank import Bank
 from ledgerline.plans.measures import risk_measures_by
 from ledgerline.plans.risk import PROFILE_CTE, build_customer_risk_profile
 from ledgerline.schemas import TOTAL
+from ledgerline.sources import runs
+from ledgerline.sources.files import read_csv, write_csv
 
 def build_dpd_buckets(profile: DataFrame) -> DataFrame:
     """Exactly one row per bucket, empty buckets included with 0 loans and 0.00 exposure."""
@@ -71,12 +73,18 @@ def executive_risk_brief(spark: SparkSession, root: str) -> DataFrame:
 
 
 def publish_executive_brief(spark: SparkSession, root: str, out_dir: str) -> dict:
-    """Write the brief rows and its totals line (row count, summed balance) as CSV folders."""
+    """Write the brief rows and its totals line (row count, summed balance) as CSV folders.
+
+    Each call writes a new run folder under ``out_dir`` and publishes it when both
+    parts are written; the totals are computed from the written rows.
+    """
+    run_id = runs.new_run_id()
+    folder = runs.run_dir(out_dir, run_id)
     brief = build_executive_risk_brief(build_customer_risk_profile(Bank(spark, root)))
-    rows_path, totals_path = f"{out_dir.rstrip('/')}/brief", f"{out_dir.rstrip('/')}/totals"
-    brief.write.mode("overwrite").option("header", True).csv(rows_path)
-    brief_totals(spark.read.schema(brief.schema).option("header", True).csv(rows_path)) \
-        .coalesce(1).write.mode("overwrite").option("header", True).csv(totals_path)
+    rows_path, totals_path = f"{folder}/brief", f"{folder}/totals"
+    write_csv(brief, rows_path)
+    write_csv(brief_totals(read_csv(spark, rows_path, brief.schema)).coalesce(1), totals_path)
+    runs.publish(spark, out_dir, run_id)
     return {"brief": rows_path, "totals": totals_path}
 
 

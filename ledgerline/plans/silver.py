@@ -94,12 +94,13 @@ def schema_enforcement(spark: SparkSession, root: str) -> DataFrame:
 def publish_schema_enforcement(spark: SparkSession, root: str, silver_path: str, quarantine_path: str) -> dict:
     """Write valid rows to Silver and rejected rows (all raw columns plus reasons) to quarantine.
 
-    Returns the row counts and checks that valid plus rejected equals the input.
+    Both paths must be new. Returns the row counts and checks that valid plus
+    rejected equals the input.
     """
     tx = RawTables(spark, root).transactions
     valid, rejected = enforce_schema(tx)
-    valid.write.mode("overwrite").parquet(silver_path)
-    rejected.write.mode("overwrite").parquet(quarantine_path)
+    valid.write.mode("errorifexists").parquet(silver_path)
+    rejected.write.mode("errorifexists").parquet(quarantine_path)
     counts = {
         "input": tx.count(),
         "valid": spark.read.parquet(silver_path).count(),

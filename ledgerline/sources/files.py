@@ -25,7 +25,7 @@ def read_csv(spark: SparkSession, path: str, schema: T.StructType | None = None)
     ])
 
 
-def write_csv(df: DataFrame, path: str, mode: str = "overwrite") -> None:
+def write_csv(df: DataFrame, path: str, mode: str = "errorifexists") -> None:
     """Write a headed CSV folder with the frame's column order.
 
     Outer spaces are kept: an ID such as ' C1 ' must survive a round trip.
@@ -34,7 +34,7 @@ def write_csv(df: DataFrame, path: str, mode: str = "overwrite") -> None:
      .option("ignoreTrailingWhiteSpace", False).csv(path))
 
 
-def write_parquet_tables(frames: dict[str, DataFrame], root: str, mode: str = "overwrite") -> dict[str, str]:
+def write_parquet_tables(frames: dict[str, DataFrame], root: str, mode: str = "errorifexists") -> dict[str, str]:
     """Write each frame to ``<root>/<name>``; returns the written paths by name."""
     paths = {}
     for name, frame in frames.items():
@@ -46,4 +46,4 @@ def write_parquet_tables(frames: dict[str, DataFrame], root: str, mode: str = "o
 
 def write_json_report(report: DataFrame, path: str) -> None:
     """Write a one-row report as a single JSON object (one part file)."""
-    report.coalesce(1).write.mode("overwrite").json(path)
+    report.coalesce(1).write.mode("errorifexists").json(path)
