@@ -66,7 +66,7 @@ def build_model_features(bank: Bank) -> DataFrame:
         F.row_number().over(by_loan).cast("double").alias("months_on_book"))
 
 
-def train_default_model(features: DataFrame, cutoff: dt.date = TRAIN_CUTOFF, max_iter: int = 15, depth: int = 5,
+def train_default_model(features: DataFrame, cutoff: dt.date = TRAIN_CUTOFF, max_iter: int = 10, depth: int = 5,
                         seed: int = 7):
     """Fit gradient-boosted trees on labelled rows dated on or before ``cutoff``."""
     train = features.filter(F.col("label").isNotNull() & (F.col("snapshot_date") <= F.lit(cutoff)))
