@@ -1,9 +1,11 @@
 """Upserts of delivered snapshots into Silver tables keyed by (id, date).
 
 The row with the highest ``ingest_seq`` per key wins, NULL values included, so
-applying a batch twice or in any order gives the same table. The target is split
-into hash buckets of the key; a batch rewrites only the buckets it touches, each
-as the last delivery per key of (current rows + batch rows).
+applying a batch twice or in any order gives the same table. The target is
+partitioned by the key's date and a hash bucket of the whole key; a batch rewrites
+only the (date, bucket) partitions it touches, each as the last delivery per key of
+(current rows + batch rows). A monthly delivery therefore rewrites that month, not
+the table.
 """
 
 from __future__ import annotations
@@ -20,25 +22,33 @@ from ledgerline.session import shared_dir
 from ledgerline.sources import runs
 
 BUCKET = "_bucket"
-DEFAULT_BUCKETS = 64
+DEFAULT_BUCKETS = 16
 
 
 def upsert_latest(updates: DataFrame, target_dir: str, keys: Sequence[str], seq: str = "ingest_seq",
-                  buckets: int = DEFAULT_BUCKETS) -> None:
-    """Merge ``updates`` into the bucketed table at ``target_dir`` (highest ``seq`` per key wins)."""
+                  buckets: int = DEFAULT_BUCKETS, date_key: str = "snapshot_date") -> None:
+    """Merge ``updates`` into the table at ``target_dir`` (highest ``seq`` per key wins).
+
+    ``date_key`` must be one of ``keys``; it and a hash bucket of the key are the
+    partition columns, so only partitions present in the batch are read and
+    replaced.
+    """
     spark = updates.sparkSession
     keys = list(keys)
+    parts = [date_key, BUCKET]
     best = last_delivery(updates, keys, seq).withColumn(BUCKET, F.pmod(F.xxhash64(*keys), F.lit(buckets)))
     merged = best
     if runs.exists(spark, target_dir):
-        # At most `buckets` small integers come back to the driver.
-        touched = [r[0] for r in best.select(BUCKET).distinct().collect()]
-        if not touched:
+        # The touched partitions: at most (dates in the batch) x buckets values.
+        touched = best.select(*parts).distinct()
+        dates = [r[0] for r in touched.select(date_key).distinct().collect()]
+        if not dates:
             return
-        current = spark.read.parquet(target_dir).filter(F.col(BUCKET).isin(touched))
+        current = (spark.read.parquet(target_dir).filter(F.col(date_key).isin(dates))
+                   .join(F.broadcast(touched), parts, "left_semi"))
         merged = last_delivery(current.unionByName(best), keys + [BUCKET], seq)
     (merged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy(BUCKET).parquet(target_dir))
+     .partitionBy(*parts).parquet(target_dir))
 
 
 def start_snapshot_upsert(spark: SparkSession, source_dir: str, target_dir: str, checkpoint_dir: str,
