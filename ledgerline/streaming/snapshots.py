@@ -14,6 +14,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from ledgerline.operators.cleaning import last_delivery
@@ -67,8 +68,15 @@ def start_snapshot_upsert(spark: SparkSession, source_dir: str, target_dir: str,
             .trigger(availableNow=True).start())
 
 
-def read_upserted(spark: SparkSession, target_dir: str, columns: Sequence[str]) -> DataFrame:
-    return spark.read.parquet(target_dir).select(*columns)
+def read_upserted(spark: SparkSession, target_dir: str, columns: Sequence[str], schema=None) -> DataFrame:
+    """The upserted table; with ``schema`` (the delivered rows' schema) an empty or
+    missing target reads as an empty table."""
+    if schema is None:
+        return spark.read.parquet(target_dir).select(*columns)
+    full = T.StructType(list(schema) + [T.StructField(BUCKET, T.LongType(), True)])
+    if not runs.exists(spark, target_dir):
+        return spark.createDataFrame([], full).select(*columns)
+    return spark.read.schema(full).parquet(target_dir).select(*columns)
 
 
 BALANCE_COLUMNS = ["account_id", "snapshot_date", "closing_balance", "ingest_seq"]
@@ -81,7 +89,7 @@ def _run(spark: SparkSession, root: str, table: str, schema, keys, columns) -> D
     query = start_snapshot_upsert(spark, root, f"{base}/{table}", f"{base}/checkpoint", schema, keys,
                                   file_glob=f"{table}*.parquet")
     query.awaitTermination()
-    return read_upserted(spark, f"{base}/{table}", columns)
+    return read_upserted(spark, f"{base}/{table}", columns, schema)
 
 
 def balance_snapshot_upsert(spark: SparkSession, root: str) -> DataFrame:

@@ -18,6 +18,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from ledgerline.functions.columns import impute_blank, parse_iso_date
@@ -110,8 +111,16 @@ def start_transaction_ingest(spark: SparkSession, source_dir: str, target_dir: s
     return writer.start()
 
 
+SILVER_SCHEMA = T.StructType([f for f in TRANSACTIONS if f.name in SILVER_COLUMNS and f.name != "transaction_date"]
+                             + [T.StructField("transaction_date", T.DateType(), True),
+                                T.StructField(EPOCH, T.LongType(), True)])
+
+
 def read_silver_transactions(spark: SparkSession, target_dir: str) -> DataFrame:
-    return spark.read.parquet(target_dir).select(*SILVER_COLUMNS)
+    """The Silver transaction table (empty, with its schema, before anything arrived)."""
+    if not runs.exists(spark, target_dir):
+        return spark.createDataFrame([], SILVER_SCHEMA).select(*SILVER_COLUMNS)
+    return spark.read.schema(SILVER_SCHEMA).parquet(target_dir).select(*SILVER_COLUMNS)
 
 
 def transaction_stream_ingest(spark: SparkSession, root: str, target_dir: str | None = None,

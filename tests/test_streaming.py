@@ -94,3 +94,17 @@ def test_streamed_snapshot_upsert_resumes(spark, scratch):
     got = read_upserted(spark, target, cols)
     want = last_delivery(snaps, keys).select(*cols)
     assert got.count() == want.count() and got.exceptAll(want).count() == 0
+
+
+def test_empty_feed_gives_an_empty_typed_table(spark, scratch):
+    from ledgerline.schemas import RAW_TABLES
+    from ledgerline.streaming.snapshots import balance_snapshot_upsert
+    from ledgerline.streaming.transactions import transaction_stream_ingest
+
+    for table in ("account_transactions", "balance_snapshots"):
+        spark.createDataFrame([], RAW_TABLES[table]).write.parquet(os.path.join(scratch, f"{table}.parquet"))
+    silver = transaction_stream_ingest(spark, scratch)
+    assert silver.count() == 0 and silver.columns[0] == "transaction_id"
+    assert dict(silver.dtypes)["transaction_date"] == "date"
+    snaps = balance_snapshot_upsert(spark, scratch)
+    assert snaps.count() == 0 and snaps.columns == ["account_id", "snapshot_date", "closing_balance", "ingest_seq"]
