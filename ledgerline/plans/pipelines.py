@@ -11,6 +11,7 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from ledgerline.plans.bank import Bank
 from ledgerline.plans.ledger import build_reconciliation
@@ -46,9 +47,17 @@ def land_bronze(spark: SparkSession, source_path: str, bronze_dir: str, batch_id
     return read_bronze(spark, bronze_dir).filter(F.col("batch_id") == batch_id)
 
 
+BRONZE_SCHEMA = T.StructType(list(TRANSACTIONS) + [T.StructField("source_file", T.StringType(), True),
+                                                   T.StructField("source_row", T.LongType(), True),
+                                                   T.StructField("batch_id", T.StringType(), True)])
+
+
 def read_bronze(spark: SparkSession, bronze_dir: str) -> DataFrame:
+    """Every landed batch (an empty table before the first landing)."""
     columns = [f.name for f in TRANSACTIONS] + ["batch_id", "source_file", "source_row"]
-    return spark.read.parquet(bronze_dir).select(*columns)
+    if not runs.exists(spark, bronze_dir):
+        return spark.createDataFrame([], BRONZE_SCHEMA).select(*columns)
+    return spark.read.schema(BRONZE_SCHEMA).parquet(bronze_dir).select(*columns)
 
 
 def bronze_ingest(spark: SparkSession, root: str, batch_id: str = "batch-000001",
