@@ -13,6 +13,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from ledgerline.operators.lineage import materialize
 
@@ -49,19 +50,34 @@ def ordinal_rank(df: DataFrame, order: Sequence[Column], name: str = "rank",
             .drop(_ID, _PART, _OFFSET))
 
 
+def value_domain(df: DataFrame, value: str) -> int | None:
+    """How many distinct values the column's type allows, when the type bounds it.
+
+    A decimal(p, s) holds at most 2 * 10^p - 1 values (a decimal(5,1) score:
+    199,999); small integer types are bounded by their width.
+    """
+    dtype = df.schema[value].dataType
+    if isinstance(dtype, T.DecimalType):
+        return 2 * 10 ** dtype.precision - 1
+    if isinstance(dtype, (T.ByteType, T.ShortType)):
+        return 2 ** (8 * (1 if isinstance(dtype, T.ByteType) else 2))
+    return None
+
+
 def dense_rank(df: DataFrame, value: str, descending: bool = True, name: str = "dense_rank",
                max_distinct: int | None = None) -> DataFrame:
     """``dense_rank() OVER (ORDER BY value)``: rank the distinct values, join back.
 
-    Pass ``max_distinct`` when the value domain is bounded by construction (a
-    decimal(5,1) score has at most 199,999 values): the distinct values are then
-    numbered by one window over that bounded table and broadcast back, so a value
-    shared by many rows never concentrates in one task. Without a bound the
-    distinct values are numbered with :func:`ordinal_rank` and joined back.
+    When the column's type bounds its distinct values to at most ``max_distinct``
+    (see :func:`value_domain`), the distinct values are numbered by one window over
+    that bounded table and broadcast back, so a value shared by many rows never
+    concentrates in one task. Otherwise they are numbered with
+    :func:`ordinal_rank` and joined back.
     """
     distinct = df.select(value).filter(F.col(value).isNotNull()).distinct()
     order = F.col(value).desc() if descending else F.col(value).asc()
-    if max_distinct is not None:
+    domain = value_domain(df, value)
+    if max_distinct is not None and domain is not None and domain <= max_distinct:
         ranked = F.broadcast(distinct.select(value, F.row_number().over(Window.orderBy(order)).cast("long").alias(name)))
     else:
         ranked = ordinal_rank(distinct, [order], name)

@@ -28,8 +28,8 @@ from ledgerline.schemas import MONEY, TOTAL
 
 TOP_FRACTION = Decimal("0.05")
 VENTILES = 20
-# A decimal(5,1) score takes at most 199,999 distinct values, which bounds the
-# table of ranked scores that is broadcast back to the rows.
+# Largest table of ranked distinct scores that may be broadcast back to the rows;
+# a decimal(5,1) score takes at most 199,999 distinct values.
 SCORE_DOMAIN = 199_999
 
 

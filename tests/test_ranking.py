@@ -59,3 +59,16 @@ def test_surrogate_keys_do_not_depend_on_partitioning(spark):
     assert a == b
     assert sorted(a.values()) == list(range(1, 201))
     assert a["C0000"] == 1 and a["C0199"] == 200
+
+
+def test_bounded_decimal_scores_use_the_broadcast_path(spark):
+    from decimal import Decimal
+
+    from ledgerline.operators.ranking import value_domain
+
+    rows = [(i, Decimal(str(round((i * 37 % 50) / 2, 1)))) for i in range(300)]
+    df = spark.createDataFrame(rows, "id int, score decimal(5,1)")
+    assert value_domain(df, "score") == 199_999 and value_domain(df, "id") is None
+    got = dense_rank(df, "score", name="dr", max_distinct=199_999)
+    want = df.select("id", F.dense_rank().over(Window.orderBy(F.col("score").desc())).alias("dr"))
+    assert sorted(got.select("id", "dr").collect()) == sorted(want.collect())
