@@ -23,7 +23,7 @@ from ledgerline.session import shared_dir
 from ledgerline.sources import runs
 
 BUCKET = "_bucket"
-DEFAULT_BUCKETS = 16
+DEFAULT_BUCKETS = 1
 
 
 def upsert_latest(updates: DataFrame, target_dir: str, keys: Sequence[str], seq: str = "ingest_seq",
@@ -32,7 +32,8 @@ def upsert_latest(updates: DataFrame, target_dir: str, keys: Sequence[str], seq:
 
     ``date_key`` must be one of ``keys``; it and a hash bucket of the key are the
     partition columns, so only partitions present in the batch are read and
-    replaced.
+    replaced. One bucket per date suits monthly snapshots; raise ``buckets`` when a
+    single date is too large to rewrite at once.
     """
     spark = updates.sparkSession
     keys = list(keys)
