@@ -3,6 +3,8 @@
 import datetime as dt
 import os
 
+import pytest
+
 from pyspark.sql import functions as F
 
 from ledgerline.plans.bank import Bank
@@ -114,3 +116,14 @@ def test_executive_brief_has_no_names_and_a_totals_line(spark, scratch):
     flagged = build_customer_risk_profile(Bank(spark, _root())).filter("top_5pct_flag = 1")
     assert int(totals.rows) == flagged.count() == brief.count()
     assert float(totals.outstanding_balance) == float(flagged.agg(F.sum("outstanding_balance")).first()[0])
+
+
+def test_parquet_tables_round_trip_and_refuse_to_overwrite(spark, scratch):
+    frames = {"a": spark.createDataFrame([(1, "x"), (2, None)], "k int, v string"),
+              "b": spark.createDataFrame([(dt.date(2025, 1, 31),)], "d date")}
+    paths = files.write_parquet_tables(frames, scratch)
+    for name, frame in frames.items():
+        back = spark.read.parquet(paths[name])
+        assert back.schema == frame.schema and sorted(back.collect()) == sorted(frame.collect())
+    with pytest.raises(Exception, match="(?i)already exists"):
+        files.write_parquet_tables(frames, scratch)
