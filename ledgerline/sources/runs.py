@@ -31,6 +31,23 @@ def exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(jpath))
 
 
+def is_dir(spark: SparkSession, path: str) -> bool:
+    fs, jpath = _fs(spark, path)
+    return bool(fs.exists(jpath) and fs.getFileStatus(jpath).isDirectory())
+
+
+def watch_location(spark: SparkSession, root: str, table: str) -> tuple[str, str]:
+    """Folder and file-name pattern from which to stream ``<root>/<table>.parquet``.
+
+    A single-file extract is watched in ``root`` through a name pattern; an
+    extract written as a folder of part files is watched itself.
+    """
+    path = f"{root.rstrip('/')}/{table}.parquet"
+    if is_dir(spark, path):
+        return path, "*.parquet"
+    return root, f"{table}*.parquet"
+
+
 def run_dir(out_dir: str, run_id: str) -> str:
     return f"{out_dir.rstrip('/')}/runs/{run_id}"
 

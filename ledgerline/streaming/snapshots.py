@@ -87,8 +87,9 @@ LOAN_COLUMNS = ["loan_id", "snapshot_date", "customer_id", "outstanding_balance"
 
 def _run(spark: SparkSession, root: str, table: str, schema, keys, columns) -> DataFrame:
     base = f"{shared_dir(spark).rstrip('/')}/upsert/{runs.new_run_id()}"
-    query = start_snapshot_upsert(spark, root, f"{base}/{table}", f"{base}/checkpoint", schema, keys,
-                                  file_glob=f"{table}*.parquet")
+    source, pattern = runs.watch_location(spark, root, table)
+    query = start_snapshot_upsert(spark, source, f"{base}/{table}", f"{base}/checkpoint", schema, keys,
+                                  file_glob=pattern)
     query.awaitTermination()
     return read_upserted(spark, f"{base}/{table}", columns, schema)
 

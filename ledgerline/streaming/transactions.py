@@ -130,6 +130,7 @@ def transaction_stream_ingest(spark: SparkSession, root: str, target_dir: str |
     base = f"{shared_dir(spark).rstrip('/')}/stream/{run}"
     target_dir = target_dir or f"{base}/silver_transactions"
     checkpoint_dir = checkpoint_dir or f"{base}/checkpoint"
-    query = start_transaction_ingest(spark, root, target_dir, checkpoint_dir, file_glob="account_transactions*.parquet")
+    source, pattern = runs.watch_location(spark, root, "account_transactions")
+    query = start_transaction_ingest(spark, source, target_dir, checkpoint_dir, file_glob=pattern)
     query.awaitTermination()
     return read_silver_transactions(spark, target_dir)

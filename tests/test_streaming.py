@@ -108,3 +108,15 @@ def test_empty_feed_gives_an_empty_typed_table(spark, scratch):
     assert dict(silver.dtypes)["transaction_date"] == "date"
     snaps = balance_snapshot_upsert(spark, scratch)
     assert snaps.count() == 0 and snaps.columns == ["account_id", "snapshot_date", "closing_balance", "ingest_seq"]
+
+
+def test_extracts_written_as_folders_are_streamed(spark, scratch):
+    from ledgerline.plans.silver import clean_transactions as batch_clean
+    from ledgerline.streaming.transactions import transaction_stream_ingest
+
+    root = os.path.join(data_root(), "sf0.001")
+    raw = spark.read.schema(TRANSACTIONS).parquet(f"{root}/account_transactions.parquet")
+    raw.repartition(3).write.parquet(os.path.join(scratch, "account_transactions.parquet"))
+    got = transaction_stream_ingest(spark, scratch)
+    want = batch_clean(spark, root)
+    assert got.count() == want.count() and got.exceptAll(want).count() == 0
