@@ -35,12 +35,13 @@ def land_bronze(spark: SparkSession, source_path: str, bronze_dir: str, batch_id
 
     The Bronze folder is partitioned by ``batch_id``; rerunning a batch replaces
     that batch's partition only (dynamic partition overwrite), other batches stay.
-    ``source_row`` is the 1-based position of the row inside its Parquet file.
+    ``source_file`` is the file's path (local files without the ``file:`` scheme)
+    and ``source_row`` the 1-based position of the row inside that Parquet file.
     """
     raw = spark.read.schema(TRANSACTIONS).parquet(source_path)
     landed = raw.select(*[F.col(f.name) for f in TRANSACTIONS],
                         F.lit(batch_id).alias("batch_id"),
-                        F.col("_metadata.file_path").alias("source_file"),
+                        F.regexp_replace(F.col("_metadata.file_path"), "^file:", "").alias("source_file"),
                         (F.col("_metadata.row_index") + 1).cast("long").alias("source_row"))
     (landed.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy("batch_id").parquet(bronze_dir))

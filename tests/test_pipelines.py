@@ -127,3 +127,9 @@ def test_parquet_tables_round_trip_and_refuse_to_overwrite(spark, scratch):
         assert back.schema == frame.schema and sorted(back.collect()) == sorted(frame.collect())
     with pytest.raises(Exception, match="(?i)already exists"):
         files.write_parquet_tables(frames, scratch)
+
+
+def test_bronze_records_the_plain_source_path(spark, scratch):
+    source = os.path.join(_root(), "account_transactions.parquet")
+    rows = land_bronze(spark, source, os.path.join(scratch, "bronze"), "b1")
+    assert {r.source_file for r in rows.select("source_file").distinct().collect()} == {source}
