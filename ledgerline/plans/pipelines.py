@@ -244,15 +244,24 @@ base AS (
   WHERE l.rn = 1
 ),
 scores AS (
-  SELECT risk_score, n, DENSE_RANK() OVER (ORDER BY risk_score DESC) AS risk_rank,
-         COALESCE(SUM(n) OVER (ORDER BY risk_score DESC ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING), 0) AS before
+  SELECT risk_score, DENSE_RANK() OVER (ORDER BY risk_score DESC) AS risk_rank,
+         COALESCE(SUM(n) OVER (ORDER BY risk_score DESC ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING), 0)
+           AS before_score
   FROM (SELECT risk_score, COUNT(*) AS n FROM base GROUP BY risk_score)
 ),
+balances AS (
+  SELECT risk_score, outstanding_balance,
+         COALESCE(SUM(n) OVER (PARTITION BY risk_score ORDER BY outstanding_balance DESC
+                  ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING), 0) AS before_balance
+  FROM (SELECT risk_score, outstanding_balance, COUNT(*) AS n FROM base GROUP BY risk_score, outstanding_balance)
+),
 ordered AS (
   SELECT b.*, s.risk_rank,
-         s.before + ROW_NUMBER() OVER (PARTITION BY b.risk_score ORDER BY b.outstanding_balance DESC, b.customer_id) AS r,
+         s.before_score + o.before_balance
+           + ROW_NUMBER() OVER (PARTITION BY b.risk_score, b.outstanding_balance ORDER BY b.customer_id) AS r,
          (SELECT COUNT(*) FROM base) AS total
   FROM base b JOIN scores s ON s.risk_score = b.risk_score
+  JOIN balances o ON o.risk_score = b.risk_score AND o.outstanding_balance <=> b.outstanding_balance
 ),
 bucketed AS (
   SELECT *, CAST(CASE WHEN r <= (total % 20) * (total DIV 20 + 1) THEN (r - 1) DIV (total DIV 20 + 1) + 1
