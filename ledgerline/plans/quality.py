@@ -15,6 +15,7 @@ from ledgerline.operators.quality import (Rule, count_violations, inject_defects
                                           orphan_count, orphans)
 from ledgerline.operators.rows import side_by_side
 from ledgerline.plans.bank import SILVER_COLUMNS, Bank
+from ledgerline.sources.files import write_json_report
 from ledgerline.plans.ledger import RECONCILIATION_CTE, build_reconciliation
 from ledgerline.plans.risk import PROFILE_CTE, build_customer_risk_profile
 from ledgerline.plans.silver import CLEAN_TRANSACTIONS_CTE
@@ -179,6 +180,14 @@ def data_quality_report(spark: SparkSession, root: str, seed: int = 0,
     return build_data_quality_report(Bank(spark, root), seed, run_time)
 
 
+def write_data_quality_report(spark: SparkSession, root: str, path: str, seed: int = 0,
+                              run_time: dt.datetime | None = None) -> DataFrame:
+    """Measure the report and write it to the new folder ``path`` as one JSON object; returns it."""
+    report = build_data_quality_report(Bank(spark, root), seed, run_time)
+    write_json_report(report, path)
+    return spark.read.json(path)
+
+
 def build_warehouse_validation_checks(bank: Bank) -> DataFrame:
     """Deployment gate: duplicate fact IDs, orphan accounts and failed reconciliations, each expected 0."""
     # The movement view is the same deduplicated frame the reconciliation reads, so

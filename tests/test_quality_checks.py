@@ -31,3 +31,14 @@ def test_defect_proof_plants_what_it_reports(spark):
     assert got["duplicate"] == (sum(i.endswith("7") for i in ids),) * 2 + (True,)
     assert got["blank_category"] == (sum(i.endswith("3") for i in ids),) * 2 + (True,)
     assert got["blank_key"] == (sum(c.endswith("5") for c in customers),) * 2 + (True,)
+
+
+def test_report_is_written_as_one_json_object(spark, scratch):
+    import glob
+
+    root = os.path.join(data_root(), "sf0.001")
+    path = os.path.join(scratch, "report")
+    back = quality.write_data_quality_report(spark, root, path, seed=11, run_time=dt.datetime(2026, 7, 1))
+    parts = [p for p in glob.glob(os.path.join(path, "part-*.json"))]
+    assert len(parts) == 1 and len(open(parts[0]).read().strip().splitlines()) == 1
+    assert back.count() == 1 and back.first().seed == 11
