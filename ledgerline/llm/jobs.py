@@ -2,9 +2,12 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ledgerline.llm.bpe import decode_column, encode_column
 from ledgerline.llm.neighbours import nearest
 from ledgerline.llm.sharding import assign_shards
 
@@ -15,6 +18,12 @@ def table(spark: SparkSession, root: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{root}/{name}.parquet")
 
 
+def word_vocabulary(folder: str | None = None) -> str:
+    """Content of the word-level BPE vocabulary in ``folder`` (default: ``TOKENIZER_DIR``)."""
+    with open(os.path.join(folder or os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"), encoding="utf-8") as file:
+        return file.read()
+
+
 def nearest_vectors(spark: SparkSession, root: str) -> DataFrame:
     """The five nearest vectors of every fiftieth vector, against all vectors."""
     return nearest(table(spark, root, "embeddings"), F.col("vec_id") % 50 == 0)
@@ -24,3 +33,13 @@ def document_shards(spark: SparkSession, root: str) -> DataFrame:
     """Every document's shard and slot, and where it would go with one more shard."""
     placed = assign_shards(table(spark, root, "documents"), SHARDS)
     return placed.select("doc_id", "size", "text_crc32", F.lit("key").alias("law"), "shard", "slot", "grown_shard")
+
+
+def document_tokens(spark: SparkSession, root: str) -> DataFrame:
+    """Token count of every document, with digests of its token ids and of the text they decode to."""
+    vocabulary = word_vocabulary()
+    encoded = table(spark, root, "documents").select("doc_id", encode_column("text", vocabulary).alias("ids"))
+    return encoded.select(
+        "doc_id", F.size("ids").cast("long").alias("n_tokens"),
+        F.sha2(F.array_join(F.col("ids").cast("array<string>"), " ").cast("binary"), 256).alias("ids_sha256"),
+        F.sha2(decode_column("ids", vocabulary).cast("binary"), 256).alias("decoded_sha256"))
