@@ -183,7 +183,7 @@ class BpeEncoder:
         return ids, np.diff(total[np.cumsum([0, *counts])])
 
 
-def slices(texts: pa.Array, characters: int = 4_000_000) -> Iterator[list[str]]:
+def slices(texts: pa.Array, characters: int = 2_000_000) -> Iterator[list[str]]:
     """Consecutive runs of ``texts`` (NULL as empty) of about ``characters`` each; no text is cut."""
     run, size = [], 0
     for text in texts.to_pylist():

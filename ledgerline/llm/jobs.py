@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from ledgerline.llm.bpe import decode_column, encode_column
 from ledgerline.llm.neighbours import nearest
+from ledgerline.llm.repeated_passages import remove_repeats
 from ledgerline.llm.sharding import assign_shards
 
 SHARDS = 24
@@ -43,3 +44,10 @@ def document_tokens(spark: SparkSession, root: str) -> DataFrame:
         "doc_id", F.size("ids").cast("long").alias("n_tokens"),
         F.sha2(F.array_join(F.col("ids").cast("array<string>"), " ").cast("binary"), 256).alias("ids_sha256"),
         F.sha2(decode_column("ids", vocabulary).cast("binary"), 256).alias("decoded_sha256"))
+
+
+def without_repeated_passages(spark: SparkSession, root: str) -> DataFrame:
+    """What is left of every document once passages of 20 words seen earlier are gone."""
+    documents = table(spark, root, "documents").select("doc_id", "text")
+    return remove_repeats(documents).select(
+        "doc_id", "kept.n_words", "kept.n_removed", F.sha2(F.col("kept.text").cast("binary"), 256).alias("kept_sha256"))
