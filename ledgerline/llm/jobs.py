@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerline.llm.bpe import decode_column, encode_column
+from ledgerline.llm.near_duplicates import near_duplicate_classes
 from ledgerline.llm.neighbours import nearest
 from ledgerline.llm.repeated_passages import remove_repeats
 from ledgerline.llm.sharding import assign_shards
@@ -51,3 +52,8 @@ def without_repeated_passages(spark: SparkSession, root: str) -> DataFrame:
     documents = table(spark, root, "documents").select("doc_id", "text")
     return remove_repeats(documents).select(
         "doc_id", "kept.n_words", "kept.n_removed", F.sha2(F.col("kept.text").cast("binary"), 256).alias("kept_sha256"))
+
+
+def near_duplicate_documents(spark: SparkSession, root: str) -> DataFrame:
+    """Every document's class of near duplicates and its number of links."""
+    return near_duplicate_classes(table(spark, root, "documents")).select("doc_id", "class_id", "links")

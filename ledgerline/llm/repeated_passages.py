@@ -184,6 +184,7 @@ def remove_repeats(documents: DataFrame, words: int = 20, key: str = "doc_id", t
     ``kept``: the remaining words joined by one space (``text``), ``n_words`` of the input and
     ``n_removed``. Words are separated by ASCII white space. NULL and empty texts have no
     words. Rows with the same key and text are one document given twice; none repeats the other.
+    An existing column ``kept`` is replaced.
     """
     smallest = -(1 << 63)
     keyed = [F.coalesce(F.col(key).cast("long"), F.lit(smallest)), F.xxhash64(F.col(text))]
@@ -194,4 +195,4 @@ def remove_repeats(documents: DataFrame, words: int = 20, key: str = "doc_id", t
     keep = F.arrow_udf(_keep_words, "text string, n_words long, n_removed long")
     return (documents.join(spans, (keyed[0] == F.col("_doc")) & (keyed[1] == F.col("_source")), "left")
             .withColumn("kept", keep(F.col(text).cast("binary"), F.col("_spans.start"), F.col("_spans.end")))
-            .select(*documents.columns, "kept"))
+            .select(*[c for c in documents.columns if c != "kept"], "kept"))
