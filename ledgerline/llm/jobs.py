@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerline.llm.bpe import decode_column, encode_column
+from ledgerline.llm.contained_items import contained_items
 from ledgerline.llm.near_duplicates import near_duplicate_classes
 from ledgerline.llm.neighbours import nearest
 from ledgerline.llm.repeated_passages import remove_repeats
@@ -57,3 +58,10 @@ def without_repeated_passages(spark: SparkSession, root: str) -> DataFrame:
 def near_duplicate_documents(spark: SparkSession, root: str) -> DataFrame:
     """Every document's class of near duplicates and its number of links."""
     return near_duplicate_classes(table(spark, root, "documents")).select("doc_id", "class_id", "links")
+
+
+def leaked_benchmark_items(spark: SparkSession, root: str) -> DataFrame:
+    """Every pair of a document and a benchmark item it holds, with the share of the item found."""
+    held = contained_items(table(spark, root, "benchmark"))
+    return (table(spark, root, "documents").select("doc_id", F.explode(held).alias("leak"))
+            .select("doc_id", "leak.item_id", "leak.share"))

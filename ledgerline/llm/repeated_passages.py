@@ -4,7 +4,7 @@ First pass: every task counts the windows of its texts in a sketch whose counter
 at two; the sketches are merged. A counter never falls short of the true count, so a
 window whose counters all read two *may* repeat and every other window surely doesn't.
 Second pass: only windows that may repeat are grouped by their exact word sequence
-(as a 128-bit fingerprint), which settles which of them start earlier elsewhere.
+(as a 95-bit fingerprint), which settles which of them start earlier elsewhere.
 """
 
 from __future__ import annotations
@@ -14,10 +14,11 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgerline.llm.flat_words import FlatWords, mix, text_slices
+from ledgerline.operators.lineage import materialize
 
 _CHUNK = 1 << 16
 
@@ -75,8 +76,8 @@ def _merge_chunk(chunk: pa.Table) -> pa.Table:
 
 
 def may_repeat(texts: DataFrame, words: int, bits_per_window: int = 6, most_bits: int = 1 << 31,
-               rows: int = 3) -> tuple[SketchShape, np.ndarray]:
-    """Sketch all windows of the binary column ``text``: its shape and the 'twice or more' bits.
+               rows: int = 3) -> tuple[SketchShape, np.ndarray, int]:
+    """Sketch all windows of the binary column ``text``: shape, 'twice or more' bits and the bytes of text.
 
     The sketch grows with the text up to ``most_bits`` (256 MB). Beyond that more windows
     look repeated and are grouped in vain; none is lost.
@@ -93,13 +94,36 @@ def may_repeat(texts: DataFrame, words: int, bits_per_window: int = 6, most_bits
     for row in merged.toLocalIterator():
         part = np.frombuffer(row["twice"], np.uint8)
         bits[row["chunk"] * _CHUNK:][:len(part)] = part
-    return shape, bits
+    return shape, bits, volume
 
 
-def _candidates(shape: SketchShape, bits, words: int) -> Callable:
-    """Windows that may repeat: for each word sequence of a slice, where it starts first.
+def _order_starts(low, high, doc, start, row) -> tuple[np.ndarray, np.ndarray]:
+    """Sort windows by word sequence, then by where they start; mark those that start after the first."""
+    order = np.lexsort((row, start, doc, high, low))
+    low, high, doc, start = low[order], high[order], doc[order], start[order]
+    new = np.ones(len(order), bool)
+    new[1:] = (low[1:] != low[:-1]) | (high[1:] != high[:-1])
+    first = np.flatnonzero(new)[np.cumsum(new) - 1]
+    return order, (doc != doc[first]) | (start != start[first])
 
-    Its other starts in the slice are surely later ones; they leave as ``certain`` spans.
+
+def _packed(group: np.ndarray, **columns: np.ndarray) -> pa.RecordBatch:
+    """One row per value of ``group`` with its entries as lists; the columns must be sorted by ``group``.
+
+    Packed lists shuffle at a fraction of the size of single rows.
+    """
+    heads = np.flatnonzero(np.diff(group, prepend=-1))
+    offsets = pa.array(np.append(heads, len(group)), pa.int32())
+    return pa.RecordBatch.from_arrays(
+        [pa.array(group[heads]), *(pa.ListArray.from_arrays(offsets, pa.array(c)) for c in columns.values())],
+        names=["part", *columns])
+
+
+def _candidates(shape: SketchShape, bits, words: int, parts: int) -> Callable:
+    """Windows that may repeat, packed by part of the hash range.
+
+    Of each word sequence a slice sends only the first start; its other starts in the
+    slice are surely later ones and leave as settled runs, marked by a negative length.
     """
     def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         twice = bits.value
@@ -111,64 +135,94 @@ def _candidates(shape: SketchShape, bits, words: int) -> Callable:
             for cells in shape.cells(low):
                 hit[hit] = _get_bits(twice, cells[hit])
             starts, text, low = starts[hit], text[hit], low[hit]
-            high = flat.window_hashes(starts, starts + words, 1)
-            doc = rows.column("doc").to_numpy()[text]
-            source = rows.column("source").to_numpy()[text]
-            begin = starts - flat.first[text]
-            order = np.lexsort((source, begin, doc, high, low))
-            low, high, doc, source, begin = (x[order] for x in (low, high, doc, source, begin))
-            new = np.ones(len(low), bool)
-            new[1:] = (low[1:] != low[:-1]) | (high[1:] != high[:-1])
-            lead = np.flatnonzero(new)[np.cumsum(new) - 1] if len(new) else np.zeros(0, np.int64)
-            tied = (doc == doc[lead]) & (begin == begin[lead])
-            repeat = tied & ~new & (source == np.roll(source, 1))
-            send = tied & ~repeat
-            yield _spans(low[send], high[send], doc[send], source[send], begin[send], begin[send] + words, False)
-            doc, source, begin = doc[~tied], source[~tied], begin[~tied]
-            order = np.lexsort((begin, source, doc))
-            doc, source, begin = doc[order], source[order], begin[order]
-            joined = np.zeros(len(doc), bool)
-            joined[1:] = (doc[1:] == doc[:-1]) & (source[1:] == source[:-1]) & (begin[1:] <= begin[:-1] + words)
-            head = np.flatnonzero(~joined)
-            tail = np.append(head[1:], len(doc))[:len(head)] - 1
-            # Any key does for these; the position spreads them over the tasks.
-            key = mix(doc[head].astype(np.uint64) + begin[head].astype(np.uint64))
-            yield _spans(key, key, doc[head], source[head], begin[head], begin[tail] + words, True)
+            if not len(low):
+                continue
+            high = (flat.window_hashes(starts, starts + words, 1) >> np.uint64(33)).astype(np.int32)
+            doc, row = (rows.column(name).to_numpy()[text] for name in ("doc", "row"))
+            start = (starts - flat.first[text]).astype(np.int32)
+            order, later = _order_starts(low, high, doc, start, row)
+            low, high, doc, start, row = (x[order] for x in (low, high, doc, start, row))
+            again = np.zeros(len(low), bool)  # the same row given twice
+            again[1:] = (low[1:] == low[:-1]) & (high[1:] == high[:-1]) & (row[1:] == row[:-1]) & ~later[1:]
+            send = np.flatnonzero(~later & ~again)
+            part = (low[send] >> np.uint64(32)).astype(np.int64) % parts
+            order = np.lexsort((start[send], doc[send], part))
+            send, part = send[order], part[order]
+            yield _packed(part, low=low[send].view(np.int64), high=high[send], doc=doc[send], row=row[send],
+                          start=start[send], length=np.full(len(send), words, np.int32))
+            if later.any():
+                row, start, length = _runs(row[later], start[later], np.full(later.sum(), words, np.int32))
+                none = np.zeros(len(row), np.int64)
+                yield _packed(none + int(row[0]) % parts, low=none, high=none.astype(np.int32), doc=none, row=row,
+                              start=start, length=-length)
     return find
 
 
-def _spans(low, high, doc, source, start, end, certain: bool) -> pa.RecordBatch:
-    return pa.RecordBatch.from_arrays(
-        [pa.array(low.view(np.int64)), pa.array(high.view(np.int64)), pa.array(doc), pa.array(source),
-         pa.array(start.astype(np.int32)), pa.array(end.astype(np.int32)), pa.array(np.full(len(doc), certain))],
-        names=["low", "high", "doc", "source", "start", "end", "certain"])
-
-
-def later_repeats(texts: DataFrame, words: int) -> DataFrame:
-    """Spans of words that repeat an earlier window of ``words`` words.
-
-    ``texts`` has ``doc`` (long, decides what is earlier), ``source`` (a hash of the
-    text) and the binary ``text``. Returns ``doc, source, start, end`` in word positions.
+def _runs(row: np.ndarray, start: np.ndarray, length: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Join touching or overlapping spans of the same row; sorted by row and start."""
+    order = np.lexsort((start, row))
+    row, start, end = row[order], start[order].astype(np.int64), (start + length)[order].astype(np.int64)
+    number = np.cumsum(np.diff(row, prepend=row[:1]) != 0)
+    # Rows are laid end to end, so one running maximum gives the furthest end so far within each row.
+    shift = number * (int(end.max(initial=0)) + 2)
+    reach = np.maximum.accumulate(end + shift)
+    head = np.ones(len(row), bool)
+    head[1:] = start[1:] + shift[1:] > reach[:-1]
+    heads = np.flatnonzero(head)
+    tails = np.append(heads[1:], len(row))[:len(heads)] - 1
+    return row[heads], start[heads].astype(np.int32), (reach[tails] - shift[tails] - start[heads]).astype(np.int32)
+
+
+def _settle(parts: int) -> Callable:
+    """Of all windows in one part of the hash range, those that start after their word sequence's first start."""
+    def settle(packed: pa.Table) -> pa.Table:
+        low, high, doc, row, start, length = (
+            packed[name].combine_chunks().flatten().to_numpy() for name in ("low", "high", "doc", "row", "start", "length"))
+        settled = length < 0
+        open_rows = np.flatnonzero(~settled)
+        order, later = _order_starts(*(x[open_rows] for x in (low, high, doc, start, row)))
+        repeats = np.concatenate([np.flatnonzero(settled), open_rows[order[later]]])
+        row, start, length = _runs(row[repeats], start[repeats], np.abs(length[repeats]))
+        part = row % parts
+        order = np.argsort(part, kind="stable")
+        return pa.Table.from_batches([_packed(part[order], row=row[order], start=start[order], length=length[order])])
+    return settle
+
+
+def _collect_rows(packed: pa.Table) -> pa.Table:
+    """All repeated spans of each row of the documents."""
+    row, start, length = _runs(*(packed[name].combine_chunks().flatten().to_numpy() for name in ("row", "start", "length")))
+    batch = _packed(row, start=start, length=length)
+    return pa.Table.from_batches([batch.rename_columns(["row", "starts", "lengths"])])
+
+
+def later_repeats(texts: DataFrame, words: int, part_bytes: int = 8_000_000) -> DataFrame:
+    """Where texts repeat an earlier window of ``words`` words.
+
+    ``texts`` has ``doc`` (long, decides what is earlier), ``row`` (long, one value for
+    each key and text) and the binary ``text``. Returns ``row, starts, lengths``: spans in word positions.
     """
-    shape, bits = may_repeat(texts, words)
+    shape, bits, volume = may_repeat(texts, words)
     shared = texts.sparkSession.sparkContext.broadcast(bits)
-    found = texts.mapInArrow(_candidates(shape, shared, words), "low long, high long, doc long, source long, "
-                             "start int, end int, certain boolean")
-    # A slice sends each word sequence once, so even a passage in every document stays a small group.
-    first = F.min(F.struct("doc", "start")).over(Window.partitionBy("low", "high", "certain"))
-    return (found.withColumn("first", first).filter(F.col("certain") | (F.struct("doc", "start") > F.col("first")))
-            .select("doc", "source", "start", "end"))
+    # Parts of the hash range grow in number, not in size. A slice sends each word
+    # sequence once, so a passage that is in every document doesn't swell its part.
+    parts = max(64, volume // part_bytes)
+    lists = "row array<long>, start array<int>, length array<int>"
+    return (texts.mapInArrow(_candidates(shape, shared, words, parts),
+                             "part long, low array<long>, high array<int>, doc array<long>, " + lists)
+            .groupBy("part").applyInArrow(_settle(parts), "part long, " + lists)
+            .groupBy("part").applyInArrow(_collect_rows, "row long, starts array<int>, lengths array<int>"))
 
 
-def _keep_words(texts: pa.Array, starts: pa.Array, ends: pa.Array) -> pa.Array:
+def _keep_words(texts: pa.Array, starts: pa.Array, lengths: pa.Array) -> pa.Array:
     kept_texts, counts, removed = [], [], []
-    for text, begin, end in zip(texts, starts, ends):
+    for text, begin, length in zip(texts, starts, lengths):
         words = (text.as_py() or b"").split()
         counts.append(len(words))
         if begin.is_valid:
             change = np.zeros(len(words) + 1, np.int64)
             np.add.at(change, begin.values.to_numpy(), 1)
-            np.add.at(change, end.values.to_numpy(), -1)
+            np.add.at(change, begin.values.to_numpy() + length.values.to_numpy(), -1)
             words = [words[i] for i in np.flatnonzero(np.cumsum(change[:-1]) == 0)]
         removed.append(counts[-1] - len(words))
         kept_texts.append(b" ".join(words).decode("utf-8", "replace"))
@@ -176,7 +230,8 @@ def _keep_words(texts: pa.Array, starts: pa.Array, ends: pa.Array) -> pa.Array:
                                        pa.array(removed, pa.int64())], names=["text", "n_words", "n_removed"])
 
 
-def remove_repeats(documents: DataFrame, words: int = 20, key: str = "doc_id", text: str = "text") -> DataFrame:
+def remove_repeats(documents: DataFrame, words: int = 20, key: str = "doc_id", text: str = "text",
+                   broadcast_bytes: int = 32_000_000) -> DataFrame:
     """Remove each word that lies in a window of ``words`` words that also starts earlier.
 
     Earlier means in a document with a smaller ``key`` (an integer; NULL is smallest) or
@@ -186,13 +241,14 @@ def remove_repeats(documents: DataFrame, words: int = 20, key: str = "doc_id", t
     words. Rows with the same key and text are one document given twice; none repeats the other.
     An existing column ``kept`` is replaced.
     """
-    smallest = -(1 << 63)
-    keyed = [F.coalesce(F.col(key).cast("long"), F.lit(smallest)), F.xxhash64(F.col(text))]
-    texts = documents.select(keyed[0].alias("doc"), keyed[1].alias("source"), F.col(text).cast("binary").alias("text"))
-    spans = (later_repeats(texts, words).groupBy("doc", "source")
-             .agg(F.collect_list(F.struct("start", "end")).alias("_spans"))
-             .withColumnsRenamed({"doc": "_doc", "source": "_source"}))
+    doc = F.coalesce(F.col(key).cast("long"), F.lit(-(1 << 63)))
+    row = F.shiftrightunsigned(F.xxhash64(doc, F.col(text)), 1)
+    texts = documents.select(doc.alias("doc"), row.alias("row"), F.col(text).cast("binary").alias("text"))
+    spans = materialize(later_repeats(texts, words).select(F.col("row").alias("_row"), F.struct("starts", "lengths").alias("_spans")),
+                        "repeats")
+    size = spans.agg(F.sum(F.size("_spans.starts") * 8 + 100)).first()[0] or 0
     keep = F.arrow_udf(_keep_words, "text string, n_words long, n_removed long")
-    return (documents.join(spans, (keyed[0] == F.col("_doc")) & (keyed[1] == F.col("_source")), "left")
-            .withColumn("kept", keep(F.col(text).cast("binary"), F.col("_spans.start"), F.col("_spans.end")))
+    # Few spans go to where the texts are; many meet them in a shuffle.
+    return (documents.join(F.broadcast(spans) if size <= broadcast_bytes else spans.hint("merge"), row == F.col("_row"), "left")
+            .withColumn("kept", keep(F.col(text).cast("binary"), F.col("_spans.starts"), F.col("_spans.lengths")))
             .select(*[c for c in documents.columns if c != "kept"], "kept"))
