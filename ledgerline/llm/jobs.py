@@ -4,15 +4,17 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerline.llm.bpe import decode_column, encode_column
 from ledgerline.llm.contained_items import contained_items
+from ledgerline.llm.languages import identify_language, language_profiles
 from ledgerline.llm.near_duplicates import near_duplicate_classes
 from ledgerline.llm.neighbours import nearest
 from ledgerline.llm.repeated_passages import remove_repeats
 from ledgerline.llm.sharding import assign_shards
+from ledgerline.llm.text_scores import score_texts
 
 SHARDS = 24
 
@@ -65,3 +67,22 @@ def leaked_benchmark_items(spark: SparkSession, root: str) -> DataFrame:
     held = contained_items(table(spark, root, "benchmark"))
     return (table(spark, root, "documents").select("doc_id", F.explode(held).alias("leak"))
             .select("doc_id", "leak.item_id", "leak.share"))
+
+
+def held_out(key: str, folds: int) -> Column:
+    """True for the one document in ``folds`` that no model learns from."""
+    return F.coalesce(F.crc32(F.col(key).cast("string").cast("binary")) % folds == 2, F.lit(False))
+
+
+def document_languages(spark: SparkSession, root: str) -> DataFrame:
+    """The language of every document, by profiles learned from three quarters of them."""
+    documents = table(spark, root, "documents").withColumn("held_out", held_out("doc_id", 4))
+    guess = identify_language(language_profiles(documents.filter(~F.col("held_out"))))
+    return (documents.select("doc_id", "held_out", guess.alias("guess"))
+            .select("doc_id", "held_out", F.col("guess.lang").alias("lang_pred"), "guess.score"))
+
+
+def document_scores(spark: SparkSession, root: str) -> DataFrame:
+    """How probable every document is to a model that learned from six sevenths of them."""
+    scores = score_texts(table(spark, root, "documents"), ~held_out("doc_id", 7))
+    return scores.select("doc_id", (~F.col("learned")).alias("held_out"), *scores.columns[2:])
