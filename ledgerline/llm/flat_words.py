@@ -77,7 +77,7 @@ class FlatWords:
 
 
 def text_slices(batches: Iterator[pa.RecordBatch], column: str,
-                size: int = 2_000_000) -> Iterator[tuple[pa.RecordBatch, list[bytes]]]:
+                size: int = 1_000_000) -> Iterator[tuple[pa.RecordBatch, list[bytes]]]:
     """Cut Arrow batches into runs of rows with about ``size`` bytes of text; no text is cut.
 
     ``column`` is binary; NULL counts as empty.
