@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import uuid
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -15,6 +16,8 @@ from ledgerline.llm.neighbours import nearest
 from ledgerline.llm.repeated_passages import remove_repeats
 from ledgerline.llm.sharding import assign_shards
 from ledgerline.llm.text_scores import score_texts
+from ledgerline.llm.web_archives import read_packages, write_packages
+from ledgerline.session import shared_dir
 
 SHARDS = 24
 
@@ -86,3 +89,11 @@ def document_scores(spark: SparkSession, root: str) -> DataFrame:
     """How probable every document is to a model that learned from six sevenths of them."""
     scores = score_texts(table(spark, root, "documents"), ~held_out("doc_id", 7))
     return scores.select("doc_id", (~F.col("learned")).alias("held_out"), *scores.columns[2:])
+
+
+def archived_pages(spark: SparkSession, root: str) -> DataFrame:
+    """What the web archive of all pages says of each, after writing it and reading it back."""
+    path = f"{shared_dir(spark).rstrip('/')}/web-archives/{uuid.uuid4().hex}"
+    write_packages(table(spark, root, "pages"), path)
+    return read_packages(spark, path).select(
+        "page_id", "payload_bytes", "payload_digest", "record_type", "refers_to")
