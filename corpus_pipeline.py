@@ -1,13 +1,69 @@
-"""Prepares a text corpus for training: the stages in order, each written before the next reads it."""
+"""Prepares a text corpus for training a language model.
+
+Each stage takes ``(spark, docs, root)`` and returns what it keeps; ``root`` holds the other
+tables. Between stages the documents are written to the shared folder and read again, so
+a lost executor never costs more than the stage at hand.
+"""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from ledgerline.llm.bpe import encode_column
+from ledgerline.llm.contained_items import contained_items
+from ledgerline.llm.jobs import table, word_vocabulary
+from ledgerline.llm.languages import UNDETERMINED, identify_language, language_profiles
+from ledgerline.llm.near_duplicates import keep_one_per_class
+from ledgerline.llm.repeated_passages import remove_repeats
+from ledgerline.operators.lineage import materialize
+
+
+def known_language(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
+    """Drop documents in which no language can be made out: no letters, or none of any language's n-grams."""
+    guess = identify_language(language_profiles(docs))
+    return (docs.withColumn("_guess", guess)
+            .filter((F.col("_guess.lang") != UNDETERMINED) & (F.col("_guess.score") > 0)).drop("_guess"))
+
+
+def one_of_each(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
+    """Keep one document of each class of near duplicates."""
+    return keep_one_per_class(docs)
+
+
+def new_passages(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
+    """Cut passages of 20 words that stand earlier in the corpus; documents left without words go.
+
+    Documents without repeats keep their text as it is. ``n_chars`` follows the text.
+    """
+    kept = remove_repeats(docs).filter((F.col("kept.n_removed") == 0) | (F.col("kept.text") != ""))
+    text = F.when(F.col("kept.n_removed") > 0, F.col("kept.text")).otherwise(F.col("text"))
+    return kept.withColumn("text", text).withColumn("n_chars", F.char_length("text").cast("long")).select(*docs.columns)
+
+
+def without_benchmark(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
+    """Drop documents that hold a benchmark item."""
+    held = contained_items(table(spark, root, "benchmark"))
+    return docs.withColumn("_held", F.size(held)).filter(F.col("_held") == 0).drop("_held")
+
+
+def encoded(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
+    """Add each text's token ids and their number."""
+    return docs.withColumn("token_ids", encode_column("text", word_vocabulary())).withColumn("n_tokens", F.size("token_ids"))
+
 
-STAGES = []
+STAGES = [
+    ("language", known_language),
+    ("near_duplicates", one_of_each),
+    ("repeated_passages", new_passages),
+    ("decontamination", without_benchmark),
+    ("encoding", encoded),
+]
 
 
 def run(spark: SparkSession, root: str) -> DataFrame:
     """Apply all stages to ``documents``."""
-    docs = spark.read.parquet(f"{root}/documents.parquet")
+    docs = table(spark, root, "documents")
+    for name, stage in STAGES:
+        docs = materialize(stage(spark, docs, root), name)
     return docs

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from ledgerline.llm.bpe import decode_column, encode_column
 from ledgerline.llm.contained_items import contained_items
 from ledgerline.llm.languages import identify_language, language_profiles
+from ledgerline.llm.main_text import main_text
 from ledgerline.llm.near_duplicates import near_duplicate_classes
 from ledgerline.llm.neighbours import nearest
 from ledgerline.llm.repeated_passages import remove_repeats
@@ -97,3 +98,9 @@ def archived_pages(spark: SparkSession, root: str) -> DataFrame:
     write_packages(table(spark, root, "pages"), path)
     return read_packages(spark, path).select(
         "page_id", "payload_bytes", "payload_digest", "record_type", "refers_to")
+
+
+def page_texts(spark: SparkSession, root: str) -> DataFrame:
+    """The main text of every page and its length."""
+    pages = table(spark, root, "pages").select("page_id", "url", main_text("html").alias("text"))
+    return pages.withColumn("n_chars", F.char_length("text").cast("long"))
