@@ -148,38 +148,33 @@ def period_end_balances(spark: SparkSession, root: str, first_month: str = "2024
 
 
 # Reference SQL (DuckDB dialect).
-NET_MOVEMENT_CTE = f"""{CLEAN_TRANSACTIONS_CTE},
-movement AS (
-  SELECT a.account_id, a.opening_balance,
-         CAST(coalesce(sum(t.amount) FILTER (WHERE t.is_reversed = 0), 0) AS DECIMAL(18,2)) AS net_movement
-  FROM accounts a LEFT JOIN clean_transactions t ON t.account_id = a.account_id
-  GROUP BY a.account_id, a.opening_balance
-)"""
+POSTED_CTE = f"""{CLEAN_TRANSACTIONS_CTE},
+posted AS (SELECT account_id, sum(amount) AS moved FROM clean_transactions WHERE is_reversed = 0 GROUP BY account_id)"""
 
 NET_MOVEMENT_SQL = f"""
-WITH {NET_MOVEMENT_CTE}
-SELECT account_id, net_movement FROM movement
+WITH {POSTED_CTE}
+SELECT account_id, CAST(coalesce(moved, 0) AS DECIMAL(18,2)) AS net_movement FROM accounts LEFT JOIN posted USING (account_id)
 """
 
-LATEST_BALANCE_CTE = """
-latest_balance AS (
-  SELECT account_id, snapshot_date, closing_balance, ingest_seq FROM balance_snapshots
-  QUALIFY row_number() OVER (PARTITION BY account_id ORDER BY snapshot_date DESC, ingest_seq DESC) = 1
-)"""
-
-LATEST_BALANCE_SNAPSHOT_SQL = f"""
-WITH {LATEST_BALANCE_CTE}
-SELECT * FROM latest_balance
+LATEST_BALANCE_SNAPSHOT_SQL = """
+SELECT DISTINCT ON (account_id) account_id, snapshot_date, closing_balance, ingest_seq FROM balance_snapshots
+ORDER BY account_id, snapshot_date DESC, ingest_seq DESC
 """
 
-RECONCILIATION_CTE = f"""{NET_MOVEMENT_CTE}, {LATEST_BALANCE_CTE},
+RECONCILIATION_CTE = f"""{POSTED_CTE},
+reported AS (
+  SELECT account_id, last(closing_balance ORDER BY snapshot_date, ingest_seq) AS reported_closing_balance
+  FROM balance_snapshots GROUP BY account_id
+),
+expected AS (
+  SELECT account_id, opening_balance, coalesce(moved, 0)::DECIMAL(18,2) AS net_movement, reported_closing_balance,
+         (opening_balance + coalesce(moved, 0))::DECIMAL(18,2) AS calculated_closing_balance
+  FROM reported JOIN accounts USING (account_id) LEFT JOIN posted USING (account_id)
+),
 reconciliation AS (
-  SELECT m.account_id, m.opening_balance, m.net_movement, l.closing_balance AS reported_closing_balance,
-         CAST(m.opening_balance + m.net_movement AS DECIMAL(18,2)) AS calculated_closing_balance,
-         CAST(m.opening_balance + m.net_movement - l.closing_balance AS DECIMAL(18,2)) AS difference,
-         CASE WHEN abs(m.opening_balance + m.net_movement - l.closing_balance) <= 0.01 THEN 'PASS'
-              ELSE 'FAIL' END AS status
-  FROM movement m JOIN latest_balance l ON l.account_id = m.account_id
+  SELECT *, (calculated_closing_balance - reported_closing_balance)::DECIMAL(18,2) AS difference,
+         if(calculated_closing_balance - reported_closing_balance BETWEEN -0.01 AND 0.01, 'PASS', 'FAIL') AS status
+  FROM expected
 )"""
 
 BALANCE_RECONCILIATION_SQL = f"""

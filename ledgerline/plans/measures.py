@@ -8,7 +8,10 @@ columns; facts are never joined to each other. Slicers always intersect: a
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
+from operator import and_
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -43,12 +46,21 @@ def savings_rate(inflows: str = "inflows", outflows: str = "outflows") -> Column
     return F.when(i.isNotNull() & (i != 0), (i - o) / i)
 
 
+def _fits(rows: DataFrame, where: Column) -> bool:
+    """Whether ``where`` needs no other column than those of ``rows``."""
+    try:
+        rows.filter(where).schema
+    except AnalysisException:
+        return False
+    return True
+
+
 def cashflow_by(bank: Bank, by: Sequence[str] = ("year_month",), where: Column | None = None) -> DataFrame:
     """Net cash flow, inflows, outflows and savings rate over posted, dated transactions.
 
     ``by`` may hold ``year_month``, ``region`` and ``segment``. Without a customer
-    slicer the rows are the transaction fact (known accounts); with one they are
-    the star join (valid customers, a repeated customer ID counting per match).
+    slicer, in ``by`` or in ``where``, the rows are the transaction fact (known accounts); with one
+    they are the star join (valid customers, a repeated customer ID counting per match).
     Amounts are summed per (account, month) before any join, so a busy account is
     combined map-side.
     """
@@ -56,7 +68,7 @@ def cashflow_by(bank: Bank, by: Sequence[str] = ("year_month",), where: Column |
     per_account = (bank.dated_posted_movements
                    .groupBy("account_id", year_month("transaction_date").alias("year_month"))
                    .agg(*signed_parts()))
-    if any(c in CUSTOMER_SLICERS for c in by) or where is not None:
+    if any(c in CUSTOMER_SLICERS for c in by) or (where is not None and not _fits(per_account, where)):
         customers = bank.valid_customers.select("customer_id", *CUSTOMER_SLICERS)
         rows = (per_account.join(bank.raw.accounts.select("account_id", "customer_id"), "account_id")
                 .join(customers, "customer_id"))
@@ -91,7 +103,11 @@ def risk_measures_by(bank: Bank, profile: DataFrame, by: Sequence[str] = (), whe
         F.count_distinct(F.when(high & (F.col("vulnerability_flag") == 1), F.col("customer_id"))).cast("long")
         .alias("vulnerable_high_risk_customers"))
     if by:
-        out = totals.join(cards, by, "full")
+        # Customers without a region or segment form a slice of their own, so NULLs must match.
+        right = cards.withColumnsRenamed({c: f"_{c}" for c in by})
+        same = reduce(and_, [F.col(c).eqNullSafe(F.col(f"_{c}")) for c in by])
+        there = F.col("total_customers").isNotNull()
+        out = totals.join(right, same, "full").withColumns({c: F.when(there, F.col(c)).otherwise(F.col(f"_{c}")) for c in by})
     else:
         out = side_by_side(totals, cards)
     zero_if_none = {c: F.coalesce(F.col(c), F.lit(0)).cast("long")

@@ -16,10 +16,10 @@ from pyspark.sql import types as T
 from ledgerline.plans.bank import Bank
 from ledgerline.plans.ledger import build_reconciliation
 from ledgerline.plans.quality import build_data_quality_report
-from ledgerline.plans.risk import build_customer_risk_profile, build_fact_loan_snapshot
+from ledgerline.plans.risk import build_customer_risk_profile, build_customer_risk_ranking, build_fact_loan_snapshot
 from ledgerline.plans.star import (build_date_dimension, build_dim_account, build_dim_customer, build_dim_risk_band,
                                    build_fact_balance_snapshot, build_fact_transaction)
-from ledgerline.schemas import TRANSACTIONS
+from ledgerline.schemas import MONEY, TRANSACTIONS
 from ledgerline.session import shared_dir
 from ledgerline.sources import runs
 
@@ -43,6 +43,12 @@ def land_bronze(spark: SparkSession, source_path: str, bronze_dir: str, batch_id
                         F.lit(batch_id).alias("batch_id"),
                         F.regexp_replace(F.col("_metadata.file_path"), "^file:", "").alias("source_file"),
                         (F.col("_metadata.row_index") + 1).cast("long").alias("source_row"))
+    if landed.isEmpty():
+        # Overwriting leaves a partition alone that gets no rows, so an empty extract lands as one
+        # blank row at position 0, which readers skip.
+        blank = T.StructType([f for f in BRONZE_SCHEMA if f.name != "batch_id"])
+        landed = (spark.createDataFrame([tuple([None] * len(blank))], blank)
+                  .withColumns({"source_row": F.lit(0).cast("long"), "batch_id": F.lit(batch_id)}))
     (landed.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy("batch_id").parquet(bronze_dir))
     return read_bronze(spark, bronze_dir).filter(F.col("batch_id") == batch_id)
@@ -58,7 +64,7 @@ def read_bronze(spark: SparkSession, bronze_dir: str) -> DataFrame:
     columns = [f.name for f in TRANSACTIONS] + ["batch_id", "source_file", "source_row"]
     if not runs.exists(spark, bronze_dir):
         return spark.createDataFrame([], BRONZE_SCHEMA).select(*columns)
-    return spark.read.schema(BRONZE_SCHEMA).parquet(bronze_dir).select(*columns)
+    return spark.read.schema(BRONZE_SCHEMA).parquet(bronze_dir).filter(F.col("source_row") > 0).select(*columns)
 
 
 def bronze_ingest(spark: SparkSession, root: str, batch_id: str = "batch-000001",
@@ -196,12 +202,22 @@ WAREHOUSE_VIEWS = ("customer_monthly_cashflow", "customer_risk_ranking", "execut
 
 
 def warehouse_tables(bank: Bank) -> dict[str, DataFrame]:
+    """The seven tables; the dimensions also carry what only the raw extracts tell.
+
+    ``dim_customer`` has the number of source rows of each ID and the customer's rank and
+    ventile in the risk ranking; ``dim_account`` has the posted movement without a readable
+    date, which no dated fact can hold. The views need all of them.
+    """
     customers = build_dim_customer(bank)
     accounts = build_dim_account(bank, customers)
+    source_rows = bank.valid_customers.groupBy("customer_id").agg(F.count(F.lit(1)).alias("source_rows"))
+    ranks = build_customer_risk_ranking(bank).select("customer_id", "risk_rank", "risk_ventile")
+    undated = (bank.silver_transactions.filter(F.col("transaction_date").isNull() & (F.col("is_reversed") == 0))
+               .groupBy("account_id").agg(F.sum("amount").cast(MONEY).alias("undated_movement")))
     return {
         "dim_date": build_date_dimension(bank.spark),
-        "dim_customer": customers,
-        "dim_account": accounts,
+        "dim_customer": customers.join(source_rows, "customer_id", "left").join(ranks, "customer_id", "left"),
+        "dim_account": accounts.join(undated, "account_id", "left"),
         "dim_risk_band": build_dim_risk_band(bank.spark),
         "fact_transaction": build_fact_transaction(bank, accounts),
         "fact_loan_snapshot": build_fact_loan_snapshot(bank, customers),
@@ -210,95 +226,61 @@ def warehouse_tables(bank: Bank) -> dict[str, DataFrame]:
 
 
 def view_sql(db: str) -> dict[str, str]:
-    """SQL of the four report views over the published tables of ``db``."""
+    """SQL of the four report views over the published tables of ``db``.
+
+    Facts are summed per account before they meet a dimension, so a busy account costs no
+    more than another; months come from the date key, so any date counts.
+    """
     return {
         "customer_monthly_cashflow": f"""
-WITH monthly AS (
-  SELECT c.customer_key, c.customer_id, d.calendar_year, d.month_number, d.year_month,
-         CAST(SUM(CASE WHEN t.amount > 0 THEN t.amount ELSE 0 END) AS DECIMAL(18,2)) AS inflows,
-         CAST(-SUM(CASE WHEN t.amount < 0 THEN t.amount ELSE 0 END) AS DECIMAL(18,2)) AS outflows,
-         CAST(SUM(t.amount) AS DECIMAL(18,2)) AS net_cashflow
-  FROM {db}.fact_transaction t
-  JOIN {db}.dim_account a ON a.account_key = t.account_key
-  JOIN {db}.dim_customer c ON c.customer_key = a.customer_key
-  JOIN {db}.dim_date d ON d.date_key = t.date_key
-  WHERE t.is_reversed = 0
-  GROUP BY c.customer_key, c.customer_id, d.calendar_year, d.month_number, d.year_month
-)
-SELECT customer_id, calendar_year, month_number, year_month, inflows, outflows, net_cashflow,
-       AVG(CAST(net_cashflow AS DOUBLE)) OVER (PARTITION BY customer_key ORDER BY calendar_year, month_number
-           ROWS BETWEEN 2 PRECEDING AND CURRENT ROW) AS rolling_3m_avg_net_cashflow,
-       AVG(CAST(outflows AS DOUBLE)) OVER (PARTITION BY customer_key ORDER BY calendar_year, month_number
-           ROWS BETWEEN 5 PRECEDING AND CURRENT ROW) AS rolling_6m_avg_outflows
-FROM monthly""",
+SELECT customer_id, INT(month DIV 100) AS calendar_year, INT(month % 100) AS month_number,
+       CONCAT_WS('-', LEFT(month, 4), RIGHT(month, 2)) AS year_month,
+       CAST(received AS DECIMAL(18,2)) AS inflows, CAST(paid AS DECIMAL(18,2)) AS outflows,
+       CAST(received - paid AS DECIMAL(18,2)) AS net_cashflow,
+       AVG(DOUBLE(received - paid)) OVER (PARTITION BY customer_id ORDER BY month ROWS 2 PRECEDING) AS rolling_3m_avg_net_cashflow,
+       AVG(DOUBLE(paid)) OVER (PARTITION BY customer_id ORDER BY month ROWS 5 PRECEDING) AS rolling_6m_avg_outflows
+FROM (
+  SELECT owner.customer_id, month, SUM(credits * owner.source_rows) AS received, SUM(debits * owner.source_rows) AS paid
+  FROM (SELECT account_key, date_key DIV 100 AS month, SUM(GREATEST(amount, 0)) AS credits, SUM(GREATEST(-amount, 0)) AS debits
+        FROM {db}.fact_transaction WHERE is_reversed = 0 GROUP BY ALL)
+  JOIN {db}.dim_account USING (account_key)
+  JOIN {db}.dim_customer AS owner USING (customer_key)
+  GROUP BY ALL
+)""",
         "customer_risk_ranking": f"""
-WITH latest AS (
-  SELECT l.*, ROW_NUMBER() OVER (PARTITION BY l.customer_key ORDER BY l.snapshot_date_key DESC, l.loan_id DESC) AS rn
-  FROM {db}.fact_loan_snapshot l WHERE l.customer_key IS NOT NULL
-),
-base AS (
-  SELECT c.customer_id, c.region, c.segment, l.outstanding_balance, l.utilisation_ratio, l.days_past_due,
-         l.missed_payments_12m, l.risk_score, b.risk_band
-  FROM latest l JOIN {db}.dim_customer c ON c.customer_key = l.customer_key
-  JOIN {db}.dim_risk_band b ON b.risk_band_key = l.risk_band_key
-  WHERE l.rn = 1
-),
-scores AS (
-  SELECT risk_score, DENSE_RANK() OVER (ORDER BY risk_score DESC) AS risk_rank,
-         COALESCE(SUM(n) OVER (ORDER BY risk_score DESC ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING), 0)
-           AS before_score
-  FROM (SELECT risk_score, COUNT(*) AS n FROM base GROUP BY risk_score)
-),
-balances AS (
-  SELECT risk_score, outstanding_balance,
-         COALESCE(SUM(n) OVER (PARTITION BY risk_score ORDER BY outstanding_balance DESC
-                  ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING), 0) AS before_balance
-  FROM (SELECT risk_score, outstanding_balance, COUNT(*) AS n FROM base GROUP BY risk_score, outstanding_balance)
-),
-ordered AS (
-  SELECT b.*, s.risk_rank,
-         s.before_score + o.before_balance
-           + ROW_NUMBER() OVER (PARTITION BY b.risk_score, b.outstanding_balance ORDER BY b.customer_id) AS r,
-         (SELECT COUNT(*) FROM base) AS total
-  FROM base b JOIN scores s ON s.risk_score = b.risk_score
-  JOIN balances o ON o.risk_score = b.risk_score AND o.outstanding_balance <=> b.outstanding_balance
-),
-bucketed AS (
-  SELECT *, CAST(CASE WHEN r <= (total % 20) * (total DIV 20 + 1) THEN (r - 1) DIV (total DIV 20 + 1) + 1
-             ELSE (total % 20) + (r - 1 - (total % 20) * (total DIV 20 + 1)) DIV (total DIV 20) + 1 END AS INT)
-             AS risk_ventile
-  FROM ordered
-)
-SELECT customer_id, region, segment, outstanding_balance, utilisation_ratio, days_past_due, missed_payments_12m,
-       risk_score, risk_band, CAST(risk_rank AS BIGINT) AS risk_rank, risk_ventile,
-       CASE WHEN risk_ventile = 1 THEN 1 ELSE 0 END AS top_5pct_flag
-FROM bucketed""",
+SELECT customer_id, region, segment, newest.outstanding_balance, newest.utilisation_ratio, newest.days_past_due,
+       newest.missed_payments_12m, newest.risk_score, risk_band, risk_rank, risk_ventile,
+       INT(risk_ventile = 1) AS top_5pct_flag
+FROM (SELECT customer_key,
+             MAX_BY(STRUCT(outstanding_balance, utilisation_ratio, days_past_due, missed_payments_12m, risk_score, risk_band_key),
+                    STRUCT(snapshot_date_key, loan_id)) AS newest
+      FROM {db}.fact_loan_snapshot GROUP BY customer_key)
+JOIN {db}.dim_customer USING (customer_key)
+JOIN {db}.dim_risk_band AS band ON band.risk_band_key = newest.risk_band_key
+WHERE risk_rank IS NOT NULL""",
         "executive_risk_mi": f"""
-SELECT region, risk_band, COUNT(*) AS customers, CAST(SUM(outstanding_balance) AS DECIMAL(28,2)) AS exposure,
-       AVG(CAST(risk_score AS DOUBLE)) AS average_risk_score,
-       CAST(SUM(CASE WHEN days_past_due >= 30 THEN outstanding_balance ELSE 0 END) AS DECIMAL(28,2))
-         AS exposure_30_plus_dpd,
-       CAST(ROUND(CAST(SUM(CASE WHEN days_past_due >= 30 THEN 1 ELSE 0 END) AS DECIMAL(20,0))
-                  / CAST(COUNT(*) AS DECIMAL(20,0)), 4) AS DECIMAL(9,4)) AS customer_arrears_rate
-FROM {db}.customer_risk_ranking GROUP BY region, risk_band""",
+SELECT region, risk_band, customers, exposure, average_risk_score,
+       CAST(COALESCE(late_exposure, 0) AS DECIMAL(28,2)) AS exposure_30_plus_dpd,
+       CAST(ROUND(CAST(late AS DECIMAL(20,0)) / CAST(customers AS DECIMAL(20,0)), 4) AS DECIMAL(9,4)) AS customer_arrears_rate
+FROM (SELECT region, risk_band, COUNT(*) AS customers, CAST(SUM(outstanding_balance) AS DECIMAL(28,2)) AS exposure,
+             AVG(DOUBLE(risk_score)) AS average_risk_score, COUNT_IF(days_past_due >= 30) AS late,
+             SUM(outstanding_balance) FILTER (WHERE days_past_due >= 30) AS late_exposure
+      FROM {db}.customer_risk_ranking GROUP BY ALL)""",
         "balance_reconciliation": f"""
-WITH movement AS (
-  SELECT a.account_key, a.account_id, a.opening_balance,
-         CAST(COALESCE(SUM(CASE WHEN t.is_reversed = 0 THEN t.amount ELSE 0 END), 0) AS DECIMAL(18,2)) AS net_movement
-  FROM {db}.dim_account a LEFT JOIN {db}.fact_transaction t ON t.account_key = a.account_key
-  GROUP BY a.account_key, a.account_id, a.opening_balance
-),
-latest AS (
-  SELECT account_key, closing_balance,
-         ROW_NUMBER() OVER (PARTITION BY account_key ORDER BY snapshot_date_key DESC, balance_snapshot_key DESC) AS rn
-  FROM {db}.fact_balance_snapshot WHERE account_key IS NOT NULL
-)
-SELECT m.account_id, m.opening_balance, m.net_movement, l.closing_balance AS reported_closing_balance,
-       CAST(m.opening_balance + m.net_movement AS DECIMAL(18,2)) AS calculated_closing_balance,
-       CAST(m.opening_balance + m.net_movement - l.closing_balance AS DECIMAL(18,2)) AS difference,
-       CASE WHEN ABS(m.opening_balance + m.net_movement - l.closing_balance) <= 0.01 THEN 'PASS' ELSE 'FAIL' END
-         AS status
-FROM movement m JOIN latest l ON l.account_key = m.account_key AND l.rn = 1""",
+SELECT account_id, opening_balance, net_movement, reported_closing_balance,
+       CAST(expected AS DECIMAL(18,2)) AS calculated_closing_balance,
+       CAST(expected - reported_closing_balance AS DECIMAL(18,2)) AS difference,
+       IF(expected - reported_closing_balance BETWEEN -0.01 AND 0.01, 'PASS', 'FAIL') AS status
+FROM (
+  SELECT account_id, opening_balance, reported_closing_balance,
+         CAST(COALESCE(dated, 0) + COALESCE(undated_movement, 0) AS DECIMAL(18,2)) AS net_movement,
+         opening_balance + COALESCE(dated, 0) + COALESCE(undated_movement, 0) AS expected
+  FROM (SELECT account_key, MAX_BY(closing_balance, snapshot_date_key) AS reported_closing_balance
+        FROM {db}.fact_balance_snapshot GROUP BY account_key)
+  JOIN {db}.dim_account USING (account_key)
+  LEFT JOIN (SELECT account_key, SUM(amount) AS dated FROM {db}.fact_transaction WHERE is_reversed = 0 GROUP BY account_key)
+       USING (account_key)
+)""",
     }
 
 

@@ -309,7 +309,7 @@ def build_score_stability(scored: DataFrame, floor: float = 0.0001) -> DataFrame
     shares = (months.select("year_month", "rows", F.explode(band_keys).alias("risk_band_key"))
               .join(counts, ["year_month", "risk_band_key"], "left")
               .select("year_month", "risk_band_key",
-                      F.greatest(F.coalesce(F.col("_n"), F.lit(0)) / F.col("rows"), F.lit(floor)).alias("_p")))
+                      F.coalesce(F.col("_n") / F.col("rows"), F.lit(floor)).alias("_p")))
     # One row per month present; its window is small and bounded by the calendar.
     prev = months.select("year_month", "rows",
                          F.lag("year_month").over(Window.orderBy("year_month")).alias("_prev"))
@@ -584,7 +584,7 @@ rows AS (SELECT strftime(snapshot_date, '%Y-%m') AS year_month, risk_band_key FR
          WHERE risk_band_key IS NOT NULL),
 months AS (SELECT year_month, count(*) AS rows FROM rows GROUP BY year_month),
 shares AS (
-  SELECT m.year_month, b.k, greatest(count(r.risk_band_key) / m.rows, 0.0001) AS p
+  SELECT m.year_month, b.k, coalesce(nullif(count(r.risk_band_key), 0) / m.rows, 0.0001) AS p
   FROM months m CROSS JOIN (SELECT unnest([1, 2, 3, 4]) AS k) b
   LEFT JOIN rows r ON r.year_month = m.year_month AND r.risk_band_key = b.k
   GROUP BY m.year_month, b.k, m.rows

@@ -34,13 +34,16 @@ def build_session(master: str = "local[*]", app_name: str = "ledgerline",
 def shared_dir(spark: SparkSession) -> str:
     """The cluster-wide checkpoint folder named by ``spark.checkpoint.dir``.
 
-    Lineage cuts (``DataFrame.checkpoint``) and default job output live there, so
-    they survive the loss of any executor. On a cluster the setting is always
-    present; only when it is unset (a local session) is a private folder made.
+    Lineage cuts and default job output live there, so they survive the loss of any
+    executor. Only a local session may leave the setting out; it gets a private folder.
+    On a cluster a missing setting raises ``RuntimeError``, since executors couldn't share such a folder.
     """
-    path = spark.sparkContext.getCheckpointDir()
-    if path:
-        return path
-    configured = spark.conf.get("spark.checkpoint.dir", None)
-    spark.sparkContext.setCheckpointDir(configured or tempfile.mkdtemp(prefix="ledgerline-ckpt-"))
+    path = spark.sparkContext.getCheckpointDir() or spark.conf.get("spark.checkpoint.dir", None)
+    if not path:
+        master = spark.sparkContext.master
+        if not (master == "local" or master.startswith("local[")):
+            raise RuntimeError("set spark.checkpoint.dir to a folder that the driver and all executors share")
+        path = tempfile.mkdtemp(prefix="ledgerline-ckpt-")
+    if not spark.sparkContext.getCheckpointDir():
+        spark.sparkContext.setCheckpointDir(path)
     return spark.sparkContext.getCheckpointDir()

@@ -10,7 +10,8 @@ from pyspark.sql import types as T
 def read_csv(spark: SparkSession, path: str, schema: T.StructType | None = None) -> DataFrame:
     """Read a headed UTF-8 CSV extract.
 
-    With a schema the columns are read as text and then cast with ``try_cast``, so a
+    With a schema, columns are found by their name in the header, in whatever order they stand;
+    a missing one raises ``ValueError``. They are read as text and then cast with ``try_cast``, so a
     malformed value becomes NULL instead of failing the scan; without one, Spark
     infers the types from the data.
     """
@@ -18,7 +19,10 @@ def read_csv(spark: SparkSession, path: str, schema: T.StructType | None = None)
               .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False))
     if schema is None:
         return reader.option("inferSchema", True).csv(path)
-    text = reader.schema(T.StructType([T.StructField(f.name, T.StringType(), True) for f in schema])).csv(path)
+    text = reader.csv(path)
+    missing = [f.name for f in schema if f.name not in text.columns]
+    if missing:
+        raise ValueError(f"{path} has no column named {', '.join(missing)}")
     return text.select([
         (F.col(f.name) if isinstance(f.dataType, T.StringType) else F.col(f.name).try_cast(f.dataType)).alias(f.name)
         for f in schema

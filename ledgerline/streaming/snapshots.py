@@ -46,10 +46,11 @@ def upsert_latest(updates: DataFrame, target_dir: str, keys: Sequence[str], seq:
         dates = [r[0] for r in touched.select(date_key).distinct().collect()]
         if not dates:
             return
-        current = (spark.read.parquet(target_dir).filter(F.col(date_key).isin(dates))
+        # The schema is given: after an empty first delivery there is no file to take it from.
+        current = (spark.read.schema(best.schema).parquet(target_dir).filter(F.col(date_key).isin(dates))
                    .join(F.broadcast(touched), parts, "left_semi"))
         merged = last_delivery(current.unionByName(best), keys + [BUCKET], seq)
-    (merged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+    (merged.repartition(*parts).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy(*parts).parquet(target_dir))
 
 
@@ -85,23 +86,29 @@ LOAN_COLUMNS = ["loan_id", "snapshot_date", "customer_id", "outstanding_balance"
                 "days_past_due", "missed_payments_12m", "defaulted_next_12m", "ingest_seq"]
 
 
-def _run(spark: SparkSession, root: str, table: str, schema, keys, columns) -> DataFrame:
+def _run(spark: SparkSession, root: str, table: str, schema, keys, columns, target_dir: str | None,
+         checkpoint_dir: str | None) -> DataFrame:
     base = f"{shared_dir(spark).rstrip('/')}/upsert/{runs.new_run_id()}"
+    target_dir, checkpoint_dir = target_dir or f"{base}/{table}", checkpoint_dir or f"{base}/checkpoint"
     source, pattern = runs.watch_location(spark, root, table)
-    query = start_snapshot_upsert(spark, source, f"{base}/{table}", f"{base}/checkpoint", schema, keys,
+    query = start_snapshot_upsert(spark, source, target_dir, checkpoint_dir, schema, keys,
                                   file_glob=pattern)
     query.awaitTermination()
-    return read_upserted(spark, f"{base}/{table}", columns, schema)
+    return read_upserted(spark, target_dir, columns, schema)
 
 
-def balance_snapshot_upsert(spark: SparkSession, root: str) -> DataFrame:
+def balance_snapshot_upsert(spark: SparkSession, root: str, target_dir: str | None = None,
+                            checkpoint_dir: str | None = None) -> DataFrame:
     """Upsert delivered balance snapshots by (account, date); the last delivery wins."""
-    return _run(spark, root, "balance_snapshots", BALANCE_SNAPSHOTS, ["account_id", "snapshot_date"], BALANCE_COLUMNS)
+    return _run(spark, root, "balance_snapshots", BALANCE_SNAPSHOTS, ["account_id", "snapshot_date"], BALANCE_COLUMNS,
+                target_dir, checkpoint_dir)
 
 
-def loan_snapshot_upsert(spark: SparkSession, root: str) -> DataFrame:
+def loan_snapshot_upsert(spark: SparkSession, root: str, target_dir: str | None = None,
+                         checkpoint_dir: str | None = None) -> DataFrame:
     """Upsert delivered loan snapshots by (loan, date); a restatement replaces the earlier delivery."""
-    return _run(spark, root, "loan_snapshots", LOAN_SNAPSHOTS, ["loan_id", "snapshot_date"], LOAN_COLUMNS)
+    return _run(spark, root, "loan_snapshots", LOAN_SNAPSHOTS, ["loan_id", "snapshot_date"], LOAN_COLUMNS,
+                target_dir, checkpoint_dir)
 
 
 # Reference SQL (DuckDB dialect): the final state after all deliveries are applied.

@@ -83,11 +83,17 @@ def apply_batch(target_dir: str):
         try:
             replacing = changed.filter(F.col("_replaces")).select("transaction_id")
             if runs.exists(spark, target_dir) and not replacing.isEmpty():
-                current = spark.read.parquet(target_dir)
+                current = spark.read.schema(SILVER_SCHEMA).parquet(target_dir)
                 stale = current.join(replacing, "transaction_id", "left_semi").select(EPOCH).distinct()
                 epochs = [r[0] for r in stale.filter(F.col(EPOCH) != epoch_id).collect()]
                 if epochs:
                     kept = current.filter(F.col(EPOCH).isin(epochs)).join(replacing, "transaction_id", "left_anti")
+                    filled = {r[0] for r in kept.select(EPOCH).distinct().collect()}
+                    # Overwriting leaves a partition alone that gets no rows; a blank row takes the
+                    # place of the last one that was replaced, and readers skip it.
+                    emptied = [(e,) for e in epochs if e not in filled]
+                    if emptied:
+                        kept = kept.unionByName(spark.createDataFrame(emptied, f"{EPOCH} long"), allowMissingColumns=True)
                     (kept.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
                      .partitionBy(EPOCH).parquet(target_dir))
             rows = _silver_rows(changed).withColumn(EPOCH, F.lit(epoch_id).cast("long"))
@@ -120,7 +126,8 @@ def read_silver_transactions(spark: SparkSession, target_dir: str) -> DataFrame:
     """The Silver transaction table (empty, with its schema, before anything arrived)."""
     if not runs.exists(spark, target_dir):
         return spark.createDataFrame([], SILVER_SCHEMA).select(*SILVER_COLUMNS)
-    return spark.read.schema(SILVER_SCHEMA).parquet(target_dir).select(*SILVER_COLUMNS)
+    return (spark.read.schema(SILVER_SCHEMA).parquet(target_dir).filter(F.col("ingest_seq").isNotNull())
+            .select(*SILVER_COLUMNS))
 
 
 def transaction_stream_ingest(spark: SparkSession, root: str, target_dir: str | None = None,

@@ -2,14 +2,17 @@
 
 import datetime as dt
 import os
+from decimal import Decimal
 
 import pytest
 
 from pyspark.sql import functions as F
 
 from ledgerline.plans.bank import Bank
-from ledgerline.plans.pipelines import land_bronze, publish_warehouse, run_gold, run_silver
-from ledgerline.plans.risk import build_customer_risk_ranking
+from ledgerline.plans.cashflow import monthly_cashflow
+from ledgerline.plans.ledger import balance_reconciliation
+from ledgerline.plans.pipelines import land_bronze, publish_warehouse, read_bronze, run_gold, run_silver
+from ledgerline.plans.risk import customer_risk_ranking, executive_risk_mi
 from ledgerline.schemas import CUSTOMERS
 from ledgerline.sources import files, runs
 from tests.builders import account, customer, money, tx, write_bank
@@ -70,12 +73,54 @@ def test_bronze_rerun_replaces_only_its_batch(spark, scratch):
     assert rows.agg(F.min("source_row"), F.max("source_row")).first() == (1, raw)
 
 
-def test_warehouse_views_equal_the_queries(spark):
-    objects = {r.object_name: (r.kind, r.rows) for r in publish_warehouse(spark, _root(), "analytics_test").collect()}
+@pytest.mark.parametrize("size", ["sf0.001", "odd"])
+def test_warehouse_views_equal_the_queries(spark, size):
+    root = os.path.join(data_root(), size)
+    database = f"views_{size.replace('.', '_')}"
+    objects = {r.object_name: r.rows for r in publish_warehouse(spark, root, database).collect()}
     assert len(objects) == 11
-    view = spark.table("analytics_test.customer_risk_ranking")
-    query = build_customer_risk_ranking(Bank(spark, _root())).select(*view.columns)
-    assert view.exceptAll(query).count() == 0 and query.exceptAll(view).count() == 0
+    for name, query in (("customer_monthly_cashflow", monthly_cashflow), ("customer_risk_ranking", customer_risk_ranking),
+                        ("executive_risk_mi", executive_risk_mi), ("balance_reconciliation", balance_reconciliation)):
+        want = query(spark, root)
+        round_means = [F.round(c, 6).alias(c) if t == "double" else F.col(c) for c, t in want.dtypes]
+        view, want = spark.table(f"{database}.{name}").select(round_means), want.select(round_means)
+        assert view.count() == objects[name] == want.count()
+        assert view.exceptAll(want).count() == 0, name
+
+
+def test_cashflow_view_covers_any_date(spark):
+    from ledgerline.plans.pipelines import view_sql
+
+    # Made-up rows: one customer given twice in the source, paid after the calendar's last day.
+    spark.sql("CREATE DATABASE IF NOT EXISTS views_late")
+    spark.createDataFrame([(1, 1)], "account_key int, customer_key int").write.mode("overwrite").saveAsTable("views_late.dim_account")
+    spark.createDataFrame([(1, "C1", 2)], "customer_key int, customer_id string, source_rows long") \
+        .write.mode("overwrite").saveAsTable("views_late.dim_customer")
+    spark.createDataFrame([(1, 20270105, Decimal("10.00"), 0)], "account_key int, date_key int, amount decimal(18,2), is_reversed int") \
+        .write.mode("overwrite").saveAsTable("views_late.fact_transaction")
+    row = spark.sql(view_sql("views_late")["customer_monthly_cashflow"]).first()
+    assert (row.year_month, row.inflows, row.outflows) == ("2027-01", Decimal("20.00"), Decimal("0.00"))
+
+
+def test_an_empty_rerun_empties_its_bronze_batch(spark, scratch):
+    source = os.path.join(_root(), "account_transactions.parquet")
+    empty, bronze = os.path.join(scratch, "empty"), os.path.join(scratch, "bronze")
+    spark.read.parquet(source).limit(0).write.parquet(empty)
+    landed = land_bronze(spark, source, bronze, "b1").count()
+    land_bronze(spark, source, bronze, "b2")
+    assert land_bronze(spark, empty, bronze, "b1").count() == 0
+    assert read_bronze(spark, bronze).count() == landed
+
+
+def test_csv_columns_are_found_by_name(spark, scratch):
+    path = os.path.join(scratch, "access.csv")
+    with open(path, "w") as file:
+        file.write("region,user_name\nNorth,ann\n")
+    schema = "user_name string, region string"
+    typed = spark.createDataFrame([], schema).schema
+    assert files.read_csv(spark, path, typed).collect() == [("ann", "North")]
+    with pytest.raises(ValueError, match="limit_eur"):
+        files.read_csv(spark, path, spark.createDataFrame([], schema + ", limit_eur int").schema)
 
 
 def test_csv_and_json_round_trips(spark, scratch):

@@ -120,3 +120,29 @@ def test_extracts_written_as_folders_are_streamed(spark, scratch):
     got = transaction_stream_ingest(spark, scratch)
     want = batch_clean(spark, root)
     assert got.count() == want.count() and got.exceptAll(want).count() == 0
+
+
+def test_a_late_first_delivery_replaces_the_only_row_of_its_batch(spark, scratch):
+    # Made-up rows: the same transaction arrives with order 9, then with order 3.
+    schema = "transaction_id string, account_id string, transaction_date string, transaction_type string, " \
+             "category string, amount decimal(18,2), channel string, is_reversed int, ingest_seq long"
+    staged, watched = os.path.join(scratch, "staged"), os.path.join(scratch, "watched")
+    os.makedirs(watched)
+    for part, seq in enumerate((9, 3)):
+        spark.createDataFrame([("T1", "A", "2025-01-01", "Credit", "x", Decimal(seq), "App", 0, seq)], schema) \
+            .coalesce(1).write.parquet(os.path.join(staged, f"part{part}"))
+    target, ckpt = os.path.join(scratch, "silver"), os.path.join(scratch, "ckpt")
+    for part in (0, 1):
+        _land(staged, watched, part)
+        start_transaction_ingest(spark, watched, target, ckpt).awaitTermination()
+    assert [(r.transaction_id, r.ingest_seq) for r in read_silver_transactions(spark, target).collect()] == [("T1", 3)]
+
+
+def test_upsert_after_an_empty_first_delivery(spark, scratch):
+    import datetime as dt
+
+    target = os.path.join(scratch, "balances")
+    rows = spark.createDataFrame([(dt.date(2025, 1, 31), "A1", Decimal("1.00"), 1)], BALANCE_SNAPSHOTS)
+    upsert_latest(rows.limit(0), target, ["account_id", "snapshot_date"])
+    upsert_latest(rows, target, ["account_id", "snapshot_date"])
+    assert read_upserted(spark, target, ["account_id", "ingest_seq"], BALANCE_SNAPSHOTS).collect() == [("A1", 1)]
