@@ -17,7 +17,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ledgerline.llm.flat_words import FlatWords, text_slices
+from ledgerline.llm.flat_words import FlatWords, short_batches, text_slices
 from ledgerline.llm.minhash import reordered
 
 SHINGLE = 5
@@ -124,6 +124,7 @@ def contained_items(items: DataFrame, text: Column | str = "text", threshold: fl
     reported, NULL and empty texts hold nothing, and items given twice are reported twice. Items go
     to the executors in blocks of about ``block_bytes`` of text, so their number isn't limited.
     """
+    short_batches(items.sparkSession)
     usable = items.select(F.col(item_key).cast("long").alias("id"), F.col(item_text).cast("binary").alias("text")).dropna()
     volume = usable.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     blocks = volume // block_bytes + 1

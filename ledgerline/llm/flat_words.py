@@ -9,6 +9,8 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark.sql import SparkSession
 
 _BYTE_BASE, _WORD_BASES = 0x9E3779B97F4A7C15, (0xD6E8FEB86659FD93, 0xA0761D6478BD642F)
 _BYTE_VALUES = np.random.default_rng(1).integers(1, 2 ** 63, 256, dtype=np.uint64)
@@ -76,6 +78,17 @@ class FlatWords:
         return _run_hashes(self.hashes, starts, ends, _WORD_BASES[which])
 
 
+def short_batches(spark: SparkSession, rows: int = 1000) -> None:
+    """Send texts to Python in batches of ``rows``, unless the session already departs from Spark's default.
+
+    Texts are far longer than the values that default is made for, and each
+    task holds whole batches both in the JVM and in Python.
+    """
+    key = "spark.sql.execution.arrow.maxRecordsPerBatch"
+    if spark.conf.get(key) == "10000":
+        spark.conf.set(key, str(rows))
+
+
 def text_slices(batches: Iterator[pa.RecordBatch], column: str,
                 size: int = 1_000_000) -> Iterator[tuple[pa.RecordBatch, list[bytes]]]:
     """Cut Arrow batches into runs of rows with about ``size`` bytes of text; no text is cut.
@@ -83,10 +96,11 @@ def text_slices(batches: Iterator[pa.RecordBatch], column: str,
     ``column`` is binary; NULL counts as empty.
     """
     for batch in batches:
-        texts = [t or b"" for t in batch.column(column).to_pylist()]
-        start = total = 0
-        for end, text in enumerate(texts, 1):
-            total += len(text)
-            if total >= size or end == len(texts):
-                yield batch.slice(start, end - start), texts[start:end]
-                start, total = end, 0
+        ends = np.cumsum(pc.fill_null(pc.binary_length(batch.column(column)), 0).to_numpy(zero_copy_only=False), dtype=np.int64)
+        start = before = 0
+        while start < len(ends):
+            end = min(int(np.searchsorted(ends, before + size)) + 1, len(ends))
+            rows = batch.slice(start, end - start)
+            yield rows, [t or b"" for t in rows.column(column).to_pylist()]
+            start, before = end, int(ends[end - 1])
+    pa.default_memory_pool().release_unused()

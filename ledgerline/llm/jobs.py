@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from ledgerline.llm.bpe import decode_column, encode_column
 from ledgerline.llm.contained_items import contained_items
+from ledgerline.llm.flat_words import short_batches
 from ledgerline.llm.languages import identify_language, language_profiles
 from ledgerline.llm.main_text import main_text
 from ledgerline.llm.near_duplicates import near_duplicate_classes
@@ -24,6 +25,7 @@ SHARDS = 24
 
 
 def table(spark: SparkSession, root: str, name: str) -> DataFrame:
+    short_batches(spark)
     return spark.read.parquet(f"{root}/{name}.parquet")
 
 

@@ -15,7 +15,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from ledgerline.llm.flat_words import mix, text_slices
+from ledgerline.llm.flat_words import mix, short_batches, text_slices
 
 UNDETERMINED = "und"
 LONGEST = 3
@@ -79,6 +79,7 @@ def language_profiles(labelled: DataFrame, size: int = 400, text: str = "text",
 
     Counts cover all labelled rows; rows without a language or text are left out.
     """
+    short_batches(labelled.sparkSession)
     rows = labelled.select(F.col(lang).cast("string").alias("lang"), F.col(text).cast("binary").alias("text")).dropna()
     best = Window.partitionBy("lang").orderBy(F.desc("n"), "gram")
     return (rows.mapInArrow(_count_by_language, "lang string, gram long, n long")

@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgerline.llm.components import connected_components
-from ledgerline.llm.flat_words import FlatWords, mix, text_slices
+from ledgerline.llm.flat_words import FlatWords, mix, short_batches, text_slices
 from ledgerline.llm.minhash import reordered
 from ledgerline.operators.lineage import materialize
 
@@ -114,6 +114,7 @@ def near_duplicate_classes(documents: DataFrame, threshold: float = 0.8, trees:
     without words have no links and a class of their own, under their own key. Keys are integers;
     repeated rows each get a row.
     """
+    short_batches(documents.sparkSession)
     depth = match_depth(threshold, trees, recall)
     texts = documents.select(F.col(key).cast("long").alias("doc"), F.xxhash64(F.col(text)).alias("source"),
                              F.col(text).cast("binary").alias("text"))

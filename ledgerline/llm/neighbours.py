@@ -98,7 +98,9 @@ def _rank_block(keep: int):
                 out["found"].append(found[best].ravel())
                 out["ids"].append(ids[best].ravel())
                 out["score"].append(np.take_along_axis(score, best, axis=1).ravel())
-        return pd.DataFrame({name: np.concatenate(parts) if parts else [] for name, parts in out.items()})
+        # Lists stay Python objects: Arrow can't convert an array of arrays of equal length, or an empty one.
+        return pd.DataFrame({name: pd.Series([x for p in parts for x in p], dtype=object) if name == "ids"
+                             else np.concatenate(parts) if parts else np.zeros(0) for name, parts in out.items()})
     return rank
 
 

@@ -17,7 +17,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ledgerline.llm.flat_words import FlatWords, mix, text_slices
+from ledgerline.llm.flat_words import FlatWords, mix, short_batches, text_slices
 from ledgerline.operators.lineage import materialize
 
 _CHUNK = 1 << 16
@@ -25,13 +25,20 @@ _CHUNK = 1 << 16
 
 @dataclass(frozen=True)
 class SketchShape:
-    """``rows`` independent counters per window, ``width`` counters in each row (a multiple of 8)."""
+    """``rows`` independent counters per window, ``width`` counters in each row (a multiple of 8).
+
+    There is such a sketch for each of ``shares`` of the hash range, so that they can be filled in turn.
+    """
 
     rows: int
     width: int
+    shares: int
+
+    def share_of(self, hashes: np.ndarray) -> np.ndarray:
+        return hashes % np.uint64(self.shares)
 
     def cells(self, hashes: np.ndarray) -> Iterator[np.ndarray]:
-        """The counter of each window in every row, as positions in one array."""
+        """The counter of each window in every row, as positions in its share's sketch."""
         for row in range(self.rows):
             spread = mix(hashes + np.uint64(0x9E3779B97F4A7C15 * (row + 1) % 2 ** 64)) >> np.uint64(32)
             yield ((spread * np.uint64(self.width)) >> np.uint64(32)) + np.uint64(row * self.width)
@@ -45,7 +52,7 @@ def _get_bits(bits: np.ndarray, cells: np.ndarray) -> np.ndarray:
     return (bits[cells >> np.uint64(3)] >> (cells & np.uint64(7)).astype(np.uint8)) & 1 == 1
 
 
-def _count_windows(shape: SketchShape, words: int) -> Callable:
+def _count_windows(shape: SketchShape, share: int, words: int) -> Callable:
     """One sketch per task, sent on in chunks: bits for 'counted once' and 'counted twice or more'."""
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         once = np.zeros(shape.rows * shape.width // 8, np.uint8)
@@ -53,7 +60,8 @@ def _count_windows(shape: SketchShape, words: int) -> Callable:
         for _, texts in text_slices(batches, "text"):
             flat = FlatWords(texts)
             starts, _, ends = flat.windows(words)
-            for cells in shape.cells(flat.window_hashes(starts, ends)):
+            hashes = flat.window_hashes(starts, ends)
+            for cells in shape.cells(hashes[shape.share_of(hashes) == share]):
                 cells = np.sort(cells)
                 same = cells[1:][cells[1:] == cells[:-1]]
                 _set_bits(twice, same)
@@ -75,25 +83,27 @@ def _merge_chunk(chunk: pa.Table) -> pa.Table:
     return pa.table({"chunk": chunk["chunk"][:1], "twice": pa.array([np.asarray(twice).tobytes()], pa.binary())})
 
 
-def may_repeat(texts: DataFrame, words: int, bits_per_window: int = 6, most_bits: int = 1 << 31,
-               rows: int = 3) -> tuple[SketchShape, np.ndarray, int]:
+def may_repeat(texts: DataFrame, words: int, bits_per_window: int = 4, most_bits: int = 1 << 31,
+               rows: int = 2, shares: int = 2) -> tuple[SketchShape, np.ndarray, int]:
     """Sketch all windows of the binary column ``text``: shape, 'twice or more' bits and the bytes of text.
 
     The sketch grows with the text up to ``most_bits`` (256 MB). Beyond that more windows
-    look repeated and are grouped in vain; none is lost.
+    look repeated and are grouped in vain; none is lost. It is filled in ``shares`` passes over the
+    text, each of which takes only its share of the memory.
     """
     spark = texts.sparkSession
     volume = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0
-    width = max(1024, min(most_bits, volume * bits_per_window // 6) // rows // 8 * 8)
-    shape = SketchShape(rows, width)
-    # A few large tasks: each sends a whole sketch, however little text it has read.
-    merged = (texts.coalesce(spark.sparkContext.defaultParallelism)
-              .mapInArrow(_count_windows(shape, words), "chunk long, once binary, twice binary")
-              .groupBy("chunk").applyInArrow(_merge_chunk, "chunk long, twice binary"))
-    bits = np.zeros(rows * width // 8, np.uint8)
-    for row in merged.toLocalIterator():
-        part = np.frombuffer(row["twice"], np.uint8)
-        bits[row["chunk"] * _CHUNK:][:len(part)] = part
+    width = max(1024, min(most_bits, volume * bits_per_window // 6) // rows // shares // 8 * 8)
+    shape = SketchShape(rows, width, shares)
+    bits = np.zeros((shares, rows * width // 8), np.uint8)
+    for share in range(shares):
+        # A few large tasks: each sends a whole sketch, however little text it has read.
+        merged = (texts.coalesce(spark.sparkContext.defaultParallelism)
+                  .mapInArrow(_count_windows(shape, share, words), "chunk long, once binary, twice binary")
+                  .groupBy("chunk").applyInArrow(_merge_chunk, "chunk long, twice binary"))
+        for row in merged.toLocalIterator():
+            part = np.frombuffer(row["twice"], np.uint8)
+            bits[share, row["chunk"] * _CHUNK:][:len(part)] = part
     return shape, bits, volume
 
 
@@ -132,8 +142,9 @@ def _candidates(shape: SketchShape, bits, words: int, parts: int) -> Callable:
             starts, text, ends = flat.windows(words)
             low = flat.window_hashes(starts, ends)
             hit = np.ones(len(starts), bool)
+            before = shape.share_of(low) * np.uint64(twice.shape[1] * 8)
             for cells in shape.cells(low):
-                hit[hit] = _get_bits(twice, cells[hit])
+                hit[hit] = _get_bits(twice.reshape(-1), (before + cells)[hit])
             starts, text, low = starts[hit], text[hit], low[hit]
             if not len(low):
                 continue
@@ -241,6 +252,7 @@ def remove_repeats(documents: DataFrame, words: int = 20, key: str = "doc_id", t
     words. Rows with the same key and text are one document given twice; none repeats the other.
     An existing column ``kept`` is replaced.
     """
+    short_batches(documents.sparkSession)
     doc = F.coalesce(F.col(key).cast("long"), F.lit(-(1 << 63)))
     row = F.shiftrightunsigned(F.xxhash64(doc, F.col(text)), 1)
     texts = documents.select(doc.alias("doc"), row.alias("row"), F.col(text).cast("binary").alias("text"))
