@@ -8,8 +8,6 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ledgerline.operators.rows import side_by_side
-
 
 def orphans(child: DataFrame, parent_keys: DataFrame, child_key: str, parent_key: str) -> DataFrame:
     """Child rows whose non-NULL key matches no parent key exactly."""
@@ -25,10 +23,10 @@ def orphan_count(child: DataFrame, parent_keys: DataFrame, child_key: str, paren
     """
     per_key = child.groupBy(F.col(child_key).alias("_k")).agg(F.count(F.lit(1)).alias("_n"))
     parents = parent_keys.select(F.col(parent_key).alias("_k")).filter(F.col("_k").isNotNull()).distinct()
-    missing = per_key.filter(F.col("_k").isNotNull()).join(parents, "_k", "left_anti")
-    total = per_key.agg(F.coalesce(F.sum("_n"), F.lit(0)).cast("long").alias("child_rows"))
-    bad = missing.agg(F.coalesce(F.sum("_n"), F.lit(0)).cast("long").alias("orphan_rows"))
-    return side_by_side(total, bad)
+    matched = per_key.join(parents.withColumn("_known", F.lit(True)), "_k", "left")
+    orphan = F.col("_k").isNotNull() & F.col("_known").isNull()
+    return matched.agg(F.coalesce(F.sum("_n"), F.lit(0)).cast("long").alias("child_rows"),
+                       F.coalesce(F.sum(F.when(orphan, F.col("_n"))), F.lit(0)).cast("long").alias("orphan_rows"))
 
 
 @dataclass(frozen=True)

@@ -9,23 +9,26 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from ledgerline.operators.cleaning import first_arrival, impute_category, standardise_date
+from ledgerline.operators.lineage import materialize, temporary_tables
 from ledgerline.plans.bank import Bank
 from ledgerline.plans.ledger import build_reconciliation
 from ledgerline.plans.quality import build_data_quality_report
 from ledgerline.plans.risk import build_customer_risk_profile, build_customer_risk_ranking, build_fact_loan_snapshot
-from ledgerline.plans.star import (build_date_dimension, build_dim_account, build_dim_customer, build_dim_risk_band,
-                                   build_fact_balance_snapshot, build_fact_transaction)
+from ledgerline.plans.star import (CALENDAR_END, CALENDAR_START, build_date_dimension, build_dim_account,
+                                   build_dim_customer, build_dim_risk_band, build_fact_balance_snapshot,
+                                   build_fact_transaction)
 from ledgerline.schemas import MONEY, TRANSACTIONS
-from ledgerline.session import shared_dir
+from ledgerline.session import output_dir, shared_dir
 from ledgerline.sources import runs
 
 
 def _out(spark: SparkSession, out_dir: str | None, name: str) -> str:
-    return out_dir or f"{shared_dir(spark).rstrip('/')}/{name}"
+    return out_dir or f"{output_dir(spark)}/{name}"
 
 
 # --- Bronze --------------------------------------------------------------------
@@ -79,14 +82,19 @@ def bronze_ingest(spark: SparkSession, root: str, batch_id: str = "batch-000001"
 SILVER_TABLES = ("dim_customer", "dim_account", "fact_transaction", "fact_balance_snapshot", "balance_reconciliation")
 
 
-def write_clean_transactions(spark: SparkSession, root: str, path: str, fmt: str = "parquet") -> Bank:
-    """Deduplicate the raw feed once, write it, and return a Bank that reads it back.
+def write_clean_transactions(spark: SparkSession, root: str, path: str, fmt: str = "parquet") -> tuple[Bank, int]:
+    """Clean the raw feed once and write it with all of its columns.
 
-    Every later table of the run builds on the written Silver transactions, so the
+    Returns a Bank that reads it back and the number of categories filled in, counted while
+    writing. Every later table of the run builds on the written transactions, so the
     largest shuffle of the run happens once and the lineage is cut there.
     """
-    Bank(spark, root, fmt=fmt).silver_transactions.write.mode("errorifexists").parquet(path)
-    return Bank(spark, root, clean=spark.read.parquet(path), fmt=fmt)
+    seen = Observation()
+    first = first_arrival(Bank(spark, root, fmt=fmt).raw.transactions)
+    clean = (impute_category(standardise_date(first), flag="_imputed")
+             .observe(seen, F.count_if("_imputed").alias("imputed")).drop("_imputed"))
+    clean.write.mode("errorifexists").parquet(path)
+    return Bank(spark, root, clean=spark.read.schema(clean.schema).parquet(path), fmt=fmt), seen.get["imputed"]
 
 
 def silver_frames(bank: Bank) -> dict[str, DataFrame]:
@@ -123,7 +131,7 @@ def run_silver(spark: SparkSession, root: str, out_dir: str, expected_customers:
     """
     run_id = run_id or runs.new_run_id()
     folder = runs.run_dir(out_dir, run_id)
-    bank = write_clean_transactions(spark, root, f"{folder}/fact_transaction", fmt)
+    bank, _ = write_clean_transactions(spark, root, f"{folder}/fact_transaction", fmt)
     for name, frame in silver_frames(bank).items():
         frame.write.mode("errorifexists").parquet(f"{folder}/{name}")
     written = {name: spark.read.parquet(f"{folder}/{name}") for name in SILVER_TABLES}
@@ -150,7 +158,7 @@ GOLD_TABLES = ("dim_customer", "dim_account", "fact_loan_snapshot", "fact_transa
                "customer_risk_profile", "balance_reconciliation", "dim_date")
 
 
-def gold_frames(bank: Bank) -> dict[str, DataFrame]:
+def gold_frames(bank: Bank, first_day: dt.date, last_day: dt.date) -> dict[str, DataFrame]:
     """The Gold tables besides transactions (written first by :func:`run_gold`)."""
     return {
         "dim_customer": bank.valid_customers,
@@ -159,25 +167,28 @@ def gold_frames(bank: Bank) -> dict[str, DataFrame]:
         "fact_balance_snapshot": bank.raw.balance_snapshots,
         "customer_risk_profile": build_customer_risk_profile(bank),
         "balance_reconciliation": build_reconciliation(bank),
-        "dim_date": build_date_dimension(bank.spark),
+        "dim_date": build_date_dimension(bank.spark, first_day, last_day + dt.timedelta(days=1)),
     }
 
 
 def run_gold(spark: SparkSession, root: str, out_dir: str, seed: int = 0, run_time: dt.datetime | None = None,
-             run_id: str | None = None, fmt: str = "parquet") -> tuple[DataFrame, str]:
+             run_id: str | None = None, fmt: str = "parquet", first_day: dt.date = CALENDAR_START,
+             last_day: dt.date = CALENDAR_END - dt.timedelta(days=1)) -> tuple[DataFrame, str]:
     """Write the eight tables and the JSON quality report into a new run folder, then publish.
 
-    Any failure before the marker leaves the previous published run in place.
+    ``first_day`` and ``last_day`` bound the calendar. Any failure before the marker leaves the
+    previous published run in place.
     """
     run_id = run_id or runs.new_run_id()
     folder = runs.run_dir(out_dir, run_id)
     try:
-        bank = write_clean_transactions(spark, root, f"{folder}/fact_transaction", fmt)
-        for name, frame in gold_frames(bank).items():
-            frame.write.mode("errorifexists").parquet(f"{folder}/{name}")
+        bank, imputed = write_clean_transactions(spark, root, f"{folder}/fact_transaction", fmt)
+        with temporary_tables(spark):
+            for name, frame in gold_frames(bank, first_day, last_day).items():
+                frame.write.mode("errorifexists").parquet(f"{folder}/{name}")
         report = build_data_quality_report(
             bank, seed, run_time, reconciliation=spark.read.parquet(f"{folder}/balance_reconciliation"),
-            profile=spark.read.parquet(f"{folder}/customer_risk_profile"))
+            profile=spark.read.parquet(f"{folder}/customer_risk_profile"), imputed=imputed)
         report.coalesce(1).write.mode("errorifexists").json(f"{folder}/data_quality_report")
     except Exception:
         runs.discard(spark, out_dir, run_id)
@@ -297,10 +308,11 @@ def publish_warehouse(spark: SparkSession, root: str, database: str = "analytics
     if not spark.catalog.databaseExists(database):
         location = location or f"{shared_dir(spark).rstrip('/')}/warehouse/{runs.new_run_id()}/{database}.db"
         spark.sql(f"CREATE DATABASE IF NOT EXISTS {database} LOCATION '{location}'")
-    staging = f"{shared_dir(spark).rstrip('/')}/warehouse/{runs.new_run_id()}/clean_transactions"
-    bank = write_clean_transactions(spark, root, staging)
-    for name, frame in warehouse_tables(bank).items():
-        frame.write.mode("overwrite").saveAsTable(f"{database}.{name}")
+    with temporary_tables(spark):
+        bank = Bank(spark, root)
+        bank = bank.with_clean(materialize(bank.silver_transactions, "clean_transactions"))
+        for name, frame in warehouse_tables(bank).items():
+            frame.write.mode("overwrite").saveAsTable(f"{database}.{name}")
     for name, sql in view_sql(database).items():
         spark.sql(f"CREATE OR REPLACE VIEW {database}.{name} AS {sql}")
     rows = [(name, "table", spark.table(f"{database}.{name}").count()) for name in WAREHOUSE_TABLES]
@@ -308,6 +320,24 @@ def publish_warehouse(spark: SparkSession, root: str, database: str = "analytics
     return spark.createDataFrame(rows, "object_name string, kind string, rows bigint")
 
 
+def published_warehouse_checks(spark: SparkSession, database: str = "analytics") -> DataFrame:
+    """Release gate over the published tables: repeated facts, accounts without an owner, failed reconciliations.
+
+    Each count should be 0. It reads what was published, so it also catches faults of the publishing itself.
+    """
+    repeated = (spark.table(f"{database}.fact_transaction").groupBy("transaction_id").count().filter("count > 1")
+                .select(F.lit("duplicate_transaction_ids").alias("check_name")))
+    ownerless = (spark.table(f"{database}.dim_account").filter("customer_key IS NULL")
+                 .select(F.lit("orphan_accounts").alias("check_name")))
+    failed = (spark.table(f"{database}.balance_reconciliation").filter("status = 'FAIL'")
+              .select(F.lit("failed_reconciliations").alias("check_name")))
+    names = spark.createDataFrame([(n,) for n in ("duplicate_transaction_ids", "orphan_accounts", "failed_reconciliations")],
+                                  "check_name string")
+    found = repeated.unionAll(ownerless).unionAll(failed).groupBy("check_name").agg(F.count(F.lit(1)).alias("n"))
+    value = F.coalesce("n", F.lit(0)).cast("long")
+    return names.join(found, "check_name", "left").select("check_name", value.alias("value"), (value == 0).alias("passed"))
+
+
 def warehouse_publish(spark: SparkSession, root: str) -> DataFrame:
     """Publish the star schema as catalog tables and report views in database ``analytics``."""
     return publish_warehouse(spark, root)

@@ -9,17 +9,20 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerline.functions.columns import is_blank
-from ledgerline.operators.cleaning import clean_transactions, first_arrival, impute_category, standardise_date
+from ledgerline.operators.cleaning import (clean_transactions, first_arrival, impute_category, reject_blank_keys,
+                                           standardise_date)
 from ledgerline.operators.lineage import materialize
 from ledgerline.operators.quality import (Rule, count_violations, inject_defects, max_length_rule, not_null_rule,
                                           orphan_count, orphans)
 from ledgerline.operators.rows import side_by_side
 from ledgerline.plans.bank import SILVER_COLUMNS, Bank
-from ledgerline.sources.files import write_json_report
 from ledgerline.plans.ledger import RECONCILIATION_CTE, build_reconciliation
 from ledgerline.plans.risk import PROFILE_CTE, build_customer_risk_profile
 from ledgerline.plans.silver import CLEAN_TRANSACTIONS_CTE
 from ledgerline.plans.star import VALID_CUSTOMER_ROWS_CTE
+from ledgerline.session import output_dir
+from ledgerline.sources import runs
+from ledgerline.sources.files import write_json_report
 
 
 def build_orphan_accounts(bank: Bank) -> DataFrame:
@@ -109,12 +112,17 @@ def plant_defects(clean_tx: DataFrame, customers: DataFrame) -> tuple[DataFrame,
 
 
 def _cleaning_effect(tx: DataFrame, customers: DataFrame) -> DataFrame:
-    """Rows each control drops or imputes: duplicates, blank categories, blank keys."""
-    deduped = first_arrival(tx, count_name="_n")
-    tx_counts = deduped.agg(F.coalesce(F.sum(F.col("_n") - 1), F.lit(0)).alias("duplicate"),
-                            F.count_if(is_blank("category")).alias("blank_category"))
-    key_counts = customers.agg((F.count(F.lit(1)) - F.count_if(~is_blank("customer_id"))).alias("blank_key"))
-    return side_by_side(tx_counts, key_counts)
+    """What each cleaning operator does to the tables: rows it drops, or categories it fills in."""
+    def size(df: DataFrame, name: str) -> DataFrame:
+        return df.agg(F.count(F.lit(1)).alias(name))
+
+    filled = impute_category(first_arrival(tx.withColumn("_raw", F.col("category"))))
+    cleaned = filled.agg(F.count(F.lit(1)).alias("_kept"),
+                         F.count_if(is_blank("_raw") & ~is_blank("category")).alias("blank_category"))
+    both = side_by_side(size(tx, "_tx"), cleaned, size(customers, "_customers"),
+                        size(reject_blank_keys(customers, "customer_id"), "_valid"))
+    return both.select((F.col("_tx") - F.col("_kept")).alias("duplicate"), "blank_category",
+                       (F.col("_customers") - F.col("_valid")).alias("blank_key"))
 
 
 def build_defect_injection_check(bank: Bank) -> DataFrame:
@@ -143,22 +151,27 @@ def defect_injection_check(spark: SparkSession, root: str) -> DataFrame:
 
 
 def build_data_quality_report(bank: Bank, seed: int = 0, run_time: dt.datetime | None = None,
-                              reconciliation: DataFrame | None = None, profile: DataFrame | None = None) -> DataFrame:
+                              reconciliation: DataFrame | None = None, profile: DataFrame | None = None,
+                              imputed: int | None = None) -> DataFrame:
     """One-row report of measured quality counters; the run stamp and seed come from the caller.
 
-    The raw feed is deduplicated once and written to the shared folder; the counters, and the
-    reconciliation and risk profile when they are not supplied (a pipeline passes
-    the tables it has just written), are all derived from that one copy.
+    The raw feed is deduplicated once and written to the shared folder; all counters are derived
+    from that one copy. A pipeline that has already written its clean transactions passes a ``bank``
+    that reads them, its reconciliation and risk profile, and the number of categories ``imputed``.
     """
     stamp = F.lit(run_time) if run_time is not None else F.date_trunc("second", F.current_timestamp())
     customers = bank.raw.customers.agg(
         F.count(F.lit(1)).cast("long").alias("raw_customer_rows"),
         F.count_if(~is_blank("customer_id")).cast("long").alias("valid_customers"))
-    first = materialize(first_arrival(bank.raw.transactions.select(*SILVER_COLUMNS), count_name="_n"), "first_rows")
-    tx = first.agg(F.sum("_n").cast("long").alias("raw_transaction_rows"),
-                   F.count(F.lit(1)).cast("long").alias("clean_transaction_rows"),
-                   F.count_if(is_blank("category")).cast("long").alias("missing_categories_imputed"))
-    cleaned = bank.with_clean(impute_category(standardise_date(first.drop("_n"))))
+    if imputed is None:
+        first = materialize(first_arrival(bank.raw.transactions.select(*SILVER_COLUMNS)), "first_rows")
+        missing = F.count_if(is_blank("category"))
+        cleaned = bank.with_clean(impute_category(standardise_date(first)))
+    else:
+        first, missing, cleaned = bank.silver_transactions, F.lit(imputed), bank
+    tx = side_by_side(bank.raw.transactions.agg(F.count(F.lit(1)).alias("raw_transaction_rows")),
+                      first.agg(F.count(F.lit(1)).alias("clean_transaction_rows"),
+                                missing.cast("long").alias("missing_categories_imputed")))
     reconciliation = reconciliation if reconciliation is not None else build_reconciliation(cleaned)
     profile = profile if profile is not None else build_customer_risk_profile(cleaned)
     failures = reconciliation.agg(F.count_if(F.col("status") == "FAIL").cast("long").alias("reconciliation_failures"))
@@ -166,26 +179,21 @@ def build_data_quality_report(bank: Bank, seed: int = 0, run_time: dt.datetime |
     both = side_by_side(customers, tx, failures, top)
     return both.select(
         stamp.cast("timestamp").alias("run_timestamp_utc"), F.lit(seed).cast("long").alias("seed"),
-        "raw_customer_rows", "valid_customers",
-        F.coalesce("raw_transaction_rows", F.lit(0)).cast("long").alias("raw_transaction_rows"),
-        "clean_transaction_rows",
-        (F.coalesce("raw_transaction_rows", F.lit(0)) - F.col("clean_transaction_rows")).cast("long")
-        .alias("duplicate_transactions_removed"),
+        "raw_customer_rows", "valid_customers", "raw_transaction_rows", "clean_transaction_rows",
+        (F.col("raw_transaction_rows") - F.col("clean_transaction_rows")).alias("duplicate_transactions_removed"),
         "missing_categories_imputed", "reconciliation_failures", "top_5pct_customers")
 
 
-def data_quality_report(spark: SparkSession, root: str, seed: int = 0,
-                        run_time: dt.datetime | None = None) -> DataFrame:
-    """One-row run report of measured quality counters."""
-    return build_data_quality_report(Bank(spark, root), seed, run_time)
+def data_quality_report(spark: SparkSession, root: str, seed: int = 0, run_time: dt.datetime | None = None,
+                        path: str | None = None) -> DataFrame:
+    """Measure the quality counters, write them to the new folder ``path`` as one JSON object, and return them.
 
-
-def write_data_quality_report(spark: SparkSession, root: str, path: str, seed: int = 0,
-                              run_time: dt.datetime | None = None) -> DataFrame:
-    """Measure the report and write it to the new folder ``path`` as one JSON object; returns it."""
+    By default the report gets a folder of its own in the shared output folder.
+    """
+    path = path or f"{output_dir(spark)}/data_quality_report/{runs.new_run_id()}"
     report = build_data_quality_report(Bank(spark, root), seed, run_time)
     write_json_report(report, path)
-    return spark.read.json(path)
+    return spark.read.schema(report.schema).json(path)
 
 
 def build_warehouse_validation_checks(bank: Bank) -> DataFrame:

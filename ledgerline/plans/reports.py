@@ -9,21 +9,28 @@ from pyspark.sql import functions as F
 
 from ledgerline.functions.risk import DPD_BUCKETS, UNKNOWN_BUCKET, dpd_bucket
 from ledgerline.operators.joins import join_mapping
+from ledgerline.operators.lineage import materialize
 from ledgerline.operators.rows import side_by_side
 from ledgerline.plans.bank import Bank
 from ledgerline.plans.measures import risk_measures_by
-from ledgerline.plans.risk import PROFILE_CTE, build_customer_risk_profile
+from ledgerline.plans.risk import PROFILE_CTE, build_customer_risk_profile, build_scored_loans
 from ledgerline.schemas import TOTAL
+from ledgerline.session import output_dir
 from ledgerline.sources import runs
-from ledgerline.sources.files import read_csv, write_csv
+from ledgerline.sources.files import write_csv
 
-def build_dpd_buckets(profile: DataFrame) -> DataFrame:
+
+def loans_of_valid_customers(bank: Bank) -> DataFrame:
+    return bank.raw.loans.join(bank.valid_customers.select("customer_id"), "customer_id", "left_semi")
+
+
+def build_dpd_buckets(loans: DataFrame) -> DataFrame:
     """Exactly one row per bucket, empty buckets included with 0 loans and 0.00 exposure."""
-    spark = profile.sparkSession
+    spark = loans.sparkSession
     labels = [b[0] for b in DPD_BUCKETS] + [UNKNOWN_BUCKET]
     buckets = spark.createDataFrame([(label, i + 1) for i, label in enumerate(labels)],
                                     "dpd_bucket string, sort_order int")
-    counts = profile.groupBy(dpd_bucket().alias("dpd_bucket")).agg(
+    counts = loans.groupBy(dpd_bucket().alias("dpd_bucket")).agg(
         F.count(F.lit(1)).alias("_n"), F.sum("outstanding_balance").alias("_e"))
     return (buckets.join(counts, "dpd_bucket", "left")
             .select("dpd_bucket", "sort_order", F.coalesce("_n", F.lit(0)).cast("long").alias("loans"),
@@ -32,13 +39,13 @@ def build_dpd_buckets(profile: DataFrame) -> DataFrame:
 
 def dpd_buckets(spark: SparkSession, root: str) -> DataFrame:
     """Loans and exposure per arrears bucket of days past due."""
-    return build_dpd_buckets(build_customer_risk_profile(Bank(spark, root)))
+    return build_dpd_buckets(loans_of_valid_customers(Bank(spark, root)))
 
 
-def build_outcome_monitoring(profile: DataFrame) -> DataFrame:
+def build_outcome_monitoring(scored: DataFrame) -> DataFrame:
     """Score and band (hence action) mix per region and segment."""
     band = F.col("risk_band")
-    return profile.groupBy("region", "segment").agg(
+    return scored.groupBy("region", "segment").agg(
         F.count(F.lit(1)).cast("long").alias("loans"),
         F.avg(F.col("risk_score").cast("double")).alias("average_risk_score"),
         F.count_if(band == "Low").cast("long").alias("low_loans"),
@@ -50,7 +57,7 @@ def build_outcome_monitoring(profile: DataFrame) -> DataFrame:
 
 def outcome_monitoring(spark: SparkSession, root: str) -> DataFrame:
     """Responsible-use monitoring: score and band mix per region and segment."""
-    return build_outcome_monitoring(build_customer_risk_profile(Bank(spark, root)))
+    return build_outcome_monitoring(build_scored_loans(Bank(spark, root)))
 
 
 BRIEF_COLUMNS = ["customer_id", "loan_id", "region", "segment", "outstanding_balance", "risk_score", "risk_band",
@@ -67,25 +74,21 @@ def brief_totals(brief: DataFrame) -> DataFrame:
                      F.coalesce(F.sum("outstanding_balance"), F.lit(0)).cast(TOTAL).alias("outstanding_balance"))
 
 
-def executive_risk_brief(spark: SparkSession, root: str) -> DataFrame:
-    """Executive brief: the top-5% risk rows without personal names."""
-    return build_executive_risk_brief(build_customer_risk_profile(Bank(spark, root)))
-
-
-def publish_executive_brief(spark: SparkSession, root: str, out_dir: str) -> dict:
-    """Write the brief rows and its totals line (row count, summed balance) as CSV folders.
+def executive_risk_brief(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
+    """Publish the top-5% risk rows without personal names, and their totals line, as CSV; return the rows.
 
-    Each call writes a new run folder under ``out_dir`` and publishes it when both
-    parts are written; the totals are computed from the written rows.
+    Each call writes a new run folder under ``out_dir`` (by default in the shared output
+    folder), with the rows in ``brief`` and the row count and summed balance in ``totals``, and
+    publishes it when both are written.
     """
+    out_dir = out_dir or f"{output_dir(spark)}/executive_brief"
     run_id = runs.new_run_id()
     folder = runs.run_dir(out_dir, run_id)
-    brief = build_executive_risk_brief(build_customer_risk_profile(Bank(spark, root)))
-    rows_path, totals_path = f"{folder}/brief", f"{folder}/totals"
-    write_csv(brief, rows_path)
-    write_csv(brief_totals(read_csv(spark, rows_path, brief.schema)).coalesce(1), totals_path)
+    brief = materialize(build_executive_risk_brief(build_customer_risk_profile(Bank(spark, root))), "brief")
+    write_csv(brief, f"{folder}/brief")
+    write_csv(brief_totals(brief).coalesce(1), f"{folder}/totals")
     runs.publish(spark, out_dir, run_id)
-    return {"brief": rows_path, "totals": totals_path}
+    return brief
 
 
 def build_region_entitlement_filter(profile: DataFrame, access: DataFrame) -> DataFrame:
@@ -104,7 +107,7 @@ def build_region_entitlement_filter(profile: DataFrame, access: DataFrame) -> Da
 def region_entitlement_filter(spark: SparkSession, root: str) -> DataFrame:
     """Risk profile rows limited to the regions each report user is mapped to."""
     bank = Bank(spark, root)
-    return build_region_entitlement_filter(build_customer_risk_profile(bank), bank.raw.region_access)
+    return build_region_entitlement_filter(build_scored_loans(bank), bank.raw.region_access)
 
 
 def build_customer_drillthrough(profile: DataFrame) -> DataFrame:
@@ -134,8 +137,7 @@ def portfolio_risk_measures(spark: SparkSession, root: str) -> DataFrame:
 
 def build_control_totals(bank: Bank, profile: DataFrame) -> DataFrame:
     """Customer and exposure totals of the profile against the source loans of valid customers."""
-    loans = bank.raw.loans.select("customer_id", "outstanding_balance") \
-        .join(bank.customer_ids, "customer_id", "left_semi")
+    loans = loans_of_valid_customers(bank)
     reported = profile.agg(F.count_distinct("customer_id").cast(TOTAL).alias("c"),
                            F.sum("outstanding_balance").cast(TOTAL).alias("e"))
     source = loans.agg(F.count_distinct("customer_id").cast(TOTAL).alias("sc"),
@@ -153,7 +155,7 @@ def build_control_totals(bank: Bank, profile: DataFrame) -> DataFrame:
 def control_totals(spark: SparkSession, root: str) -> DataFrame:
     """Report totals reconciled to the source loans of valid customers."""
     bank = Bank(spark, root)
-    return build_control_totals(bank, build_customer_risk_profile(bank))
+    return build_control_totals(bank, build_scored_loans(bank))
 
 
 # Reference SQL (DuckDB dialect).

@@ -23,7 +23,7 @@ from ledgerline.operators.rows import scalar
 from ledgerline.plans.bank import Bank
 from ledgerline.plans.silver import CLEAN_TRANSACTIONS_CTE as _CLEAN_CTE
 from ledgerline.plans.star import VALID_CUSTOMER_ROWS_CTE as _VALID_CTE
-from ledgerline.plans.star import build_dim_customer
+from ledgerline.plans.star import customer_keys
 from ledgerline.schemas import MONEY, TOTAL
 
 TOP_FRACTION = Decimal("0.05")
@@ -85,9 +85,11 @@ PROFILE_COLUMNS = ["customer_id", "full_name", "region", "segment", "annual_inco
                    "recommended_action", "risk_rank", "top_5pct_flag"]
 
 
-def build_customer_risk_profile(bank: Bank, weights: ScoreWeights = DEFAULT_WEIGHTS,
-                                fraction: Decimal = TOP_FRACTION) -> DataFrame:
-    """One row per loan of a valid customer with drivers, flows, score, band, action and rank."""
+def build_scored_loans(bank: Bank, weights: ScoreWeights = DEFAULT_WEIGHTS) -> DataFrame:
+    """One row per loan of a valid customer with drivers, flows, score, band and action.
+
+    Reports that need no rank build on this frame and are spared the global sort.
+    """
     customers = bank.customers.select("customer_id", "full_name", "region", "segment", "annual_income",
                                       "vulnerability_flag")
     flows = build_customer_flows(bank).select("customer_id", F.col("inflows").alias("annual_inflows"),
@@ -96,11 +98,17 @@ def build_customer_risk_profile(bank: Bank, weights: ScoreWeights = DEFAULT_WEIG
                                   "days_past_due", "missed_payments_12m")
     base = loans.join(customers, "customer_id").join(flows, "customer_id", "left")
     a = affordability("annual_inflows", "annual_outflows")
-    scored = (base.withColumn("affordability_ratio", affordability_ratio("annual_inflows", "annual_outflows"))
-              .withColumn("risk_score", risk_score("utilisation_ratio", "days_past_due", "missed_payments_12m",
-                                                   a, "vulnerability_flag", weights))
-              .withColumn("risk_band", band_of_key(risk_band_key("risk_score")))
-              .withColumn("recommended_action", recommended_action("risk_band")))
+    return (base.withColumn("affordability_ratio", affordability_ratio("annual_inflows", "annual_outflows"))
+            .withColumn("risk_score", risk_score("utilisation_ratio", "days_past_due", "missed_payments_12m",
+                                                 a, "vulnerability_flag", weights))
+            .withColumn("risk_band", band_of_key(risk_band_key("risk_score")))
+            .withColumn("recommended_action", recommended_action("risk_band")))
+
+
+def build_customer_risk_profile(bank: Bank, weights: ScoreWeights = DEFAULT_WEIGHTS,
+                                fraction: Decimal = TOP_FRACTION) -> DataFrame:
+    """The scored loans with their rank and top flag."""
+    scored = build_scored_loans(bank, weights)
     tie_breakers = [F.col("outstanding_balance").desc(), F.col("loan_id").asc()]
     return rank_with_top_flag(scored, tie_breakers, fraction=fraction).select(*PROFILE_COLUMNS)
 
@@ -162,7 +170,7 @@ def build_scored_loan_snapshots(bank: Bank, weights: ScoreWeights = DEFAULT_WEIG
 def build_fact_loan_snapshot(bank: Bank, customers: DataFrame | None = None,
                              weights: ScoreWeights = DEFAULT_WEIGHTS) -> DataFrame:
     """Loan snapshot fact keyed 1..N by (loan, date) with customer key, score and band key."""
-    customers = customers if customers is not None else build_dim_customer(bank)
+    customers = customers if customers is not None else customer_keys(bank)
     scored = build_scored_loan_snapshots(bank, weights).select(
         "loan_id", "customer_id", "snapshot_date", "outstanding_balance", "credit_limit", "utilisation_ratio",
         "days_past_due", "missed_payments_12m", "risk_score", "risk_band_key")
@@ -197,12 +205,17 @@ RANKING_COLUMNS = ["customer_id", "region", "segment", "outstanding_balance", "u
                    "missed_payments_12m", "risk_score", "risk_band", "risk_rank", "risk_ventile", "top_5pct_flag"]
 
 
-def build_customer_risk_ranking(bank: Bank, weights: ScoreWeights = DEFAULT_WEIGHTS) -> DataFrame:
-    """Latest scored loan per valid customer with band, dense rank, ventile and top-5% flag."""
+def build_scored_customers(bank: Bank, weights: ScoreWeights = DEFAULT_WEIGHTS) -> DataFrame:
+    """Latest loan of each valid customer, where it can be scored, with its band."""
     latest = score_snapshots(bank, build_latest_loan_snapshot(bank), weights)
-    rows = (latest.filter(F.col("risk_band_key").isNotNull())
+    return (latest.filter(F.col("risk_band_key").isNotNull())
             .join(bank.customers.select("customer_id", "region", "segment"), "customer_id")
             .withColumn("risk_band", band_of_key("risk_band_key")))
+
+
+def build_customer_risk_ranking(bank: Bank, weights: ScoreWeights = DEFAULT_WEIGHTS) -> DataFrame:
+    """The scored customers with dense rank, ventile and top-5% flag."""
+    rows = build_scored_customers(bank, weights)
     order = [F.col("risk_score").desc(), F.col("outstanding_balance").desc(), F.col("customer_id").asc()]
     ordered = with_row_count(ordinal_rank(rows, order, "_ordinal"), "_total")
     ordered = dense_rank(ordered, "risk_score", descending=True, name="risk_rank", max_distinct=SCORE_DOMAIN)
@@ -235,11 +248,11 @@ def arrears_exposure(balance: str = "outstanding_balance", dpd: str = "days_past
     return F.sum(F.when(F.col(dpd) >= 30, F.col(balance)).otherwise(F.lit(0).cast(MONEY)))
 
 
-def build_executive_risk_mi(ranking: DataFrame) -> DataFrame:
+def build_executive_risk_mi(scored: DataFrame) -> DataFrame:
     """Customers, exposure, mean score, 30+ DPD exposure and arrears rate per region and band."""
     arrears = F.count_if(F.col("days_past_due") >= 30).cast("decimal(20,0)")
     rate = F.round(arrears / F.count(F.lit(1)).cast("decimal(20,0)"), 4).cast("decimal(9,4)")
-    return ranking.groupBy("region", "risk_band").agg(
+    return scored.groupBy("region", "risk_band").agg(
         F.count(F.lit(1)).cast("long").alias("customers"),
         F.sum("outstanding_balance").cast(TOTAL).alias("exposure"),
         F.avg(F.col("risk_score").cast("double")).alias("average_risk_score"),
@@ -249,11 +262,11 @@ def build_executive_risk_mi(ranking: DataFrame) -> DataFrame:
 
 def executive_risk_mi(spark: SparkSession, root: str) -> DataFrame:
     """Executive MI per region and risk band."""
-    return build_executive_risk_mi(build_customer_risk_ranking(Bank(spark, root)))
+    return build_executive_risk_mi(build_scored_customers(Bank(spark, root)))
 
 
-def build_risk_band_summary(ranking: DataFrame) -> DataFrame:
-    return (ranking.groupBy("risk_band")
+def build_risk_band_summary(scored: DataFrame) -> DataFrame:
+    return (scored.groupBy("risk_band")
             .agg(F.min("risk_score").alias("min_score"), F.max("risk_score").alias("max_score"),
                  F.count(F.lit(1)).cast("long").alias("customers"))
             .orderBy(F.col("min_score").desc()))
@@ -261,7 +274,7 @@ def build_risk_band_summary(ranking: DataFrame) -> DataFrame:
 
 def risk_band_summary(spark: SparkSession, root: str) -> DataFrame:
     """Lowest and highest score and customer count per band, highest band first."""
-    return build_risk_band_summary(build_customer_risk_ranking(Bank(spark, root)))
+    return build_risk_band_summary(build_scored_customers(Bank(spark, root)))
 
 
 def build_exposure_trend(bank: Bank) -> DataFrame:

@@ -10,6 +10,8 @@ from ledgerline.functions.columns import impute_blank, is_blank, parse_iso_date
 from ledgerline.operators.cleaning import duplicate_keys as list_duplicate_keys
 from ledgerline.operators.cleaning import first_arrival, reject_blank_keys
 from ledgerline.plans.bank import Bank
+from ledgerline.session import output_dir
+from ledgerline.sources import runs
 from ledgerline.sources.raw import RawTables
 
 CLEAN_TRANSACTION_COLUMNS = ["transaction_id", "account_id", "transaction_date", "transaction_type", "category",
@@ -85,30 +87,27 @@ def enforce_schema(tx: DataFrame) -> tuple[DataFrame, DataFrame]:
     return valid, rejected
 
 
-def schema_enforcement(spark: SparkSession, root: str) -> DataFrame:
-    """Rejected transaction rows (copies each returned) with every reason they failed."""
-    _, rejected = enforce_schema(RawTables(spark, root).transactions)
-    return rejected.select("ingest_seq", "transaction_id", "reasons")
+def schema_enforcement(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
+    """Write valid rows to Silver and the others to quarantine; return the rejected rows with their reasons.
 
-
-def publish_schema_enforcement(spark: SparkSession, root: str, silver_path: str, quarantine_path: str) -> dict:
-    """Write valid rows to Silver and rejected rows (all raw columns plus reasons) to quarantine.
-
-    Both paths must be new. Returns the row counts and checks that valid plus
-    rejected equals the input.
+    Each call writes a new run folder under ``out_dir`` (by default in the shared output
+    folder): typed valid rows in ``silver``, rejected rows with all raw columns and every reason
+    in ``quarantine``, copies each kept. The run is published only if both together hold as many
+    rows as the extract.
     """
+    out_dir = out_dir or f"{output_dir(spark)}/schema_enforcement"
+    run_id = runs.new_run_id()
+    folder = runs.run_dir(out_dir, run_id)
     tx = RawTables(spark, root).transactions
-    valid, rejected = enforce_schema(tx)
-    valid.write.mode("errorifexists").parquet(silver_path)
-    rejected.write.mode("errorifexists").parquet(quarantine_path)
-    counts = {
-        "input": tx.count(),
-        "valid": spark.read.parquet(silver_path).count(),
-        "rejected": spark.read.parquet(quarantine_path).count(),
-    }
-    if counts["valid"] + counts["rejected"] != counts["input"]:
-        raise RuntimeError(f"schema enforcement lost rows: {counts}")
-    return counts
+    written = {}
+    for name, rows in zip(("silver", "quarantine"), enforce_schema(tx)):
+        rows.write.mode("errorifexists").parquet(f"{folder}/{name}")
+        written[name] = spark.read.schema(rows.schema).parquet(f"{folder}/{name}")
+    counts = {name: rows.count() for name, rows in written.items()}
+    if sum(counts.values()) != tx.count():
+        raise RuntimeError(f"schema enforcement lost or repeated rows: {counts}")
+    runs.publish(spark, out_dir, run_id)
+    return written["quarantine"].select("ingest_seq", "transaction_id", "reasons")
 
 
 # Reference SQL (DuckDB dialect, raw tables registered under their names).

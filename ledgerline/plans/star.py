@@ -51,9 +51,19 @@ def dim_customer(spark: SparkSession, root: str) -> DataFrame:
     return build_dim_customer(Bank(spark, root))
 
 
+def customer_keys(bank: Bank) -> DataFrame:
+    """Each valid customer ID with its key in the customer dimension, without numbering whole rows."""
+    return with_surrogate_key(bank.customer_ids, ["customer_id"], "customer_key")
+
+
+def account_keys(bank: Bank) -> DataFrame:
+    """Each account ID with its key in the account dimension, without numbering whole rows."""
+    return with_surrogate_key(bank.raw.accounts.select("account_id"), ["account_id"], "account_key")
+
+
 def build_dim_account(bank: Bank, customers: DataFrame | None = None) -> DataFrame:
     """Accounts keyed 1..N by ID, with the owning customer's key (NULL for orphans)."""
-    customers = customers if customers is not None else build_dim_customer(bank)
+    customers = customers if customers is not None else customer_keys(bank)
     accounts = bank.raw.accounts
     keyed = with_surrogate_key(accounts, ["account_id"], "account_key")
     return (keyed.join(customers.select("customer_id", "customer_key"), "customer_id", "left")
@@ -83,7 +93,7 @@ def dim_risk_band(spark: SparkSession, root: str) -> DataFrame:
 
 def build_fact_transaction(bank: Bank, accounts: DataFrame | None = None) -> DataFrame:
     """Clean, dated transactions of known accounts keyed 1..N by transaction ID."""
-    accounts = accounts if accounts is not None else build_dim_account(bank)
+    accounts = accounts if accounts is not None else account_keys(bank)
     rows = (bank.silver_transactions.filter(F.col("transaction_date").isNotNull())
             .join(accounts.select("account_id", "account_key"), "account_id")
             .select("transaction_id", "account_key", date_key("transaction_date").alias("date_key"),
@@ -99,7 +109,7 @@ def fact_transaction(spark: SparkSession, root: str) -> DataFrame:
 
 def build_fact_balance_snapshot(bank: Bank, accounts: DataFrame | None = None) -> DataFrame:
     """Last-delivered closing balance per (account, date) with keys; unknown accounts keep a NULL key."""
-    accounts = accounts if accounts is not None else build_dim_account(bank)
+    accounts = accounts if accounts is not None else account_keys(bank)
     snaps = bank.balance_snapshots.select("account_id", "snapshot_date", "closing_balance")
     keyed = with_surrogate_key(snaps, ["account_id", "snapshot_date"], "balance_snapshot_key")
     return (keyed.join(accounts.select("account_id", "account_key"), "account_id", "left")
@@ -116,12 +126,13 @@ def build_transaction_star_join(bank: Bank) -> DataFrame:
     """Clean dated transactions with account, customer region and segment, and month.
 
     Inner joins throughout: a transaction whose account or customer is missing is
-    left out; a repeated valid customer ID yields one row per match.
+    left out; a repeated valid customer ID yields one row per match. Accounts meet their
+    customers first, so the transactions are shuffled for one join only.
     """
-    customers = bank.valid_customers.select("customer_id", "region", "segment")
+    owners = (bank.raw.accounts.select("account_id", "customer_id")
+              .join(bank.valid_customers.select("customer_id", "region", "segment"), "customer_id"))
     return (bank.silver_transactions.filter(F.col("transaction_date").isNotNull())
-            .join(bank.raw.accounts.select("account_id", "customer_id"), "account_id")
-            .join(customers, "customer_id")
+            .join(owners, "account_id")
             .select("transaction_id", "account_id", "customer_id", "region", "segment", "transaction_date",
                     year_month("transaction_date").alias("year_month"), "category", "amount", "is_reversed"))
 

@@ -47,3 +47,11 @@ def shared_dir(spark: SparkSession) -> str:
     if not spark.sparkContext.getCheckpointDir():
         spark.sparkContext.setCheckpointDir(path)
     return spark.sparkContext.getCheckpointDir()
+
+
+def output_dir(spark: SparkSession) -> str:
+    """Folder for job output that later sessions find again: the one ``spark.checkpoint.dir`` names.
+
+    Spark gives each session a subfolder of its own there for checkpoints; output lies beside it.
+    """
+    return shared_dir(spark).rstrip("/").rsplit("/", 1)[0]

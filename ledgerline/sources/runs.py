@@ -60,7 +60,12 @@ def publish(spark: SparkSession, out_dir: str, run_id: str) -> None:
 
 def discard(spark: SparkSession, out_dir: str, run_id: str) -> None:
     """Remove the folder of a run that this process created and did not publish."""
-    fs, jpath = _fs(spark, run_dir(out_dir, run_id))
+    remove_created(spark, run_dir(out_dir, run_id))
+
+
+def remove_created(spark: SparkSession, path: str) -> None:
+    """Remove a folder that the caller itself created under a fresh name."""
+    fs, jpath = _fs(spark, path)
     if fs.exists(jpath):
         fs.delete(jpath, True)
 

@@ -2,10 +2,10 @@
 
 import datetime as dt
 
-
 from ledgerline.functions.columns import impute_blank, parse_iso_date
 from ledgerline.operators.cleaning import first_arrival, reject_blank_keys
 from ledgerline.plans import silver
+from ledgerline.sources.runs import latest_published
 from tests.builders import tx, write_bank
 
 
@@ -60,12 +60,13 @@ def test_schema_enforcement_lists_every_reason_in_order(spark, scratch):
     good = tx("T2", "A1", "2025-01-01", 1, 2)
     sign_mismatch = tx("T3", "A1", "2025-01-01", -5, 3, ttype="Credit")
     write_bank(spark, scratch, transactions=[bad, good, sign_mismatch])
-    rejected = silver.schema_enforcement(spark, scratch).collect()
+    rejected = silver.schema_enforcement(spark, scratch, f"{scratch}/out").collect()
     assert len(rejected) == 1
     assert rejected[0].reasons == ["blank_transaction_id", "blank_account_id", "bad_date", "null_amount", "bad_type",
                                    "bad_reversed_flag"]
-    counts = silver.publish_schema_enforcement(spark, scratch, f"{scratch}/silver", f"{scratch}/quarantine")
-    assert counts == {"input": 3, "valid": 2, "rejected": 1}
-    quarantined = spark.read.parquet(f"{scratch}/quarantine")
+    written = latest_published(spark, f"{scratch}/out")
+    quarantined = spark.read.parquet(f"{written}/quarantine")
     assert "reasons" in quarantined.columns and "received_at" in quarantined.columns
-    assert spark.read.parquet(f"{scratch}/silver").schema["transaction_date"].dataType.typeName() == "date"
+    valid = spark.read.parquet(f"{written}/silver")
+    assert (valid.count(), quarantined.count()) == (2, 1)
+    assert valid.schema["transaction_date"].dataType.typeName() == "date"

@@ -5,6 +5,7 @@ import os
 from pyspark.sql import functions as F
 
 from ledgerline.plans.bank import Bank
+from ledgerline.plans.cashflow import build_customers_improving, rolling_cashflow_by
 from ledgerline.plans.measures import cashflow_by, risk_measures_by
 from ledgerline.plans.risk import build_customer_risk_profile, build_score_stability
 from tests.conftest import data_root
@@ -32,6 +33,17 @@ def test_cashflow_slices_add_up_to_months(spark):
     assert {r.year_month: r.n for r in sliced} == months
 
 
+def test_rolling_cash_flow_slices_add_up(spark):
+    bank = Bank(spark, os.path.join(data_root(), "odd"))
+    improving = {r.year_month: r.customers_improving for r in build_customers_improving(bank).collect()}
+    whole = {r.year_month: r for r in rolling_cashflow_by(bank).collect()}
+    assert {m: r.customers_improving for m, r in whole.items()} == improving
+    sliced = rolling_cashflow_by(bank, ["region", "segment"]).groupBy("year_month").agg(
+        F.sum("rolling_3m_net_cashflow").alias("net"), F.sum("customers_improving").alias("n")).collect()
+    assert {r.year_month: (r.net, r.n) for r in sliced} == \
+        {m: (r.rolling_3m_net_cashflow, r.customers_improving) for m, r in whole.items()}
+
+
 def test_customers_without_a_region_are_one_slice(spark):
     bank = Bank(spark, os.path.join(data_root(), "odd"))
     rows = risk_measures_by(bank, build_customer_risk_profile(bank), ["region"]).filter("region IS NULL").collect()

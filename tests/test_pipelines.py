@@ -8,12 +8,16 @@ import pytest
 
 from pyspark.sql import functions as F
 
+from ledgerline.operators.lineage import materialize, temporary_tables
 from ledgerline.plans.bank import Bank
 from ledgerline.plans.cashflow import monthly_cashflow
 from ledgerline.plans.ledger import balance_reconciliation
-from ledgerline.plans.pipelines import land_bronze, publish_warehouse, read_bronze, run_gold, run_silver
+from ledgerline.plans.pipelines import (bronze_ingest, land_bronze, publish_warehouse, published_warehouse_checks,
+                                        read_bronze, run_gold, run_silver)
+from ledgerline.plans.quality import data_quality_report, warehouse_validation_checks
 from ledgerline.plans.risk import customer_risk_ranking, executive_risk_mi
-from ledgerline.schemas import CUSTOMERS
+from ledgerline.schemas import CUSTOMERS, RAW_TABLES
+from ledgerline.session import output_dir
 from ledgerline.sources import files, runs
 from tests.builders import account, customer, money, tx, write_bank
 from tests.conftest import data_root
@@ -52,6 +56,13 @@ def test_gold_run_publishes_together_and_failure_keeps_previous(spark, scratch):
     assert len(table_counts) == 8 and table_counts["dim_date"] == 730
     report = spark.read.json(f"{folder}/data_quality_report").first()
     assert report.seed == 42 and report.clean_transaction_rows == table_counts["fact_transaction"]
+    measured = data_quality_report(spark, _root(), seed=42, run_time=when, path=os.path.join(scratch, "measured")).first()
+    assert report.asDict().keys() == measured.asDict().keys()
+    assert report.missing_categories_imputed == measured.missing_categories_imputed > 0
+    raw = {"dim_customer": "customers", "dim_account": "accounts", "fact_loan_snapshot": "loans",
+           "fact_balance_snapshot": "balance_snapshots", "fact_transaction": "account_transactions"}
+    for table, source in raw.items():
+        assert spark.read.parquet(f"{folder}/{table}").columns == [f.name for f in RAW_TABLES[source]], table
     missing = os.path.join(scratch, "no-such-input")
     try:
         run_gold(spark, missing, scratch)
@@ -79,6 +90,8 @@ def test_warehouse_views_equal_the_queries(spark, size):
     database = f"views_{size.replace('.', '_')}"
     objects = {r.object_name: r.rows for r in publish_warehouse(spark, root, database).collect()}
     assert len(objects) == 11
+    gate = {r.check_name: r.value for r in published_warehouse_checks(spark, database).collect()}
+    assert gate == {r.check_name: r.value for r in warehouse_validation_checks(spark, root).collect()}
     for name, query in (("customer_monthly_cashflow", monthly_cashflow), ("customer_risk_ranking", customer_risk_ranking),
                         ("executive_risk_mi", executive_risk_mi), ("balance_reconciliation", balance_reconciliation)):
         want = query(spark, root)
@@ -112,6 +125,22 @@ def test_an_empty_rerun_empties_its_bronze_batch(spark, scratch):
     assert read_bronze(spark, bronze).count() == landed
 
 
+def test_default_output_outlives_the_session(spark):
+    bronze_ingest(spark, _root(), "kept")
+    context = spark.sparkContext
+    context.setCheckpointDir(output_dir(spark))  # what a second session with the same setting does
+    assert read_bronze(spark, f"{output_dir(spark)}/bronze/account_transactions").filter("batch_id = 'kept'").count() > 0
+
+
+def test_temporary_tables_are_removed_with_their_block(spark):
+    kept = materialize(spark.range(3), "kept")
+    with temporary_tables(spark):
+        inside = materialize(spark.range(5), "inside")
+        path = inside.inputFiles()[0]
+        assert inside.count() == 5 and runs.exists(spark, path)
+    assert not runs.exists(spark, path) and kept.count() == 3
+
+
 def test_csv_columns_are_found_by_name(spark, scratch):
     path = os.path.join(scratch, "access.csv")
     with open(path, "w") as file:
@@ -139,8 +168,6 @@ def test_csv_and_json_round_trips(spark, scratch):
 
 
 def test_csv_extracts_give_the_same_silver_run(spark, scratch):
-    from ledgerline.schemas import RAW_TABLES
-
     csv_root = os.path.join(scratch, "csv")
     for table, schema in RAW_TABLES.items():
         frame = spark.read.schema(schema).parquet(os.path.join(_root(), f"{table}.parquet"))
@@ -151,13 +178,15 @@ def test_csv_extracts_give_the_same_silver_run(spark, scratch):
 
 
 def test_executive_brief_has_no_names_and_a_totals_line(spark, scratch):
-    from ledgerline.plans.reports import publish_executive_brief
+    from ledgerline.plans.reports import executive_risk_brief
     from ledgerline.plans.risk import build_customer_risk_profile
 
-    paths = publish_executive_brief(spark, _root(), scratch)
-    brief = spark.read.option("header", True).csv(paths["brief"])
+    returned = executive_risk_brief(spark, _root(), scratch)
+    written = runs.latest_published(spark, scratch)
+    brief = spark.read.option("header", True).csv(f"{written}/brief")
+    assert brief.columns == returned.columns
     assert "full_name" not in brief.columns and "annual_income" not in brief.columns
-    totals = spark.read.option("header", True).csv(paths["totals"]).first()
+    totals = spark.read.option("header", True).csv(f"{written}/totals").first()
     flagged = build_customer_risk_profile(Bank(spark, _root())).filter("top_5pct_flag = 1")
     assert int(totals.rows) == flagged.count() == brief.count()
     assert float(totals.outstanding_balance) == float(flagged.agg(F.sum("outstanding_balance")).first()[0])

@@ -6,6 +6,7 @@ import os
 import pytest
 
 from ledgerline.plans import quality
+from ledgerline.plans.bank import Bank
 from tests.conftest import data_root, duck_for
 
 
@@ -33,12 +34,21 @@ def test_defect_proof_plants_what_it_reports(spark):
     assert got["blank_key"] == (sum(c.endswith("5") for c in customers),) * 2 + (True,)
 
 
+@pytest.mark.parametrize("control, defect", [("first_arrival", "duplicate"), ("impute_category", "blank_category"),
+                                             ("reject_blank_keys", "blank_key")])
+def test_defect_proof_fails_when_a_control_is_broken(spark, monkeypatch, control, defect):
+    bank = Bank(spark, os.path.join(data_root(), "sf0.001"))
+    monkeypatch.setattr(quality, control, lambda df, *_: df)
+    passed = {r.defect: r.passed for r in quality.build_defect_injection_check(bank).collect()}
+    assert not passed[defect]
+
+
 def test_report_is_written_as_one_json_object(spark, scratch):
     import glob
 
     root = os.path.join(data_root(), "sf0.001")
     path = os.path.join(scratch, "report")
-    back = quality.write_data_quality_report(spark, root, path, seed=11, run_time=dt.datetime(2026, 7, 1))
+    back = quality.data_quality_report(spark, root, seed=11, run_time=dt.datetime(2026, 7, 1), path=path)
     parts = [p for p in glob.glob(os.path.join(path, "part-*.json"))]
     assert len(parts) == 1 and len(open(parts[0]).read().strip().splitlines()) == 1
     assert back.count() == 1 and back.first().seed == 11
