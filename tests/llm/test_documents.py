@@ -102,6 +102,23 @@ def test_scores_count_like_a_plain_counter(docs):
     scores = score_texts(docs, F.col("doc_id") % 3 != 0).collect()
     assert sorted((r.n_tokens, r.n_known, round(r.base_score, 6)) for r in scores) == want
     assert all(r.train_tokens == total and r.score < 0 for r in scores)
+    few_sent = score_texts(docs, F.col("doc_id") % 3 != 0, frequent_words=5).collect()
+    key = lambda r: (r.n_tokens, r.base_score, r.score)
+    assert [x for r in sorted(few_sent, key=key) for x in key(r)] == pytest.approx([x for r in sorted(scores, key=key) for x in key(r)])
+
+
+def test_scores_are_probabilities_that_beat_word_frequencies(spark):
+    rng = random.Random(4)
+    syllables = {"a": "ka lo mi te ru".split(), "b": "sch ein ung ver mit".split()}
+    word = lambda lang: "".join(rng.choices(syllables[lang], k=rng.randint(1, 4)))
+    rows = [(i, " ".join(word("ab"[i % 2]) for _ in range(150)), "ab"[i % 2]) for i in range(200)]
+    rows += [(1000, "x" * 20_000, "a"), (1001, "new " * 500, "a")]
+    scores = {r.doc_id: r for r in score_texts(spark.createDataFrame(rows, "doc_id long, text string, lang string"),
+                                               F.col("doc_id") < 150).collect()}
+    held_out = [scores[i] for i in range(150, 200)]
+    assert sum(r.score for r in held_out) > 0.95 * sum(r.base_score for r in held_out)
+    assert all(math.isfinite(r.score) and r.score < 0 for r in scores.values())
+    assert scores[1001].score > 0.5 * scores[1001].base_score  # a text's own words are recalled
 
 
 def test_encoding_equals_the_tokenizers_library(spark):
