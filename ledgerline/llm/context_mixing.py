@@ -52,10 +52,11 @@ class BitContexts:
 
 def count_bits(words: list[bytes], table_bits: int, counts: np.ndarray) -> None:
     """Add the bits of ``words`` to ``counts``, shaped predictors x 2 x slots."""
+    size = 1 << table_bits
     for slots, bit in BitContexts(words, table_bits).bits():
-        for table, slot in zip(counts, slots):
-            for value in (0, 1):
-                table[value] += np.bincount(slot[bit == value].astype(np.int64), minlength=table.shape[1])
+        side = np.where(bit, np.uint64(size), np.uint64(0))
+        for table, slot in zip(counts.reshape(len(counts), 2 * size), slots):
+            table += np.bincount((slot + side).view(np.int64), minlength=2 * size)
 
 
 class ContextMixer:
