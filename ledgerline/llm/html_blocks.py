@@ -8,9 +8,12 @@ from dataclasses import dataclass
 
 # Elements whose content is never page text.
 _OPAQUE = "script|style|noscript|template|svg|iframe|object|title|textarea|select|math|canvas"
+_ATTRIBUTES = r"(?:[^>\"']|\"[^\"]*\"|'[^']*')*+"
+# Only svg and math can close themselves; HTML ignores the slash in other opaque tags.
 _MARKUP = re.compile(
-    rf"<!--.*?(?:-->|\Z)|<(?P<opaque>{_OPAQUE})\b[^>]*>.*?(?:</(?P=opaque)\s*>|\Z)"
-    r"|<(?P<close>/?)(?P<tag>[a-z][a-z0-9:-]*)(?P<rest>(?:[^>\"']|\"[^\"]*\"|'[^']*')*+)>"
+    rf"<!--.*?(?:-->|\Z)|<(?:svg|math)(?=[\s/]){_ATTRIBUTES}(?<=/)>"
+    rf"|<(?P<opaque>{_OPAQUE})(?=[\s/>])[^>]*>.*?(?:</(?P=opaque)\s*>|\Z)"
+    rf"|<(?P<close>/?)(?P<tag>[a-z][a-z0-9:-]*)(?P<rest>{_ATTRIBUTES})>"
     r"|<[/!?a-z][^>]*(?:>|\Z)", re.I | re.S)
 _INLINE = frozenset("a abbr b bdi bdo big cite code data del dfn em font i img ins kbd label mark q s samp small span "
                     "strike strong sub sup time tt u var wbr".split())

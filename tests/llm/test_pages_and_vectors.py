@@ -56,6 +56,13 @@ def test_main_text_on_held_out_layouts():
     assert model.extract("") == ""
 
 
+@pytest.mark.parametrize("element", [
+    "<svg/>", "<svg class='a>b' width=\"1\" />", "<math />", "<SVG\n/>", "<svg a='/>'><text>no</text></svg>", "<svg><path/></svg>",
+    "<template-card>", "<title-bar></title-bar>", "<object-view/>", "<script/>no</script>", "<title>no</title>"])
+def test_text_after_an_element_without_text_stays(element):
+    assert [b.text for b in leaf_blocks(f"<p>Before</p>{element}<p>After</p><svg></svg><p>End</p>")] == ["Before", "After", "End"]
+
+
 def test_neighbours_reach_the_recall_of_brute_force(spark):
     vectors = np.random.default_rng(2).normal(size=(3000, 24)).astype(np.float32)
     vectors[100:400] = vectors[100]  # a large group of equal vectors
