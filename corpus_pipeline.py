@@ -20,10 +20,15 @@ from ledgerline.operators.lineage import materialize
 
 
 def known_language(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
-    """Drop documents in which no language can be made out: no letters, or none of any language's n-grams."""
+    """Drop documents in which no language can be made out, as they have no letters.
+
+    Missing labels cost no document: texts in a language or script without labelled rows stay.
+    """
+    letters = F.col("text").rlike(r"\p{L}")
+    if docs.filter(letters & F.col("lang").isNotNull()).isEmpty():
+        return docs.filter(letters)
     guess = identify_language(language_profiles(docs))
-    return (docs.withColumn("_guess", guess)
-            .filter((F.col("_guess.lang") != UNDETERMINED) & (F.col("_guess.score") > 0)).drop("_guess"))
+    return docs.withColumn("_guess", guess).filter(F.col("_guess.lang") != UNDETERMINED).drop("_guess")
 
 
 def one_of_each(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:

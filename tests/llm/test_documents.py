@@ -12,6 +12,7 @@ from collections import Counter
 import pytest
 from pyspark.sql import functions as F
 
+from corpus_pipeline import known_language
 from ledgerline.llm.bpe import decode_column, encode_column
 from ledgerline.llm.contained_items import contained_items
 from ledgerline.llm.jobs import word_vocabulary
@@ -92,6 +93,14 @@ def test_languages_by_profile(spark):
     assert docs.select(identify_language(language_profiles(docs.limit(0))).alias("g")).first().g.lang == "und"
 
 
+@pytest.mark.parametrize("lang", ["en", None])
+def test_documents_without_labels_stay_in_the_corpus(spark, lang):
+    rows = [(1, "the thing that they think through", lang), (2, "всё смешалось в доме", None), (3, "the thing", None),
+            (4, "123 !?", lang), (5, "", None), (6, None, lang)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    assert sorted(r.doc_id for r in known_language(spark, docs, "").collect()) == [1, 2, 3]
+
+
 def test_scores_count_like_a_plain_counter(docs):
     rows = [(r[0], [*(w.lower() for w in _words(r[1])), None]) for r in _rows()]
     learn = lambda key: key is not None and key % 3 != 0
