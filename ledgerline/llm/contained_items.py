@@ -4,7 +4,8 @@ A short item and a long document have a tiny Jaccard similarity even if the one
 the other. So items are put into size classes that double from one to the next, and for
 each class documents are cut into overlapping stretches of twice its size. An item that a
 document holds makes up a good part of some stretch, and the two share a min-hash
-almost surely. What is found is verified by the exact share of the item's shingles.
+almost surely. The shortest items would fill too little of a stretch, so some of their shingles
+are looked up directly. What is found is verified by the exact share of the item's shingles.
 """
 
 from __future__ import annotations
@@ -41,11 +42,19 @@ class ItemIndex:
         bounds = np.searchsorted(item, np.arange(len(texts) + 1))
         self.ids, self.sets, self.classes = ids, {}, {}
         members: dict[int, list[int]] = {}
+        short: list[tuple[int, int]] = []
         for number, (low, high) in enumerate(zip(bounds[:-1], bounds[1:])):
             if high > low:
                 self.sets[number] = np.unique(shingles[low:high])
-                level = max(0, math.ceil(math.log2((high - low) / _SMALLEST_CLASS)))
-                members.setdefault(level, []).append(number)
+                distinct = len(self.sets[number])
+                if distinct <= _SMALLEST_CLASS:
+                    # So many can't all be missing from a text that has ``threshold`` of the item.
+                    enough = distinct + 1 - max(1, math.ceil(threshold * distinct - 1e-9))
+                    short += [(shingle, number) for shingle in self.sets[number][:enough].tolist()]
+                else:
+                    members.setdefault(math.ceil(math.log2((high - low) / _SMALLEST_CLASS)), []).append(number)
+        short.sort()
+        self.short = np.array([s for s, _ in short], np.uint64), np.array([n for _, n in short], np.int64)
         for level, numbers in members.items():
             joined = np.concatenate([self.sets[n] for n in numbers])
             first = np.cumsum([0, *(len(self.sets[n]) for n in numbers)])[:-1]
@@ -61,7 +70,7 @@ class ItemIndex:
         found: list[list[tuple[int, float]]] = [[] for _ in texts]
         flat = FlatWords([t.translate(_PLAIN) for t in texts])
         starts, text, ends = flat.windows(SHINGLE)
-        if not len(starts) or not self.classes:
+        if not len(starts) or not self.sets:
             return found
         shingles = flat.window_hashes(starts, ends)
         bounds = np.searchsorted(text, np.arange(len(texts) + 1))
@@ -78,7 +87,15 @@ class ItemIndex:
         return found
 
     def _candidates(self, shingles: np.ndarray, bounds: np.ndarray) -> Iterator[tuple[int, int]]:
-        """Pairs of text and item that share a min-hash in some stretch."""
+        """Pairs of text and item that share a min-hash in some stretch, or a shingle if the item is short."""
+        values, items = self.short
+        left, right = np.searchsorted(values, shingles), np.searchsorted(values, shingles, side="right")
+        hits = np.flatnonzero(right > left)
+        for hit, number in zip(hits, np.searchsorted(bounds, hits, side="right") - 1):
+            for item in items[left[hit]:right[hit]]:
+                yield int(number), int(item)
+        if not self.classes:
+            return
         levels = []
         for level in range(max(self.classes) + 1):
             # Blocks of the class's size; two neighbours of the same text make a stretch.

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from corpus_pipeline import known_language
 from ledgerline.llm.bpe import decode_column, encode_column
-from ledgerline.llm.contained_items import contained_items
+from ledgerline.llm.contained_items import ItemIndex, contained_items
 from ledgerline.llm.jobs import word_vocabulary
 from ledgerline.llm.languages import identify_language, language_profiles
 from ledgerline.llm.near_duplicates import keep_one_per_class, near_duplicate_classes
@@ -83,6 +83,16 @@ def test_items_are_found_inside_long_documents(spark, docs):
     assert contained_items(items.limit(0)) is not None
 
 
+@pytest.mark.parametrize("size", [5, 6, 9, 12])
+def test_the_shortest_items_are_never_missed(size):
+    rng = random.Random(size)
+    text = lambda n: " ".join(str(rng.randrange(10 ** 6)) for _ in range(n))
+    items = [text(size) for _ in range(400)]
+    texts = [f"{text(100 * (n % 2))} {item} {text(100)}".encode() for n, item in enumerate(items)]
+    index = ItemIndex(list(range(400)), [item.encode() for item in items], 0.8, 0.9999)
+    assert index.find(texts) == [[(n, 1.0)] for n in range(400)]
+
+
 def test_languages_by_profile(spark):
     english, german = "the thing that they think through", "die schöne zeit und nicht schlecht"
     rows = [(1, english, "en"), (2, german, "de"), (3, english, None), (4, None, "en"), (5, "123 !?", "de"), (6, "", None), (7, "nicht die Zeit", None)]
