@@ -1,10 +1,9 @@
-"""Documents that share most of their word shingles, found by a MinHash forest.
+"""Documents that share most of their word shingles, found by banded min-hashes.
 
-Every tree of the forest sorts documents by a signature of several min-hashes; two
-documents meet in a tree if their signatures agree in a prefix. The prefix is shortened
-from the full signature until pairs at the threshold are found with the wanted recall.
-Documents that meet anywhere form a candidate group, and only there are shingle sets
-compared exactly.
+Every document has several bands (trees) of min-hashes; two documents meet if all min-hashes of
+a band agree. The number of min-hashes in a band is the largest that still finds pairs at the
+threshold with the wanted recall. Documents that meet anywhere form a candidate group, and only
+there are shingle sets compared exactly.
 """
 
 from __future__ import annotations
