@@ -11,11 +11,14 @@ from pyspark.sql import functions as F
 from ledgerline.llm.bpe import decode_column, encode_column
 from ledgerline.llm.contained_items import contained_items
 from ledgerline.llm.flat_words import short_batches
+from ledgerline.llm.hash_tree import audit_records, record_digest
 from ledgerline.llm.languages import identify_language, language_profiles
 from ledgerline.llm.main_text import main_text
 from ledgerline.llm.near_duplicates import near_duplicate_classes
 from ledgerline.llm.neighbours import nearest
+from ledgerline.llm.periodic_runs import periodic_runs
 from ledgerline.llm.repeated_passages import remove_repeats
+from ledgerline.llm.secrets import NOVEL, identifier_dictionary, secret_spans
 from ledgerline.llm.sharding import assign_shards
 from ledgerline.llm.text_scores import score_texts
 from ledgerline.llm.web_archives import read_packages, write_packages
@@ -106,3 +109,42 @@ def page_texts(spark: SparkSession, root: str) -> DataFrame:
     """The main text of every page and its length."""
     pages = table(spark, root, "pages").select("page_id", "url", main_text("html").alias("text"))
     return pages.withColumn("n_chars", F.char_length("text").cast("long"))
+
+
+def audited_documents(documents: DataFrame, presented_text: str) -> DataFrame:
+    """Seal all documents under one root, then check each as it is presented later.
+
+    ``presented_text`` names the column with the text of the copy under check; its other
+    values are those of the sealed document. Each language has a tree of its own.
+    """
+    digest = lambda text: record_digest("doc_id", "source", "lang", "n_chars", text)
+    return audit_records(documents, "doc_id", digest("text"), digest(presented_text), F.col("lang"))
+
+
+def documents_without_loops(documents: DataFrame) -> DataFrame:
+    """Every document's runs of repeated phrases, the most repeated one, and a digest of what is left.
+
+    ``exponent_milli`` is the number of periods in thousandths, rounded down. Where several runs hold equally
+    many periods, the first one counts, and of those the one with the shortest period.
+    """
+    found = documents.select("doc_id", periodic_runs("text").alias("found")).select("doc_id", "found.runs", "found.text")
+    more = lambda best, run: run["length"] * best["period"] > best["length"] * run["period"]
+    best = F.aggregate("runs", F.try_element_at("runs", F.lit(1)), lambda best, run: F.when(more(best, run), run).otherwise(best))
+    listed = F.transform("runs", lambda r: F.concat_ws(",", r["start"], r["length"], r["period"]))
+    digest = lambda text: F.sha2(text.cast("binary"), 256)
+    return (found.withColumn("best", best)
+            .select("doc_id", F.size("runs").cast("long").alias("n_runs"), "best.start", "best.length", "best.period",
+                    F.expr("1000 * best.length DIV best.period").alias("exponent_milli"),
+                    digest(F.array_join(F.transform(listed, lambda line: F.concat(line, F.lit("\n"))), "")).alias("runs_sha256"),
+                    digest(F.col("text")).alias("collapsed_sha256")))
+
+
+def document_secrets(spark: SparkSession, root: str) -> DataFrame:
+    """How many credentials of each known form every document holds, and where these and further ones stand."""
+    documents = table(spark, root, "documents").select("doc_id", "text")
+    found = documents.select("doc_id", secret_spans("text", identifier_dictionary(documents)).alias("found"))
+    known = F.filter("found", lambda s: s["kind"] != NOVEL)
+    listed = lambda spans: F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
+    number = lambda kind: F.size(F.filter("found", lambda s: s["kind"] == kind)).cast("long")
+    return found.select("doc_id", *(number(kind).alias(f"n_{kind}") for kind in ("assign", "access", "hex")),
+                        F.sha2(listed(known).cast("binary"), 256).alias("base_sha256"), listed(F.col("found")).alias("spans"))
