@@ -91,3 +91,7 @@ class Bank:
         """One row per (loan, date): the last delivery (restatements win)."""
         return last_delivery(self.raw.loan_snapshots, ["loan_id", "snapshot_date"])
 
+    @cached_property
+    def account_statuses(self) -> DataFrame:
+        """One status per (account, date): the last delivery."""
+        return last_delivery(self.raw.account_status_history, ["account_id", "snapshot_date"])

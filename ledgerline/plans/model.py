@@ -97,18 +97,21 @@ def out_of_time_auc(features: DataFrame, scored: DataFrame, cutoff: dt.date = TR
                                          metricName="areaUnderROC").evaluate(test)
 
 
-def default_risk_model(spark: SparkSession, root: str, cutoff: dt.date = TRAIN_CUTOFF) -> DataFrame:
-    """Train on labelled snapshots up to the cut-off and score every (loan, date).
+def score_by_default_model(features: DataFrame, cutoff: dt.date = TRAIN_CUTOFF) -> DataFrame:
+    """Train on the labelled rows of ``features`` up to the cut-off and score every row.
 
     When the training window holds fewer than two label classes no model can be
     fitted; every row then gets the observed training default rate (0 without
     labelled rows), which keeps the output complete and in range.
     """
-    features = materialize(build_model_features(Bank(spark, root)), "model_features")
     train = features.filter(F.col("label").isNotNull() & (F.col("snapshot_date") <= F.lit(cutoff)))
     stats = train.agg(F.count_distinct("label").alias("classes"), F.avg("label").alias("rate")).first()
     if stats["classes"] < 2:
         rate = float(stats["rate"] or 0.0)
         return features.select("loan_id", "snapshot_date", F.lit(rate).alias("default_probability"))
-    model = train_default_model(features, cutoff)
-    return score_default_model(model, features)
+    return score_default_model(train_default_model(features, cutoff), features)
+
+
+def default_risk_model(spark: SparkSession, root: str, cutoff: dt.date = TRAIN_CUTOFF) -> DataFrame:
+    """Train on labelled snapshots up to the cut-off and score every (loan, date)."""
+    return score_by_default_model(materialize(build_model_features(Bank(spark, root)), "model_features"), cutoff)

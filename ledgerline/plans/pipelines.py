@@ -199,9 +199,10 @@ def run_gold(spark: SparkSession, root: str, out_dir: str, seed: int = 0, run_ti
 
 
 def gold_build(spark: SparkSession, root: str, out_dir: str | None = None, seed: int = 0,
-               run_time: dt.datetime | None = None) -> DataFrame:
-    """Full batch run; returns one row per published table with its row count."""
-    counts, _ = run_gold(spark, root, _out(spark, out_dir, "gold"), seed, run_time)
+               run_time: dt.datetime | None = None, first_day: dt.date = CALENDAR_START,
+               last_day: dt.date = CALENDAR_END - dt.timedelta(days=1)) -> DataFrame:
+    """Full batch run with a calendar from ``first_day`` to ``last_day``; one row per published table with its row count."""
+    counts, _ = run_gold(spark, root, _out(spark, out_dir, "gold"), seed, run_time, first_day=first_day, last_day=last_day)
     return counts
 
 
@@ -296,14 +297,15 @@ FROM (
 
 
 def publish_warehouse(spark: SparkSession, root: str, database: str = "analytics",
-                      location: str | None = None) -> DataFrame:
+                      location: str | None = None, tables_under: str | None = None) -> DataFrame:
     """Create ``database`` if missing, replace its seven typed tables and four views.
 
     A database created here gets its own folder (``location``, by default a new
     run folder under the shared checkpoint folder), so table folders left by an
     earlier catalog never collide with the new tables. Surrogate keys are dense
     from 1 and depend only on the data, so every run over the same input publishes
-    the same keys. Returns each object with its row count.
+    the same keys. Returns each object with its row count. With ``tables_under``, a folder not used before,
+    the tables lie there, and publishing again elsewhere leaves their files alone.
     """
     if not spark.catalog.databaseExists(database):
         location = location or f"{shared_dir(spark).rstrip('/')}/warehouse/{runs.new_run_id()}/{database}.db"
@@ -312,7 +314,8 @@ def publish_warehouse(spark: SparkSession, root: str, database: str = "analytics
         bank = Bank(spark, root)
         bank = bank.with_clean(materialize(bank.silver_transactions, "clean_transactions"))
         for name, frame in warehouse_tables(bank).items():
-            frame.write.mode("overwrite").saveAsTable(f"{database}.{name}")
+            place = {"path": f"{tables_under}/{name}"} if tables_under else {}
+            frame.write.mode("overwrite").options(**place).saveAsTable(f"{database}.{name}")
     for name, sql in view_sql(database).items():
         spark.sql(f"CREATE OR REPLACE VIEW {database}.{name} AS {sql}")
     rows = [(name, "table", spark.table(f"{database}.{name}").count()) for name in WAREHOUSE_TABLES]

@@ -54,6 +54,10 @@ BALANCE_SNAPSHOTS = _schema(
     ("ingest_seq", T.LongType()),
 )
 
+ACCOUNT_STATUS_HISTORY = _schema(
+    ("account_id", T.StringType()), ("snapshot_date", T.DateType()), ("status", T.StringType()), ("ingest_seq", T.LongType()),
+)
+
 REGION_ACCESS = _schema(("user_name", T.StringType()), ("region", T.StringType()))
 
 RAW_TABLES = {
@@ -63,5 +67,6 @@ RAW_TABLES = {
     "loan_snapshots": LOAN_SNAPSHOTS,
     "account_transactions": TRANSACTIONS,
     "balance_snapshots": BALANCE_SNAPSHOTS,
+    "account_status_history": ACCOUNT_STATUS_HISTORY,
     "region_access": REGION_ACCESS,
 }

@@ -2,12 +2,13 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 
 from ledgerline import schemas
-from ledgerline.sources.files import read_csv
+from ledgerline.sources.files import read_csv, write_parquet_tables
 
 
 def read_raw(spark: SparkSession, root: str, name: str, fmt: str = "parquet") -> DataFrame:
@@ -23,6 +24,24 @@ def read_raw(spark: SparkSession, root: str, name: str, fmt: str = "parquet") ->
     return spark.read.schema(schema).parquet(path)
 
 
+EXTRACTS = ("customers", "accounts", "loans", "account_transactions", "balance_snapshots")
+
+
+def load_csv_extracts(spark: SparkSession, delivery: str, target: str, names: Sequence[str] = EXTRACTS) -> dict[str, DataFrame]:
+    """Load delivered CSV extracts ``<delivery>/<name>.csv`` into typed Parquet tables under ``target``.
+
+    All headers are checked before anything is written, so a delivery that lacks a column loads nothing; the
+    ``ValueError`` names the column. Returns the loaded tables by name.
+    """
+    return load_tables({name: read_raw(spark, delivery, name, "csv") for name in names}, target)
+
+
+def load_tables(frames: dict[str, DataFrame], target: str) -> dict[str, DataFrame]:
+    """Write each frame below ``target`` and read it back, with the types it had."""
+    paths = write_parquet_tables(frames, target)
+    return {name: frame.sparkSession.read.schema(frame.schema).parquet(paths[name]) for name, frame in frames.items()}
+
+
 class RawTables:
     """The raw extracts of one delivery, each read once per job.
 
@@ -62,6 +81,10 @@ class RawTables:
     def balance_snapshots(self) -> DataFrame:
         return self.table("balance_snapshots")
 
+    @cached_property
+    def account_status_history(self) -> DataFrame:
+        return self.table("account_status_history")
+
     @cached_property
     def region_access(self) -> DataFrame:
         return self.table("region_access")

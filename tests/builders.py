@@ -41,7 +41,7 @@ def account(aid, cid, opening=100, open_date=dt.date(2020, 1, 1)):
 
 
 def write_bank(spark, folder, customers=(), accounts=(), transactions=(), balances=(), loans=(), loan_snaps=(),
-               access=()):
+               access=(), statuses=()):
     write_raw(spark, folder, "customers", list(customers))
     write_raw(spark, folder, "accounts", list(accounts))
     write_raw(spark, folder, "account_transactions", list(transactions))
@@ -49,3 +49,4 @@ def write_bank(spark, folder, customers=(), accounts=(), transactions=(), balanc
     write_raw(spark, folder, "loans", list(loans))
     write_raw(spark, folder, "loan_snapshots", list(loan_snaps))
     write_raw(spark, folder, "region_access", list(access))
+    write_raw(spark, folder, "account_status_history", list(statuses))

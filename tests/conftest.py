@@ -7,7 +7,7 @@ import pytest
 from ledgerline.session import build_session
 
 RAW_TABLES = ("customers", "accounts", "loans", "loan_snapshots", "account_transactions", "balance_snapshots",
-              "region_access")
+              "account_status_history", "region_access")
 
 
 def data_root() -> str:

@@ -2,6 +2,7 @@
 
 import datetime as dt
 import os
+import random
 from decimal import Decimal
 
 import pytest
@@ -12,13 +13,14 @@ from ledgerline.operators.lineage import materialize, temporary_tables
 from ledgerline.plans.bank import Bank
 from ledgerline.plans.cashflow import monthly_cashflow
 from ledgerline.plans.ledger import balance_reconciliation
-from ledgerline.plans.pipelines import (bronze_ingest, land_bronze, publish_warehouse, published_warehouse_checks,
+from ledgerline.plans.pipelines import (bronze_ingest, gold_build, land_bronze, publish_warehouse, published_warehouse_checks,
                                         read_bronze, run_gold, run_silver)
 from ledgerline.plans.quality import data_quality_report, warehouse_validation_checks
 from ledgerline.plans.risk import customer_risk_ranking, executive_risk_mi
 from ledgerline.schemas import CUSTOMERS, RAW_TABLES
 from ledgerline.session import output_dir
 from ledgerline.sources import files, runs
+from ledgerline.sources.raw import EXTRACTS, load_csv_extracts
 from tests.builders import account, customer, money, tx, write_bank
 from tests.conftest import data_root
 
@@ -152,6 +154,43 @@ def test_csv_columns_are_found_by_name(spark, scratch):
         files.read_csv(spark, path, spark.createDataFrame([], schema + ", limit_eur int").schema)
 
 
+def test_csv_text_survives_quotes_backslashes_and_line_breaks(spark, scratch):
+    rng = random.Random(1)
+    texts = ["say \"hi\"", "a\nb", "a\r\nb\r", "back\\", "\\\"", ",", " outer ", "\"", "#x", "é;'"]
+    texts += ["".join(rng.choice("a\",\\\n\r\t é'") for _ in range(rng.randint(1, 8))) for _ in range(500)]
+    rows = spark.createDataFrame([*enumerate(texts), (-1, ""), (-2, None)], "i int, text string")
+    path = os.path.join(scratch, "texts")
+    files.write_csv(rows.repartition(3), path)
+    want = dict(enumerate(texts)) | {-1: None, -2: None}
+    assert {r.i: r.text for r in files.read_csv(spark, path, rows.schema).collect()} == want
+    assert {r.i: r.text for r in files.read_csv(spark, path).collect()} == want
+
+
+def test_csv_extracts_load_by_header_or_not_at_all(spark, scratch):
+    stamp = dt.datetime(2025, 3, 30, 1, 30, 0, 123456)
+    delivered = os.path.join(scratch, "delivered")
+    for name in EXTRACTS:
+        table = spark.createDataFrame([], RAW_TABLES[name])
+        if name == "account_transactions":
+            # Made-up transaction with a line break in its category.
+            table = spark.createDataFrame([("T1", "A1", "n/a", "Debit", "a\n\"b\"", Decimal("-1.10"), None, "  ", 0, stamp, 2 ** 40)] * 2, table.schema)
+        files.write_csv(table.select(F.lit("x,y").alias("note"), *reversed(table.columns)), os.path.join(delivered, f"{name}.csv"))
+    loaded = load_csv_extracts(spark, delivered, os.path.join(scratch, "loaded"))
+    assert {name: frame.schema for name, frame in loaded.items()} == {name: RAW_TABLES[name] for name in EXTRACTS}
+    row = loaded["account_transactions"].first()
+    assert loaded["account_transactions"].count() == 2
+    assert (row.category, row.amount, row.channel, row.received_at, row.ingest_seq) == ("a\n\"b\"", Decimal("-1.10"), "  ", stamp, 2 ** 40)
+    files.write_csv(spark.createDataFrame([("L1",)], "loan_id string"), os.path.join(delivered, "loans.csv"), mode="overwrite")
+    with pytest.raises(ValueError, match="credit_limit"):
+        load_csv_extracts(spark, delivered, os.path.join(scratch, "again"))
+    assert not os.path.exists(os.path.join(scratch, "again"))
+
+
+def test_gold_calendar_bounds(spark, scratch):
+    counts = {r.table_name: r.rows for r in gold_build(spark, _root(), scratch, first_day=dt.date(2025, 1, 30), last_day=dt.date(2025, 2, 2)).collect()}
+    assert counts["dim_date"] == 4
+
+
 def test_csv_and_json_round_trips(spark, scratch):
     customers = spark.read.schema(CUSTOMERS).parquet(os.path.join(_root(), "customers.parquet"))
     path = os.path.join(scratch, "customers_csv")
