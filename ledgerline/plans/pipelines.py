@@ -18,7 +18,8 @@ from ledgerline.operators.lineage import materialize, temporary_tables
 from ledgerline.plans.bank import Bank
 from ledgerline.plans.ledger import build_reconciliation
 from ledgerline.plans.quality import build_data_quality_report
-from ledgerline.plans.risk import build_customer_risk_profile, build_customer_risk_ranking, build_fact_loan_snapshot
+from ledgerline.plans.risk import (build_customer_risk_profile, build_customer_risk_ranking, build_fact_loan_snapshot,
+                                   build_scored_loan_snapshots)
 from ledgerline.plans.star import (CALENDAR_END, CALENDAR_START, build_date_dimension, build_dim_account,
                                    build_dim_customer, build_dim_risk_band, build_fact_balance_snapshot,
                                    build_fact_transaction)
@@ -223,7 +224,9 @@ def warehouse_tables(bank: Bank) -> dict[str, DataFrame]:
     customers = build_dim_customer(bank)
     accounts = build_dim_account(bank, customers)
     source_rows = bank.valid_customers.groupBy("customer_id").agg(F.count(F.lit(1)).alias("source_rows"))
-    ranks = build_customer_risk_ranking(bank).select("customer_id", "risk_rank", "risk_ventile")
+    # Both the ranking and the loan fact need every snapshot's score.
+    scored = materialize(build_scored_loan_snapshots(bank), "scored_snapshots")
+    ranks = build_customer_risk_ranking(bank, scored=scored).select("customer_id", "risk_rank", "risk_ventile")
     undated = (bank.silver_transactions.filter(F.col("transaction_date").isNull() & (F.col("is_reversed") == 0))
                .groupBy("account_id").agg(F.sum("amount").cast(MONEY).alias("undated_movement")))
     return {
@@ -232,7 +235,7 @@ def warehouse_tables(bank: Bank) -> dict[str, DataFrame]:
         "dim_account": accounts.join(undated, "account_id", "left"),
         "dim_risk_band": build_dim_risk_band(bank.spark),
         "fact_transaction": build_fact_transaction(bank, accounts),
-        "fact_loan_snapshot": build_fact_loan_snapshot(bank, customers),
+        "fact_loan_snapshot": build_fact_loan_snapshot(bank, customers, scored=scored),
         "fact_balance_snapshot": build_fact_balance_snapshot(bank, accounts),
     }
 

@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from decimal import Decimal
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, Observation, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ledgerline.functions.columns import date_key, inflow, outflow, year_month
@@ -168,10 +168,13 @@ def build_scored_loan_snapshots(bank: Bank, weights: ScoreWeights = DEFAULT_WEIG
 
 
 def build_fact_loan_snapshot(bank: Bank, customers: DataFrame | None = None,
-                             weights: ScoreWeights = DEFAULT_WEIGHTS) -> DataFrame:
-    """Loan snapshot fact keyed 1..N by (loan, date) with customer key, score and band key."""
+                             weights: ScoreWeights = DEFAULT_WEIGHTS, scored: DataFrame | None = None) -> DataFrame:
+    """Loan snapshot fact keyed 1..N by (loan, date) with customer key, score and band key.
+
+    ``scored`` optionally supplies the scored snapshots, say, a written table.
+    """
     customers = customers if customers is not None else customer_keys(bank)
-    scored = build_scored_loan_snapshots(bank, weights).select(
+    scored = (scored if scored is not None else build_scored_loan_snapshots(bank, weights)).select(
         "loan_id", "customer_id", "snapshot_date", "outstanding_balance", "credit_limit", "utilisation_ratio",
         "days_past_due", "missed_payments_12m", "risk_score", "risk_band_key")
     keyed = with_surrogate_key(scored, ["loan_id", "snapshot_date"], "loan_snapshot_key")
@@ -205,17 +208,23 @@ RANKING_COLUMNS = ["customer_id", "region", "segment", "outstanding_balance", "u
                    "missed_payments_12m", "risk_score", "risk_band", "risk_rank", "risk_ventile", "top_5pct_flag"]
 
 
-def build_scored_customers(bank: Bank, weights: ScoreWeights = DEFAULT_WEIGHTS) -> DataFrame:
-    """Latest loan of each valid customer, where it can be scored, with its band."""
-    latest = score_snapshots(bank, build_latest_loan_snapshot(bank), weights)
+def build_scored_customers(bank: Bank, weights: ScoreWeights = DEFAULT_WEIGHTS, scored: DataFrame | None = None) -> DataFrame:
+    """Latest loan of each valid customer, where it can be scored, with its band.
+
+    With ``scored``, all scored snapshots, the latest is picked from them; otherwise only the latest is scored.
+    """
+    if scored is not None:
+        latest = keep_by_order(scored, ["customer_id"], ["snapshot_date", "loan_id"], "max")
+    else:
+        latest = score_snapshots(bank, build_latest_loan_snapshot(bank), weights)
     return (latest.filter(F.col("risk_band_key").isNotNull())
             .join(bank.customers.select("customer_id", "region", "segment"), "customer_id")
             .withColumn("risk_band", band_of_key("risk_band_key")))
 
 
-def build_customer_risk_ranking(bank: Bank, weights: ScoreWeights = DEFAULT_WEIGHTS) -> DataFrame:
+def build_customer_risk_ranking(bank: Bank, weights: ScoreWeights = DEFAULT_WEIGHTS, scored: DataFrame | None = None) -> DataFrame:
     """The scored customers with dense rank, ventile and top-5% flag."""
-    rows = build_scored_customers(bank, weights)
+    rows = build_scored_customers(bank, weights, scored)
     order = [F.col("risk_score").desc(), F.col("outstanding_balance").desc(), F.col("customer_id").asc()]
     ordered = with_row_count(ordinal_rank(rows, order, "_ordinal"), "_total")
     ordered = dense_rank(ordered, "risk_score", descending=True, name="risk_rank", max_distinct=SCORE_DOMAIN)
@@ -230,18 +239,26 @@ def customer_risk_ranking(spark: SparkSession, root: str) -> DataFrame:
     return build_customer_risk_ranking(Bank(spark, root))
 
 
-def build_top_risk_extract(ranking: DataFrame, limit: int = 50) -> DataFrame:
-    """Up to ``limit`` flagged customers in rank order (a top-k, so a bounded sort)."""
-    order = [F.col("risk_rank").asc(), F.col("outstanding_balance").desc(), F.col("customer_id").asc()]
-    top = ranking.filter(F.col("top_5pct_flag") == 1).orderBy(*order).limit(limit)
-    return top.select(F.row_number().over(Window.orderBy(*order)).cast("int").alias("position"),
-                      "customer_id", "region", "segment", "outstanding_balance", "risk_score", "risk_band",
-                      "risk_rank")
+def build_top_risk_extract(customers: DataFrame, limit: int = 50) -> DataFrame:
+    """Up to ``limit`` customers of the first ventile, in rank order.
+
+    ``customers`` are the scored ones (see :func:`build_scored_customers`). They are counted in the pass that finds
+    the top rows, and nobody ranks above those, so their ranks follow from themselves: no global sort is needed.
+    """
+    seen = Observation()
+    order = [F.col("risk_score").desc(), F.col("outstanding_balance").desc(), F.col("customer_id").asc()]
+    wanted = customers.select("customer_id", "region", "segment", "outstanding_balance", "risk_score", "risk_band")
+    top = wanted.observe(seen, F.count(F.lit(1)).alias("rows")).orderBy(*order).limit(limit)
+    rows = top.collect()
+    first_ventile = -(-seen.get["rows"] // VENTILES)
+    kept = customers.sparkSession.createDataFrame(rows[:first_ventile], wanted.schema)
+    return kept.select(F.row_number().over(Window.orderBy(*order)).cast("int").alias("position"), *wanted.columns,
+                       F.dense_rank().over(Window.orderBy(order[0])).alias("risk_rank"))
 
 
 def top_risk_extract(spark: SparkSession, root: str) -> DataFrame:
     """Review list: up to 50 flagged top-5% customers in rank order."""
-    return build_top_risk_extract(build_customer_risk_ranking(Bank(spark, root)))
+    return build_top_risk_extract(build_scored_customers(Bank(spark, root)))
 
 
 def arrears_exposure(balance: str = "outstanding_balance", dpd: str = "days_past_due"):

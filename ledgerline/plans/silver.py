@@ -3,7 +3,7 @@ duplicate listing and schema enforcement with a quarantine."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerline.functions.columns import impute_blank, is_blank, parse_iso_date
@@ -98,13 +98,15 @@ def schema_enforcement(spark: SparkSession, root: str, out_dir: str | None = Non
     out_dir = out_dir or f"{output_dir(spark)}/schema_enforcement"
     run_id = runs.new_run_id()
     folder = runs.run_dir(out_dir, run_id)
-    tx = RawTables(spark, root).transactions
+    read, counts = Observation(), {}
+    tx = RawTables(spark, root).transactions.observe(read, F.count(F.lit(1)).alias("rows"))
     written = {}
     for name, rows in zip(("silver", "quarantine"), enforce_schema(tx)):
-        rows.write.mode("errorifexists").parquet(f"{folder}/{name}")
+        kept = Observation()
+        rows.observe(kept, F.count(F.lit(1)).alias("rows")).write.mode("errorifexists").parquet(f"{folder}/{name}")
+        counts[name] = kept.get["rows"]
         written[name] = spark.read.schema(rows.schema).parquet(f"{folder}/{name}")
-    counts = {name: rows.count() for name, rows in written.items()}
-    if sum(counts.values()) != tx.count():
+    if sum(counts.values()) != read.get["rows"]:
         raise RuntimeError(f"schema enforcement lost or repeated rows: {counts}")
     runs.publish(spark, out_dir, run_id)
     return written["quarantine"].select("ingest_seq", "transaction_id", "reasons")

@@ -18,40 +18,47 @@ from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from ledgerline.operators.cleaning import last_delivery
+from ledgerline.operators.lineage import materialize, temporary_tables
 from ledgerline.schemas import BALANCE_SNAPSHOTS, LOAN_SNAPSHOTS
 from ledgerline.session import shared_dir
 from ledgerline.sources import runs
 
 BUCKET = "_bucket"
 DEFAULT_BUCKETS = 1
+ROWS_PER_FILE = 1_000_000
 
 
 def upsert_latest(updates: DataFrame, target_dir: str, keys: Sequence[str], seq: str = "ingest_seq",
-                  buckets: int = DEFAULT_BUCKETS, date_key: str = "snapshot_date") -> None:
+                  buckets: int = DEFAULT_BUCKETS, date_key: str = "snapshot_date", rows_per_file: int = ROWS_PER_FILE) -> None:
     """Merge ``updates`` into the table at ``target_dir`` (highest ``seq`` per key wins).
 
     ``date_key`` must be one of ``keys``; it and a hash bucket of the key are the
     partition columns, so only partitions present in the batch are read and
-    replaced. One bucket per date suits monthly snapshots; raise ``buckets`` when a
-    single date is too large to rewrite at once.
+    replaced. One bucket per date suits monthly snapshots; with more, a small restatement rewrites less
+    of its date. A target must keep its number. The batch is written once before it is merged, and a date
+    is rewritten by as many tasks as it has ``rows_per_file``, whatever its buckets.
     """
     spark = updates.sparkSession
     keys = list(keys)
     parts = [date_key, BUCKET]
-    best = last_delivery(updates, keys, seq).withColumn(BUCKET, F.pmod(F.xxhash64(*keys), F.lit(buckets)))
-    merged = best
-    if runs.exists(spark, target_dir):
-        # The touched partitions: at most (dates in the batch) x buckets values.
-        touched = best.select(*parts).distinct()
-        dates = [r[0] for r in touched.select(date_key).distinct().collect()]
-        if not dates:
-            return
-        # The schema is given: after an empty first delivery there is no file to take it from.
-        current = (spark.read.schema(best.schema).parquet(target_dir).filter(F.col(date_key).isin(dates))
-                   .join(F.broadcast(touched), parts, "left_semi"))
-        merged = last_delivery(current.unionByName(best), keys + [BUCKET], seq)
-    (merged.repartition(*parts).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy(*parts).parquet(target_dir))
+    with temporary_tables(spark):
+        best = materialize(last_delivery(updates, keys, seq).withColumn(BUCKET, F.pmod(F.xxhash64(*keys), F.lit(buckets))), "delivery")
+        merged = best
+        if runs.exists(spark, target_dir):
+            # The touched partitions: at most (dates in the batch) x buckets values.
+            touched = best.select(*parts).distinct()
+            dates = [r[0] for r in touched.select(date_key).distinct().collect()]
+            if not dates:
+                return
+            # The schema is given: after an empty first delivery there is no file to take it from.
+            current = (spark.read.schema(best.schema).parquet(target_dir).filter(F.col(date_key).isin(dates))
+                       .join(F.broadcast(touched), parts, "left_semi"))
+            merged = current.unionByName(best)
+        files = [-(-r["count"] // rows_per_file) for r in merged.groupBy(date_key).count().collect()]
+        # The salt deals the keys of a date over its files.
+        salt = F.pmod(F.xxhash64(F.lit("file"), *keys), F.lit(max(files, default=1)))
+        (last_delivery(merged, keys + [BUCKET], seq).repartition(sum(files) or 1, *parts, salt)
+         .write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(*parts).parquet(target_dir))
 
 
 def start_snapshot_upsert(spark: SparkSession, source_dir: str, target_dir: str, checkpoint_dir: str,

@@ -9,8 +9,9 @@ never rescans the target. Every emitted key is classified:
   removed from the partition that held it and the new winner is written;
 * otherwise (a later copy or re-delivery): nothing changes.
 
-The target is partitioned by the micro-batch (epoch) that wrote each row and every
-write replaces exactly one partition, so replaying a batch after a crash rewrites
+The target is partitioned by the micro-batch (epoch) that wrote each row and by a hash
+bucket of its ID; a large batch has many buckets. An earlier arrival rewrites only the
+bucket that held its transaction, and replaying a batch after a crash rewrites
 the same partitions with the same rows. Progress and state live in the checkpoint.
 """
 
@@ -28,7 +29,8 @@ from ledgerline.sources import runs
 
 SILVER_COLUMNS = ["transaction_id", "account_id", "transaction_date", "transaction_type", "category", "amount",
                   "channel", "is_reversed", "ingest_seq"]
-EPOCH = "_epoch"
+EPOCH, BUCKET = "_epoch", "_bucket"
+ROWS_PER_BUCKET = 500_000
 ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
 
@@ -71,8 +73,13 @@ def _silver_rows(winners: DataFrame) -> DataFrame:
         F.col("_w.ingest_seq").alias("ingest_seq"))
 
 
-def apply_batch(target_dir: str):
-    """foreachBatch function merging one micro-batch of winners into the target."""
+def apply_batch(target_dir: str, rows_per_bucket: int = ROWS_PER_BUCKET):
+    """foreachBatch function merging one micro-batch of winners into the target.
+
+    The batch is cut into buckets of about ``rows_per_bucket`` rows; a batch holds the same rows
+    when it is replayed, and so the same buckets.
+    """
+    parts = [EPOCH, BUCKET]
 
     def merge(batch: DataFrame, epoch_id: int) -> None:
         spark = batch.sparkSession
@@ -84,21 +91,26 @@ def apply_batch(target_dir: str):
             replacing = changed.filter(F.col("_replaces")).select("transaction_id")
             if runs.exists(spark, target_dir) and not replacing.isEmpty():
                 current = spark.read.schema(SILVER_SCHEMA).parquet(target_dir)
-                stale = current.join(replacing, "transaction_id", "left_semi").select(EPOCH).distinct()
-                epochs = [r[0] for r in stale.filter(F.col(EPOCH) != epoch_id).collect()]
-                if epochs:
-                    kept = current.filter(F.col(EPOCH).isin(epochs)).join(replacing, "transaction_id", "left_anti")
-                    filled = {r[0] for r in kept.select(EPOCH).distinct().collect()}
+                stale = (current.join(replacing, "transaction_id", "left_semi").filter(F.col(EPOCH) != epoch_id)
+                         .select(*parts).distinct())
+                held = [tuple(r) for r in stale.collect()]
+                if held:
+                    touched = spark.createDataFrame(held, f"{EPOCH} long, {BUCKET} int")
+                    kept = (current.join(F.broadcast(touched), parts, "left_semi")
+                            .join(replacing, "transaction_id", "left_anti"))
+                    filled = {tuple(r) for r in kept.select(*parts).distinct().collect()}
                     # Overwriting leaves a partition alone that gets no rows; a blank row takes the
                     # place of the last one that was replaced, and readers skip it.
-                    emptied = [(e,) for e in epochs if e not in filled]
+                    emptied = [place for place in held if place not in filled]
                     if emptied:
-                        kept = kept.unionByName(spark.createDataFrame(emptied, f"{EPOCH} long"), allowMissingColumns=True)
-                    (kept.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-                     .partitionBy(EPOCH).parquet(target_dir))
-            rows = _silver_rows(changed).withColumn(EPOCH, F.lit(epoch_id).cast("long"))
-            (rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-             .partitionBy(EPOCH).parquet(target_dir))
+                        kept = kept.unionByName(spark.createDataFrame(emptied, touched.schema), allowMissingColumns=True)
+                    (kept.repartition(len(held), *parts).write.mode("overwrite")
+                     .option("partitionOverwriteMode", "dynamic").partitionBy(*parts).parquet(target_dir))
+            buckets = max(1, -(-changed.count() // rows_per_bucket))
+            bucket = F.pmod(F.xxhash64("transaction_id"), F.lit(buckets)).cast("int")
+            rows = _silver_rows(changed).withColumns({EPOCH: F.lit(epoch_id).cast("long"), BUCKET: bucket})
+            (rows.repartition(buckets, BUCKET).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+             .partitionBy(*parts).parquet(target_dir))
         finally:
             changed.unpersist()
 
@@ -119,7 +131,7 @@ def start_transaction_ingest(spark: SparkSession, source_dir: str, target_dir: s
 
 SILVER_SCHEMA = T.StructType([f for f in TRANSACTIONS if f.name in SILVER_COLUMNS and f.name != "transaction_date"]
                              + [T.StructField("transaction_date", T.DateType(), True),
-                                T.StructField(EPOCH, T.LongType(), True)])
+                                T.StructField(EPOCH, T.LongType(), True), T.StructField(BUCKET, T.IntegerType(), True)])
 
 
 def read_silver_transactions(spark: SparkSession, target_dir: str) -> DataFrame:

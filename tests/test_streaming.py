@@ -146,3 +146,35 @@ def test_upsert_after_an_empty_first_delivery(spark, scratch):
     upsert_latest(rows.limit(0), target, ["account_id", "snapshot_date"])
     upsert_latest(rows, target, ["account_id", "snapshot_date"])
     assert read_upserted(spark, target, ["account_id", "ingest_seq"], BALANCE_SNAPSHOTS).collect() == [("A1", 1)]
+
+
+def test_one_date_is_written_by_many_tasks(spark, scratch):
+    import datetime as dt
+
+    rows = spark.range(2000).select(F.lit(dt.date(2025, 1, 31)).alias("snapshot_date"), F.format_string("A%d", "id").alias("account_id"),
+                                    F.lit(1).cast("decimal(18,2)").alias("closing_balance"), F.col("id").alias("ingest_seq"))
+    target, keys = os.path.join(scratch, "balances"), ["account_id", "snapshot_date"]
+    for _ in range(2):
+        upsert_latest(rows, target, keys, rows_per_file=200)
+        table = spark.read.parquet(target)
+        sizes = [r["count"] for r in table.groupBy(F.input_file_name()).count().collect()]
+        assert table.count() == 2000 and len(sizes) >= 5 and max(sizes) < 1000
+
+
+def test_an_earlier_arrival_rewrites_only_its_bucket(spark, scratch):
+    # Made-up winners: 400 transactions, then an earlier delivery of one of them.
+    target = os.path.join(scratch, "silver")
+    merge = apply_batch(target, rows_per_bucket=50)
+    batch = lambda ids, seq, first, last: ids.selectExpr(
+        "format_string('T%d', id) AS transaction_id",
+        f"""struct({seq} AS ingest_seq, {last} AS _batch_time, 'A' AS account_id, '2025-01-01' AS transaction_date,
+                   'Credit' AS transaction_type, 'x' AS category, CAST(1 AS DECIMAL(18,2)) AS amount, 'App' AS channel,
+                   0 AS is_reversed) AS _w""",
+        f"{first} AS _first_seen", f"{last} AS _last_seen")
+    merge(batch(spark.range(400), "id + 1000", 1, 1), 0)
+    before = set(spark.read.parquet(target).inputFiles())
+    merge(batch(spark.range(7, 8), "id", 1, 2), 1)
+    after = set(spark.read.parquet(target).inputFiles())
+    assert len(before) == 8 and len(before - after) == 1 and len(after - before) == 2
+    rows = {r.transaction_id: r.ingest_seq for r in read_silver_transactions(spark, target).collect()}
+    assert len(rows) == 400 and rows["T7"] == 7 and rows["T8"] == 1008
