@@ -10,6 +10,7 @@ what the curves find is merged and ranked by the exact cosine.
 from __future__ import annotations
 
 from dataclasses import dataclass
+from functools import reduce
 
 import numpy as np
 import pandas as pd
@@ -20,6 +21,10 @@ from ledgerline.llm.hilbert import hilbert_key
 from ledgerline.operators.lineage import materialize
 
 
+# Cosines that agree to so many digits are ties: vectors of one direction but other lengths differ only by rounding.
+TIE_DIGITS = 12
+
+
 @dataclass(frozen=True)
 class CurveSettings:
     """``curves`` orderings of ``dimensions`` projected axes, each cut into ``ranges`` ranges.
@@ -79,21 +84,30 @@ def _usable(vector: str) -> Column:
     return v.isNotNull() & (F.size(v) > 0) & ~broken & F.exists(v, lambda x: x != 0)
 
 
+def _nearest_columns(score: np.ndarray, top: int) -> np.ndarray:
+    """The columns of the ``top`` largest values of each row; of equal ones those further left."""
+    last = -np.partition(-score, top - 1, axis=1)[:, top - 1:top]
+    above, equal = score > last, score == last
+    chosen = above | (equal & (np.cumsum(equal, axis=1) <= top - above.sum(axis=1, keepdims=True)))
+    return np.nonzero(chosen)[1].reshape(len(score), top)
+
+
 def _rank_block(keep: int):
     """Compare the queries of one block with its vectors; the best ``keep`` vectors of each query."""
     def rank(block: pd.DataFrame) -> pd.DataFrame:
-        asks, rows = block[block["query"]], block[~block["query"]]
+        # In the order of their ids, so that the first of several equally near vectors has the smallest id.
+        asks, rows = block[block["query"]], block[~block["query"]].sort_values("head")
         out = {"head": [], "found": [], "ids": [], "score": []}
         if len(asks) and len(rows):
             matrix = np.stack(rows["vector"].to_numpy()).astype(np.float64)
             matrix /= np.linalg.norm(matrix, axis=1, keepdims=True)
-            heads, found, ids = rows["head"].to_numpy(), rows["head"].to_numpy(), rows["ids"].to_numpy()
+            found, ids = rows["head"].to_numpy(), rows["ids"].to_numpy()
             ask_heads, ask_vectors = asks["head"].to_numpy(), asks["vector"].to_numpy()
             for start in range(0, len(asks), 256):
                 part = np.stack(ask_vectors[start:start + 256]).astype(np.float64)
                 score = (part / np.linalg.norm(part, axis=1, keepdims=True)) @ matrix.T
                 top = min(keep, score.shape[1])
-                best = np.argpartition(-score, top - 1, axis=1)[:, :top]
+                best = _nearest_columns(np.round(score, TIE_DIGITS), top)
                 out["head"].append(np.repeat(ask_heads[start:start + 256], top))
                 out["found"].append(found[best].ravel())
                 out["ids"].append(ids[best].ravel())
@@ -110,25 +124,28 @@ def nearest(vectors: DataFrame, is_query: Column, k: int = 5, key: str = "vec_id
 
     Returns ``query_id, rank, vec_id, score``, nearest first, ties to the smaller id;
     a query with fewer than ``k`` other vectors gets them all. Vectors that are NULL,
-    zero, hold NULL or non-finite components, or differ in length from the first of the
-    sample, take no part, nor do rows without a key. Equal vectors travel as one row
-    with their ``k + 1`` smallest ids, so a vector shared by many rows costs no more
-    than another.
+    zero, or hold NULL or non-finite components take no part, nor do rows without a key. Vectors
+    with different numbers of components can't be compared, so each number has a search of its own.
+    Equal vectors travel as one row with their ``k + 1`` smallest ids, so a vector shared by many rows costs
+    no more than another. Cosines that differ only by rounding are ties.
     """
-    spark = vectors.sparkSession
     usable = materialize(vectors.select(F.col(key).alias("id"), F.col(vector).alias("vector"),
                                         F.coalesce(is_query, F.lit(False)).alias("query"))
                          .filter(F.col("id").isNotNull() & _usable("vector")), "vectors")
-    result = "query_id long, rank int, vec_id long, score double"
+    sizes = usable.groupBy(F.size("vector").alias("width")).agg(F.count(F.lit(1)).alias("rows"), F.count_if("query").alias("queries"))
+    found = [_nearest_of_width(usable.filter(F.size("vector") == r["width"]), r["rows"], k, settings)
+             for r in sizes.filter("queries > 0").collect()]
+    if not found:
+        return vectors.sparkSession.createDataFrame([], "query_id long, rank int, vec_id long, score double")
+    return reduce(DataFrame.unionByName, found)
+
+
+def _nearest_of_width(usable: DataFrame, total: int, k: int, settings: CurveSettings) -> DataFrame:
+    """:func:`nearest` for ``total`` usable vectors of the same length."""
     sample = (usable.select("vector").orderBy(F.xxhash64("id"), "id").limit(settings.sample_rows)
               .toPandas()["vector"].to_list())
-    if not sample:
-        return spark.createDataFrame([], result)
-    width = len(sample[0])
-    usable = usable.filter(F.size("vector") == width)
-    total = usable.count()
     ranges = max(1, min(settings.ranges, total // settings.least_rows))
-    index = HilbertOrderings(np.stack([v for v in sample if len(v) == width]).astype(np.float64), ranges, settings)
+    index = HilbertOrderings(np.stack(sample).astype(np.float64), ranges, settings)
 
     @F.pandas_udf("array<int>")
     def on_curves(column: pd.Series) -> pd.Series:
@@ -161,11 +178,12 @@ def nearest(vectors: DataFrame, is_query: Column, k: int = 5, key: str = "vec_id
     found = (placed_rows.unionByName(placed_asks).groupBy("curve", "range", "row_block", "ask_block")
              .applyInPandas(_rank_block(k + 1), "head long, found long, ids array<long>, score double"))
 
-    best = Window.partitionBy("head").orderBy(F.desc("score"), "vec_id")
+    nearness = F.round("score", TIE_DIGITS).desc()
+    best = Window.partitionBy("head").orderBy(nearness, "vec_id")
     merged = (found.groupBy("head", "found").agg(F.max("score").alias("score"), F.any_value("ids").alias("ids"))
               .select("head", F.explode("ids").alias("vec_id"), "score")
               .withColumn("_n", F.row_number().over(best)).filter(F.col("_n") <= k + 1).drop("_n"))
-    own = Window.partitionBy("query_id", "head").orderBy(F.desc("score"), "vec_id")
+    own = Window.partitionBy("query_id", "head").orderBy(nearness, "vec_id")
     return (asking.join(asks, "vector").select(F.col("id").alias("query_id"), "head").join(merged, "head")
             .filter(F.col("vec_id") != F.col("query_id")).withColumn("rank", F.row_number().over(own))
             .filter(F.col("rank") <= k).select("query_id", "rank", F.col("vec_id").cast("long"), "score"))

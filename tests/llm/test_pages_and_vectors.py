@@ -64,19 +64,31 @@ def test_text_after_an_element_without_text_stays(element):
 
 
 def test_neighbours_reach_the_recall_of_brute_force(spark):
-    vectors = np.random.default_rng(2).normal(size=(3000, 24)).astype(np.float32)
+    # Enough rows for the full number of ranges, so the windows are as narrow as in any larger table.
+    vectors = np.random.default_rng(2).normal(size=(6000, 24)).astype(np.float32)
     vectors[100:400] = vectors[100]  # a large group of equal vectors
-    rows = [(i, v.tolist()) for i, v in enumerate(vectors)] + [(5000, None), (5050, [0.0] * 24), (5100, [float("nan")] * 24), (None, vectors[0].tolist())]
+    rows = [(i, v.tolist()) for i, v in enumerate(vectors)] + [(7000, None), (7050, [0.0] * 24), (7100, [float("nan")] * 24), (None, vectors[0].tolist())]
     found = nearest(spark.createDataFrame(rows, "vec_id long, embedding array<float>"), F.col("vec_id") % 50 == 0).toPandas()
     unit = vectors.astype(float) / np.linalg.norm(vectors.astype(float), axis=1, keepdims=True)
     hits = 0
-    for query in range(0, 3000, 50):
+    for query in range(0, 6000, 50):
         score = np.round(unit @ unit[query], 9)
         score[query] = -2
-        best = np.lexsort((np.arange(3000), -score))[:5]
+        best = np.lexsort((np.arange(6000), -score))[:5]
         got = found[found.query_id == query].sort_values("rank")
         hits += len(set(best) & set(got.vec_id))
         if 100 <= query < 400:
             assert got.vec_id.tolist() == best.tolist()
-    assert hits / 300 >= 0.9
-    assert set(found.query_id) == set(range(0, 3000, 50))
+    assert hits / 600 >= 0.9
+    assert set(found.query_id) == set(range(0, 6000, 50))
+
+
+def test_vectors_of_other_lengths_change_nothing_and_ties_go_to_small_ids(spark):
+    direction = np.random.default_rng(3).normal(size=8)
+    rows = [(i, (direction * (1 + i / 7)).tolist()) for i in range(40)]  # one direction, forty lengths
+    rows += [(100, [1.0, 2.0]), (101, [2.0, 1.0]), (150, [5.0])]
+    found = nearest(spark.createDataFrame(rows, "vec_id long, embedding array<double>"), F.col("vec_id").isin(0, 30, 100, 150)).collect()
+    got = {}
+    for row in sorted(found, key=lambda r: (r.query_id, r["rank"])):
+        got.setdefault(row.query_id, []).append(row.vec_id)
+    assert got == {0: [1, 2, 3, 4, 5], 30: [0, 1, 2, 3, 4], 100: [101]}
