@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import html
 import re
+from collections import Counter
 from dataclasses import dataclass
 
 # Elements whose content is never page text.
@@ -24,12 +25,27 @@ _NAMES = re.compile(r"\b(class|id|role|data-label)\s*=\s*(?:\"([^\"]*)\"|'([^']*
 _PARTS = re.compile(r"[a-z]+")
 
 
+@dataclass(frozen=True)
+class _Open:
+    """An open element with all that it inherits; equal sets are shared, so deep nesting costs little."""
+
+    tag: str
+    tags: frozenset[str] = frozenset()
+    names: frozenset[str] = frozenset()
+    label: str | None = None
+
+    def child(self, tag: str, names: frozenset[str], label: str | None) -> "_Open":
+        return _Open(tag, self.tags if tag in self.tags else self.tags | {tag},
+                     self.names if names <= self.names else self.names | names, label or self.label)
+
+
 @dataclass(frozen=True)
 class Block:
-    """``text`` with single spaces, the tags and name parts of its ancestors, and its share of linked characters."""
+    """``text`` with single spaces, its parent's tag, the tags and name parts of its ancestors, and its share of linked characters."""
 
     text: str
-    tags: tuple[str, ...]
+    parent: str
+    tags: frozenset[str]
     names: frozenset[str]
     linked: float
     label: str | None
@@ -49,7 +65,8 @@ def _names(attributes: str) -> tuple[frozenset[str], str | None]:
 def leaf_blocks(page: str) -> list[Block]:
     """All blocks with text, in page order. Tags may be unclosed or cut off; ``data-label`` is inherited."""
     blocks: list[Block] = []
-    stack: list[tuple[str, frozenset[str], str | None]] = []
+    stack = [_Open("")]
+    open_tags: Counter[str] = Counter()
     parts: list[str] = []
     linked, in_link, at = 0, False, 0
 
@@ -57,9 +74,8 @@ def leaf_blocks(page: str) -> list[Block]:
         nonlocal linked
         text = " ".join(html.unescape("".join(parts)).split())
         if text:
-            label = next((own for _, _, own in reversed(stack) if own), None)
-            names = frozenset().union(*(own for _, own, _ in stack))
-            blocks.append(Block(text, tuple(tag for tag, _, _ in stack), names, min(1.0, linked / len(text)), label))
+            top = stack[-1]
+            blocks.append(Block(text, top.tag, top.tags, top.names, min(1.0, linked / len(text)), top.label))
         parts.clear()
         linked = 0
 
@@ -82,13 +98,17 @@ def leaf_blocks(page: str) -> list[Block]:
             flush()
             in_link = False
             if match["close"]:
-                open_tags = [name for name, _, _ in stack]
-                if tag in open_tags:
-                    del stack[len(open_tags) - 1 - open_tags[::-1].index(tag):]
+                while open_tags[tag]:
+                    closed = stack.pop().tag
+                    open_tags[closed] -= 1
+                    if closed == tag:
+                        break
             elif tag not in _SINGLE:
-                if stack and stack[-1][0] in _ITEMS and (stack[-1][0] in ("p", tag) or tag[0] == "h" and tag[1:].isdigit()):
-                    stack.pop()
-                stack.append((tag, *(_names(match["rest"]) if match["rest"] else (frozenset(), None))))
+                last = stack[-1].tag
+                if last in _ITEMS and (last in ("p", tag) or tag[0] == "h" and tag[1:].isdigit()):
+                    open_tags[stack.pop().tag] -= 1
+                open_tags[tag] += 1
+                stack.append(stack[-1].child(tag, *(_names(match["rest"]) if match["rest"] else (frozenset(), None))))
     if at < len(page):
         add(page[at:])
     flush()

@@ -17,9 +17,11 @@ _NOTICE = ["div class=cookie-notice", "div class=notice", "div id=consent", "div
            "div class=alert", "div role=alert"]
 _ADVERT = ["div class=ad", "div class=ads", "div class=advert", "div id=sponsored", "div class=promo", "div class=advertisement",
            "aside class=ad", "section class=sponsor"]
-_COMMENTS = ["section class=comments", "div id=comments", "div class=comment-list", "ol class=commentlist", "div class=discussion"]
+_COMMENTS = ["section class=comments", "div id=comments", "div class=comment-list", "ol class=commentlist", "div class=discussion",
+             "section class=responses", "div id=replies", "div class=thread", "section", "div", "div", "ul", "div class=feedback"]
 _FOOT = ["footer", "div class=footer", "div id=footer", "div class=copyright", "div class=legal"]
-_MAIN = ["article", "article", "main", "div class=content", "div class=post", "div id=article", "div class=entry-content", "section", "div"]
+_MAIN = ["article", "article", "main", "div class=content", "div class=post", "div id=article", "div class=entry-content", "section",
+         "div", "div", "div"]
 
 
 def _sentence(rng: random.Random, words: int) -> str:
@@ -48,14 +50,27 @@ def _short(rng: random.Random) -> str:
 
 
 def _comments(rng: random.Random) -> str:
-    return "".join(f"<div class=comment><b>{_sentence(rng, 1)[:-1]}</b><p>{_text(rng, rng.randint(1, 5))}</p></div>"
-                   for _ in range(rng.randint(1, 4)))
+    """Comments of one site: all look alike, but sites differ, and many give no element a telling name."""
+    name = rng.choice(["div class=comment", "li class=comment", "div class=reply", "article class=response", "div class=post", "li", "div", "div",
+                       "article", "section", "blockquote"])
+    author = rng.choice(["<b>{}</b>", "<b>{}</b>", "<p>{} says:</p>", "<h4>{}</h4>", "<div>{} wrote 3 hours ago</div>", "<span>{}</span>, 12 May<br>",
+                         "<p><a href=/>{}</a> posted:</p>", ""])
+    answer = rng.choice(["", "", "<a href=/>Reply</a>", "<div><a href=/>Reply</a></div>", "<p><a href=/>Reply</a> <a href=/>Report</a></p>"])
+    paragraph = rng.choice(["<p>{}</p>", "<p>{}</p>", "<div>{}</div>", "{}"])
+    items = [_wrap(name, author.format(_sentence(rng, rng.randint(1, 2))[:-1]) + paragraph.format(_text(rng, rng.randint(1, 7))) + answer)
+             for _ in range(rng.randint(1, 6))]
+    title = rng.choice(["Comments", "{} comments", "Comments ({})", "{} responses", "Discussion", "{} replies", "Leave a reply", "Reader comments"])
+    bare = " " not in name and not author and not answer
+    heading = f"<h{(level := rng.randint(2, 4))}>{title.format(rng.randint(1, 99))}</h{level}>" if bare or rng.random() < 0.7 else ""
+    return heading + "".join(items)
 
 
 def _body(rng: random.Random) -> str:
     parts = [f"<h1>{_sentence(rng, rng.randint(2, 10))[:-1]}</h1>"] if rng.random() < 0.85 else []
     for _ in range(rng.randint(1, 9)):
         text = _text(rng, rng.randint(1, 8))
+        if rng.random() < 0.3:
+            text = _sentence(rng, rng.randint(1, 5))[:rng.choice([-1, None])]
         parts.append(rng.choice([f"<p>{text}</p>"] * 8 + [
             f"<p><b>{text}<br>", f"<p>{text}", f"<h2>{_sentence(rng, 3)[:-1]}</h2><p>{text}</p>", f"<blockquote>{text}</blockquote>",
             f"<ul><li>{text}</li><li>{_sentence(rng, 5)}</li></ul>", f"<pre>{text}</pre>", f"<div>{text}</div>",
@@ -81,6 +96,9 @@ def labelled_pages(count: int = 500, seed: int = 5) -> list[str]:
         if rng.random() < 0.85:
             after.append(_wrap(rng.choice(_FOOT), rng.choice(["&copy; ", "", ""]) + _sentence(rng, rng.randint(2, 14)), "drop"))
         rng.shuffle(before)
-        main = _wrap(rng.choice(_MAIN), _body(rng), "keep")
+        inner = _body(rng)
+        if rng.random() < 0.2:
+            inner += _wrap(rng.choice(_COMMENTS), _comments(rng), "drop")
+        main = _wrap(rng.choice(_MAIN), inner, "keep")
         pages.append("<html><body>" + "".join([*before, main, *after]) + "</body></html>")
     return pages

@@ -7,7 +7,9 @@ a page is found by the Viterbi algorithm.
 
 from __future__ import annotations
 
+import re
 from collections.abc import Iterable
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -18,14 +20,44 @@ from ledgerline.llm.html_blocks import Block, leaf_blocks
 from ledgerline.llm.labelled_pages import labelled_pages
 
 
-def block_features(block: Block) -> list[str]:
-    words = block.text.count(" ") + 1
-    features = ["always", f"words {min(words, 64).bit_length()}", f"linked {round(block.linked * 4)}",
-                f"parent {block.tags[-1] if block.tags else ''}", f"stop {block.text[-1] in '.!?:'}"]
-    features += [f"in {tag}" for tag in set(block.tags)] + [f"name {name}" for name in block.names]
-    if "©" in block.text:
-        features.append("copyright sign")
-    return features
+# Words by which sites announce or attribute what readers wrote.
+COMMENT_WORDS = frozenset(
+    "comment comments reply replies responses discussion says said wrote posted ago kommentar kommentare antworten schrieb sagt "
+    "commentaire commentaires répondre réponses comentario comentarios responder respuestas commenti rispondi".split())
+_WORDS, _HEADING = re.compile(r"[^\W\d_]+"), re.compile("h[1-6]")
+
+
+@lru_cache(maxsize=10_000)
+def _named_for_comments(names: frozenset[str]) -> bool:
+    return any(part in name for name in names for part in ("comment", "replies", "responses", "discussion", "disqus"))
+
+
+def _speaks_of_comments(block: Block) -> bool:
+    return len(block.text) < 80 and not COMMENT_WORDS.isdisjoint(_WORDS.findall(block.text.lower()))
+
+
+def page_features(blocks: list[Block]) -> list[list[str]]:
+    """Features of each block of a page: its ancestors, its text, and what stands above and next to it."""
+    spoken = [_speaks_of_comments(b) for b in blocks]
+    rows, below = [], False
+    for i, block in enumerate(blocks):
+        words = block.text.count(" ") + 1
+        features = ["always", f"words {min(words, 64).bit_length()}", f"linked {round(block.linked * 4)}",
+                    f"parent {block.parent}", f"stop {block.text[-1] in '.!?:'}"]
+        features += [f"in {tag}" for tag in block.tags] + [f"name {name}" for name in block.names]
+        if _named_for_comments(block.names):
+            features.append("named for comments")
+        if "©" in block.text:
+            features.append("copyright sign")
+        if spoken[i]:
+            features.append("speaks of comments")
+            below = below or _HEADING.fullmatch(block.parent) is not None
+        if below:
+            features.append("below a heading of comments")
+        if i and spoken[i - 1]:
+            features.append("after words on comments")
+        rows.append(features)
+    return rows
 
 
 class MainTextModel:
@@ -35,7 +67,7 @@ class MainTextModel:
         """Fit to ``pages`` whose blocks carry the labels ``keep`` and ``drop``, by gradient ascent on the likelihood."""
         parsed = [blocks for page in pages if (blocks := [b for b in leaf_blocks(page) if b.label])]
         self.index: dict[str, int] = {}
-        rows = [[[self.index.setdefault(f, len(self.index)) for f in block_features(b)] for b in blocks] for blocks in parsed]
+        rows = [[[self.index.setdefault(f, len(self.index)) for f in features] for features in page_features(blocks)] for blocks in parsed]
         longest = max(map(len, rows))
         truth = np.zeros((len(rows), longest), np.int64)
         there = np.zeros((len(rows), longest), bool)
@@ -83,8 +115,8 @@ class MainTextModel:
         """The most probable labelling of a page's blocks."""
         (stay_out, enter), (leave, stay_in) = self.steps.tolist()
         out, inside, back = 0.0, 0.0, []
-        for i, block in enumerate(blocks):
-            own = sum(self.gains.get(f, 0.0) for f in block_features(block))
+        for i, features in enumerate(page_features(blocks)):
+            own = sum(self.gains.get(f, 0.0) for f in features)
             if i:
                 from_out = out + stay_out >= inside + leave, out + enter >= inside + stay_in
                 out, inside = max(out + stay_out, inside + leave), max(out + enter, inside + stay_in)

@@ -167,7 +167,7 @@ def keep_one_per_class(documents: DataFrame, key: str = "doc_id", text: str = "t
     """
     firsts = (near_duplicate_classes(documents, key=key, text=text, **options).filter("first")
               .select(F.col("doc_id").alias("_doc"), F.col("source").alias("_source")).distinct())
-    source = F.xxhash64(F.col(text))
-    return (documents.withColumn("_text_hash", source)
-            .join(firsts, F.col(key).cast("long").eqNullSafe(F.col("_doc")) & (F.col("_text_hash") == F.col("_source")))
-            .dropDuplicates(["_doc", "_source"]).select(*documents.columns))
+    # The documents travel as one column, so none of theirs can clash with those used here.
+    whole = documents.select(F.struct("*").alias("_document"), F.col(key).cast("long").alias("_key"), F.xxhash64(F.col(text)).alias("_text_hash"))
+    return (whole.join(firsts, F.col("_key").eqNullSafe(F.col("_doc")) & (F.col("_text_hash") == F.col("_source")))
+            .dropDuplicates(["_doc", "_source"]).select(*[F.col("_document")[c].alias(c) for c in documents.columns]))

@@ -260,7 +260,9 @@ def remove_repeats(documents: DataFrame, words: int = 20, key: str = "doc_id", t
                         "repeats")
     size = spans.agg(F.sum(F.size("_spans.starts") * 8 + 100)).first()[0] or 0
     keep = F.arrow_udf(_keep_words, "text string, n_words long, n_removed long")
-    # Few spans go to where the texts are; many meet them in a shuffle.
-    return (documents.join(F.broadcast(spans) if size <= broadcast_bytes else spans.hint("merge"), row == F.col("_row"), "left")
-            .withColumn("kept", keep(F.col(text).cast("binary"), F.col("_spans.starts"), F.col("_spans.lengths")))
-            .select(*[c for c in documents.columns if c != "kept"], "kept"))
+    # Few spans go to where the texts are; many meet them in a shuffle. The documents travel as one
+    # column, so none of theirs can clash with those used here.
+    whole = documents.select(F.struct("*").alias("_document"), row.alias("_document_row"), F.col(text).cast("binary").alias("_text"))
+    return (whole.join(F.broadcast(spans) if size <= broadcast_bytes else spans.hint("merge"), F.col("_document_row") == F.col("_row"), "left")
+            .withColumn("_kept", keep("_text", F.col("_spans.starts"), F.col("_spans.lengths")))
+            .select(*[F.col("_document")[c].alias(c) for c in documents.columns if c != "kept"], F.col("_kept").alias("kept")))

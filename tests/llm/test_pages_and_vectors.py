@@ -2,6 +2,7 @@
 
 import io
 import os
+import time
 import zipfile
 
 import numpy as np
@@ -43,8 +44,13 @@ def test_zip64_directories(monkeypatch):
         ZipArchive(lambda at, length: b"x" * length, 100)
 
 
-def test_main_text_on_held_out_layouts():
-    model = MainTextModel(labelled_pages())
+@pytest.fixture(scope="module")
+def page_model():
+    return MainTextModel(labelled_pages())
+
+
+def test_main_text_on_held_out_layouts(page_model):
+    model = page_model
     right = total = 0
     for page in labelled_pages(150, seed=77):
         blocks = leaf_blocks(page)
@@ -63,6 +69,33 @@ def test_text_after_an_element_without_text_stays(element):
     assert [b.text for b in leaf_blocks(f"<p>Before</p>{element}<p>After</p><svg></svg><p>End</p>")] == ["Before", "After", "End"]
 
 
+ARTICLE = ["Bridge to be rebuilt", "The council voted on Tuesday to rebuild the old bridge. Work starts in spring.", "Residents had asked for a wider path.",
+           "The cost is put at four million, half of it paid by the region."]
+READERS = [("Anna", "Great news, I have waited for this for years!"), ("Tom B.", "They should have asked the people who live there first."),
+           ("Maria", "Does anyone know when the road will be closed? I drive there every day.")]
+
+
+@pytest.mark.parametrize("main", ["article", "div", "main", "div class=content"])
+@pytest.mark.parametrize("around", ["<section id=comments><h2>Comments</h2>{}</section>", "<div class=comments>{}</div>", "<div><h3>3 comments</h3>{}</div>",
+                                    "<h2>Reader comments</h2>{}", "<div id=disqus_thread><h3>Discussion</h3>{}</div>", "<ol class=commentlist>{}</ol>"])
+def test_reader_comments_go_whatever_their_markup(page_model, main, around):
+    title, *paragraphs = ARTICLE
+    story = f"<h1>{title}</h1>" + "".join(f"<p>{p}</p>" for p in paragraphs)
+    for each in ("<div class=comment><b>{}</b><p>{}</p></div>", "<li><p>{} says:</p><p>{}</p><a href=/>Reply</a></li>",
+                 "<div><strong>{}</strong> 2 hours ago<p>{}</p></div>", "<article><h4>{}</h4><p>{}</p></article>", "<p><b>{}</b>: {}</p>"):
+        comments = around.replace("{}", "".join(each.format(*reader) for reader in READERS))
+        for inside, after in ((comments, ""), ("", comments)):
+            page = (f"<body><nav><a href=/>Home</a> <a href=/n>News</a></nav><{main}>{story}{inside}</{main.split()[0]}>{after}"
+                    "<footer>© 2025 The Daily</footer></body>")
+            assert page_model.extract(page) == "\n\n".join(ARTICLE)
+
+
+def test_deep_nesting_takes_time_in_proportion(page_model):
+    start = time.process_time()
+    blocks = leaf_blocks("<div class=a>" * 100_000 + "text" + "</p></div>" * 50_000 + "end")
+    assert [b.text for b in blocks] == ["text", "end"] and time.process_time() - start < 10
+
+
 def test_neighbours_reach_the_recall_of_brute_force(spark):
     # Enough rows for the full number of ranges, so the windows are as narrow as in any larger table.
     vectors = np.random.default_rng(2).normal(size=(6000, 24)).astype(np.float32)
