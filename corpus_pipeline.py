@@ -20,40 +20,48 @@ from ledgerline.operators.lineage import materialize
 
 
 def known_language(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
-    """Drop documents in which no language can be made out, as they have no letters.
+    """Drop documents in which no language can be made out, and name the language of those without one.
 
-    Missing labels cost no document: texts in a language or script without labelled rows stay.
+    Texts without letters go, NULL and empty ones among them. Missing labels cost no document: they are filled in
+    from the profiles of the labelled texts, and texts in a script without labelled rows stay as they are.
     """
     letters = F.col("text").rlike(r"\p{L}")
     if docs.filter(letters & F.col("lang").isNotNull()).isEmpty():
         return docs.filter(letters)
     guess = identify_language(language_profiles(docs))
-    return docs.withColumn("_guess", guess).filter(F.col("_guess.lang") != UNDETERMINED).drop("_guess")
+    found = docs.select(F.struct("*").alias("doc"), guess.alias("guess")).filter(F.col("guess.lang") != UNDETERMINED)
+    # A score of 0 means that no profile shares anything with the text.
+    named = F.coalesce("doc.lang", F.when(F.col("guess.score") > 0, F.col("guess.lang")))
+    return found.select(*[named.alias(c) if c == "lang" else F.col("doc")[c].alias(c) for c in docs.columns])
 
 
 def one_of_each(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
-    """Keep one document of each class of near duplicates."""
+    """Keep one document of each class of near duplicates; of repeated rows one, and all texts without words."""
     return keep_one_per_class(docs)
 
 
 def new_passages(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """Cut passages of 20 words that stand earlier in the corpus; documents left without words go.
 
-    Documents without repeats keep their text as it is. ``n_chars`` follows the text.
+    Documents without repeats keep their text as it is, NULL included. ``n_chars`` follows the text.
     """
-    kept = remove_repeats(docs).filter((F.col("kept.n_removed") == 0) | (F.col("kept.text") != ""))
-    text = F.when(F.col("kept.n_removed") > 0, F.col("kept.text")).otherwise(F.col("text"))
-    return kept.withColumn("text", text).withColumn("n_chars", F.char_length("text").cast("long")).select(*docs.columns)
+    parts = remove_repeats(docs.select("doc_id", "text", F.struct("*").alias("doc"))).select("doc", "kept")
+    cut = F.col("kept.n_removed") > 0
+    changed = {"text": F.when(cut, F.col("kept.text")).otherwise(F.col("doc.text"))}
+    changed["n_chars"] = F.char_length(changed["text"]).cast("long")
+    return (parts.filter(~cut | (F.col("kept.text") != ""))
+            .select(*[changed.get(c, F.col("doc")[c]).alias(c) for c in docs.columns]))
 
 
 def without_benchmark(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
-    """Drop documents that hold a benchmark item."""
+    """Drop documents that hold a benchmark item; a NULL or empty text holds none."""
     held = contained_items(table(spark, root, "benchmark"))
-    return docs.withColumn("_held", F.size(held)).filter(F.col("_held") == 0).drop("_held")
+    return (docs.select(F.struct("*").alias("doc"), F.size(held).alias("held")).filter("held = 0")
+            .select(*[F.col("doc")[c].alias(c) for c in docs.columns]))
 
 
 def encoded(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
-    """Add each text's token ids and their number."""
+    """Add each text's token ids and their number (none for NULL); columns of these names are replaced."""
     return docs.withColumn("token_ids", encode_column("text", word_vocabulary())).withColumn("n_tokens", F.size("token_ids"))
 
 
