@@ -20,19 +20,17 @@ from ledgerline.operators.lineage import materialize
 
 
 def known_language(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
-    """Drop documents in which no language can be made out, and name the language of those without one.
+    """Drop documents in which no language can be made out, as they have no letters; NULL and empty texts go too.
 
-    Texts without letters go, NULL and empty ones among them. Missing labels cost no document: they are filled in
-    from the profiles of the labelled texts, and texts in a script without labelled rows stay as they are.
+    Missing labels cost no document: texts in a language or script without labelled rows stay.
     """
     letters = F.col("text").rlike(r"\p{L}")
     if docs.filter(letters & F.col("lang").isNotNull()).isEmpty():
         return docs.filter(letters)
     guess = identify_language(language_profiles(docs))
+    # The guess isn't used after the filter, so that it is made once for each text.
     found = docs.select(F.struct("*").alias("doc"), guess.alias("guess")).filter(F.col("guess.lang") != UNDETERMINED)
-    # A score of 0 means that no profile shares anything with the text.
-    named = F.coalesce("doc.lang", F.when(F.col("guess.score") > 0, F.col("guess.lang")))
-    return found.select(*[named.alias(c) if c == "lang" else F.col("doc")[c].alias(c) for c in docs.columns])
+    return found.select(*[F.col("doc")[c].alias(c) for c in docs.columns])
 
 
 def one_of_each(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
