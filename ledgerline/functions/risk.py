@@ -7,6 +7,8 @@ supportive contact and arrears review. Weights, caps and cut-offs are parameters
 from __future__ import annotations
 
 from dataclasses import dataclass
+from functools import reduce
+from operator import add, or_
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -56,6 +58,20 @@ def affordability_ratio(inflows: str | Column, outflows: str | Column) -> Column
     return F.round(quotient, 4).try_cast(RATIO)
 
 
+def score_points(utilisation: str | Column, days_past_due: str | Column, missed_payments: str | Column,
+                 affordability_value: str | Column, vulnerability: str | Column,
+                 weights: ScoreWeights = DEFAULT_WEIGHTS) -> dict[str, Column]:
+    """The points that each driver adds to the score, in double; they mean nothing where a driver is NULL."""
+    part = lambda value, cap: F.least(col(value).cast("double") / F.lit(cap), F.lit(1.0))
+    return {
+        "utilisation": F.lit(weights.utilisation) * col(utilisation).cast("double"),
+        "arrears": F.lit(weights.days_past_due) * part(days_past_due, weights.days_past_due_cap),
+        "missed_payment": F.lit(weights.missed_payments) * part(missed_payments, weights.missed_payments_cap),
+        "affordability": F.lit(weights.affordability) * part(affordability_value, weights.affordability_cap),
+        "vulnerability": F.lit(weights.vulnerability) * col(vulnerability).cast("double"),
+    }
+
+
 def risk_score(utilisation: str | Column, days_past_due: str | Column, missed_payments: str | Column,
                affordability_value: str | Column, vulnerability: str | Column,
                weights: ScoreWeights = DEFAULT_WEIGHTS) -> Column:
@@ -65,19 +81,10 @@ def risk_score(utilisation: str | Column, days_past_due: str | Column, missed_pa
     capped, the total is. A NULL driver gives a NULL score (``least`` skips NULLs,
     which would otherwise award full points).
     """
-    u = col(utilisation).cast("double")
-    d = col(days_past_due).cast("double")
-    m = col(missed_payments).cast("double")
-    a = col(affordability_value).cast("double")
-    v = col(vulnerability).cast("double")
-    one = F.lit(1.0)
-    raw = (F.lit(weights.utilisation) * u
-           + F.lit(weights.days_past_due) * F.least(d / F.lit(weights.days_past_due_cap), one)
-           + F.lit(weights.missed_payments) * F.least(m / F.lit(weights.missed_payments_cap), one)
-           + F.lit(weights.affordability) * F.least(a / F.lit(weights.affordability_cap), one)
-           + F.lit(weights.vulnerability) * v)
+    drivers = utilisation, days_past_due, missed_payments, affordability_value, vulnerability
+    raw = reduce(add, score_points(*drivers, weights).values())
     score = F.least(F.lit(weights.max_score), F.round(raw, 1))
-    any_null = u.isNull() | d.isNull() | m.isNull() | a.isNull() | v.isNull()
+    any_null = reduce(or_, (col(driver).isNull() for driver in drivers))
     return F.when(~any_null, score.cast(SCORE))
 
 
