@@ -1,5 +1,6 @@
 """Web archives, main text and neighbour search on small made-up rows."""
 
+import gzip
 import io
 import os
 import time
@@ -13,7 +14,7 @@ from ledgerline.llm.html_blocks import leaf_blocks
 from ledgerline.llm.labelled_pages import labelled_pages
 from ledgerline.llm.main_text import MainTextModel
 from ledgerline.llm.neighbours import nearest
-from ledgerline.llm.web_archives import payload_digest, read_packages, write_packages
+from ledgerline.llm.web_archives import payload_digest, read_packages, warc_record, write_package, write_packages
 from ledgerline.llm.zip_archives import ZipArchive
 
 
@@ -30,6 +31,29 @@ def test_archive_round_trip(spark, scratch):
     assert (got[1].record_type, got[1].refers_to, got[3].refers_to, got[2].record_type) == ("revisit", 2, 4, "response")
 
 
+def test_records_beyond_four_gigabytes_are_read_by_their_place(spark, scratch):
+    records = [("http://a/ b", warc_record(7, "http://a/ b", b"far out", None, "2024-05-06T07:08:09Z")),
+               (None, warc_record(8, None, b"far out", 7, "2024-05-06T07:08:09Z"))]
+    with open(os.path.join(scratch, "large one.wacz"), "wb") as file:
+        file.seek(5 << 30)  # a hole, which takes no room on disk
+        write_package(file, records, "2024-05-06T07:08:09Z")
+    got = [(r.page_id, r.payload and bytes(r.payload), r.payload_bytes, r.refers_to) for r in read_packages(spark, scratch).collect()]
+    assert got == [(7, b"far out", 7, None), (8, None, 7, 7)]
+
+
+def test_packages_of_other_writers(spark, scratch):
+    body = b"HTTP/1.1 200 OK\r\n\r\nhello"
+    record = b"WARC/1.0\r\nWARC-Type: response\r\nWARC-Record-ID: <urn:uuid:1>\r\nContent-Length: %d\r\n\r\n%s\r\n\r\n" % (len(body), body)
+    packed = gzip.compress(record)
+    with zipfile.ZipFile(os.path.join(scratch, "other.wacz"), "w") as archive:
+        archive.writestr("archive/crawl-1.warc.gz", b"before" + packed)
+        line = '!meta 0 format\ncom,a)/ 2024 {"url": "http://a/", "filename": "crawl-1.warc.gz", "offset": "6", "length": "%d"}' % len(packed)
+        archive.writestr("indexes/index.cdx.gz", gzip.compress(line.encode()))
+        archive.writestr("datapackage.json", "{}")
+    row, = read_packages(spark, scratch).collect()
+    assert (row.page_id, bytes(row.payload), row.payload_bytes, row.payload_digest) == (None, b"hello", 5, payload_digest(b"hello"))
+
+
 def test_zip64_directories(monkeypatch):
     monkeypatch.setattr(zipfile, "ZIP64_LIMIT", 10)
     monkeypatch.setattr(zipfile, "ZIP_FILECOUNT_LIMIT", 1)
