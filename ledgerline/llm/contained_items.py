@@ -5,7 +5,8 @@ the other. So items are put into size classes that double from one to the next,
 each class documents are cut into overlapping stretches of twice its size. An item that a
 document holds makes up a good part of some stretch, and the two share a min-hash
 almost surely. The shortest items would fill too little of a stretch, so some of their shingles
-are looked up directly. What is found is verified by the exact share of the item's shingles.
+are looked up directly. What is found is verified by the exact share of the item's shingles. An item of
+fewer words than a shingle has is looked up as a whole.
 """
 
 from __future__ import annotations
@@ -27,10 +28,18 @@ _SMALLEST_CLASS = 8
 _PLAIN = bytes(b if b >= 128 or chr(b).isalnum() else 32 for b in range(256)).lower()
 
 
+def _matches(values: np.ndarray, items: np.ndarray, wanted: np.ndarray) -> Iterator[tuple[int, int]]:
+    """Places of ``wanted`` that occur among the sorted ``values``, each with every item that has the value."""
+    left, right = np.searchsorted(values, wanted), np.searchsorted(values, wanted, side="right")
+    for hit in np.flatnonzero(right > left):
+        for item in items[left[hit]:right[hit]]:
+            yield int(hit), int(item)
+
+
 class ItemIndex:
     """Shingles and min-hashes of a bounded set of items, by size class."""
 
-    def __init__(self, ids: list[int], texts: list[bytes], threshold: float, recall: float):
+    def __init__(self, ids: list[int], texts: list[bytes], threshold: float, recall: float, min_words: int = 1):
         self.threshold = threshold
         # In the worst case an item fills just over half its class and ``threshold`` of it is there.
         overlap = threshold / 2
@@ -43,8 +52,15 @@ class ItemIndex:
         self.ids, self.sets, self.classes = ids, {}, {}
         members: dict[int, list[int]] = {}
         short: list[tuple[int, int]] = []
+        self.phrases = {}
+        for words in range(max(1, min_words), SHINGLE):
+            numbers = np.flatnonzero(flat.counts == words)
+            if len(numbers):
+                hashes = flat.window_hashes(flat.first[numbers], flat.first[numbers + 1])
+                order = np.argsort(hashes, kind="stable")
+                self.phrases[words] = hashes[order], numbers[order]
         for number, (low, high) in enumerate(zip(bounds[:-1], bounds[1:])):
-            if high > low:
+            if high > low and flat.counts[number] >= min_words:
                 self.sets[number] = np.unique(shingles[low:high])
                 distinct = len(self.sets[number])
                 if distinct <= _SMALLEST_CLASS:
@@ -69,6 +85,10 @@ class ItemIndex:
         """For each text the items it holds, with the share of their shingles found."""
         found: list[list[tuple[int, float]]] = [[] for _ in texts]
         flat = FlatWords([t.translate(_PLAIN) for t in texts])
+        for words, (values, items) in self.phrases.items():
+            starts, text, ends = flat.windows(words)
+            for number, item in sorted({(int(text[hit]), item) for hit, item in _matches(values, items, flat.window_hashes(starts, ends))}):
+                found[number].append((self.ids[item], 1.0))
         starts, text, ends = flat.windows(SHINGLE)
         if not len(starts) or not self.sets:
             return found
@@ -88,12 +108,8 @@ class ItemIndex:
 
     def _candidates(self, shingles: np.ndarray, bounds: np.ndarray) -> Iterator[tuple[int, int]]:
         """Pairs of text and item that share a min-hash in some stretch, or a shingle if the item is short."""
-        values, items = self.short
-        left, right = np.searchsorted(values, shingles), np.searchsorted(values, shingles, side="right")
-        hits = np.flatnonzero(right > left)
-        for hit, number in zip(hits, np.searchsorted(bounds, hits, side="right") - 1):
-            for item in items[left[hit]:right[hit]]:
-                yield int(number), int(item)
+        for hit, item in _matches(*self.short, shingles):
+            yield int(np.searchsorted(bounds, hit, side="right") - 1), item
         if not self.classes:
             return
         levels = []
@@ -114,11 +130,8 @@ class ItemIndex:
                 stretch = lowest.copy()
                 same = owner[1:] == owner[:-1]
                 stretch[:-1][same] = np.minimum(lowest[:-1], lowest[1:])[same]
-                values, items = self.classes[level][number]
-                left, right = np.searchsorted(values, stretch), np.searchsorted(values, stretch, side="right")
-                for hit in np.flatnonzero(right > left):
-                    for item in items[left[hit]:right[hit]]:
-                        yield int(owner[hit]), int(item)
+                for hit, item in _matches(*self.classes[level][number], stretch):
+                    yield int(owner[hit]), item
 
 
 def _finder(index: ItemIndex) -> Callable[[pa.Array], pa.Array]:
@@ -132,14 +145,15 @@ def _finder(index: ItemIndex) -> Callable[[pa.Array], pa.Array]:
 
 
 def contained_items(items: DataFrame, text: Column | str = "text", threshold: float = 0.8, recall: float = 0.9999,
-                    item_key: str = "item_id", item_text: str = "text", block_bytes: int = 16_000_000) -> Column:
+                    item_key: str = "item_id", item_text: str = "text", min_words: int = 1, block_bytes: int = 16_000_000) -> Column:
     """The items that each text holds, as ``array<struct<item_id, share>>``.
 
     A text holds an item if it has at least ``threshold`` of the item's distinct shingles of
-    five words, wherever they stand. Words are runs of letters and digits; ASCII capitals
-    count as small. Items of under five words, without text or without an integer key are never
-    reported, NULL and empty texts hold nothing, and items given twice are reported twice. Items go
-    to the executors in blocks of about ``block_bytes`` of text, so their number isn't limited.
+    five words, wherever they stand. An item of one to four words is held where these follow each other. Words
+    are runs of letters and digits; ASCII capitals count as small. Items under ``min_words`` words,
+    without words or without an integer key are never reported, NULL and empty texts hold nothing, and items given
+    twice are reported twice. The items pass through Spark's driver in blocks of about
+    ``block_bytes`` of text, and every executor holds them all, so they must fit in memory; the texts may be of any number.
     """
     short_batches(items.sparkSession)
     usable = items.select(F.col(item_key).cast("long").alias("id"), F.col(item_text).cast("binary").alias("text")).dropna()
@@ -149,6 +163,6 @@ def contained_items(items: DataFrame, text: Column | str = "text", threshold: fl
     found = []
     for block in range(blocks):
         rows = usable.filter(F.pmod(F.xxhash64("id", "text"), F.lit(blocks)) == block).collect()
-        index = ItemIndex([r["id"] for r in rows], [bytes(r["text"]) for r in rows], threshold, recall)
+        index = ItemIndex([r["id"] for r in rows], [bytes(r["text"]) for r in rows], threshold, recall, min_words)
         found.append(F.arrow_udf(_finder(index), "array<struct<item_id: long, share: double>>")(column.cast("binary")))
     return F.concat(*found)

@@ -93,6 +93,27 @@ def test_the_shortest_items_are_never_missed(size):
     assert index.find(texts) == [[(n, 1.0)] for n in range(400)]
 
 
+def test_items_match_a_plain_search():
+    rng = random.Random(8)
+    words = [str(n) for n in range(30)]
+    items = [" ".join(rng.choices(words, k=rng.choice([1, 2, 3, 4, 5, 8, 30]))) for _ in range(150)] + ["", " - "]
+    texts = [" ".join([*rng.choices(words, k=rng.randrange(40)), *rng.choice(items).split(), "end"]) for _ in range(150)] + ["", "7"]
+    parts = lambda text, size: {tuple(w) for w in zip(*(text.split()[i:] for i in range(size)))}
+    for least in (1, 5):
+        want = []
+        for text in texts:
+            held = []
+            for number, item in enumerate(items):
+                size = len(item.replace("-", " ").split())
+                shingles = parts(item, min(size, 5)) if size else set()
+                share = len(shingles & parts(text, min(size, 5))) / len(shingles) if shingles else 0
+                if share >= 0.8 and size >= least:
+                    held.append((number, share))
+            want.append(held)
+        index = ItemIndex(list(range(len(items))), [i.encode() for i in items], 0.8, 0.9999, least)
+        assert [sorted(found) for found in index.find([t.encode() for t in texts])] == want
+
+
 def test_languages_by_profile(spark):
     english, german = "the thing that they think through", "die schöne zeit und nicht schlecht"
     rows = [(1, english, "en"), (2, german, "de"), (3, english, None), (4, None, "en"), (5, "123 !?", "de"), (6, "", None), (7, "nicht die Zeit", None)]
