@@ -52,8 +52,11 @@ def new_passages(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
 
 
 def without_benchmark(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
-    """Drop documents that hold a benchmark item; a NULL or empty text holds none."""
-    held = contained_items(table(spark, root, "benchmark"))
+    """Drop documents that hold a benchmark item; a NULL or empty text holds none.
+
+    Items under five words don't count, since documents that never saw the benchmark use such phrases too.
+    """
+    held = contained_items(table(spark, root, "benchmark"), min_words=5)
     return (docs.select(F.struct("*").alias("doc"), F.size(held).alias("held")).filter("held = 0")
             .select(*[F.col("doc")[c].alias(c) for c in docs.columns]))
 
