@@ -9,18 +9,20 @@ import os
 import random
 from collections import Counter
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
 from corpus_pipeline import known_language
 from ledgerline.llm.bpe import decode_column, encode_column
 from ledgerline.llm.contained_items import ItemIndex, contained_items
+from ledgerline.llm.context_mixing import ORDERS, MixerLearner, count_bits
 from ledgerline.llm.jobs import word_vocabulary
 from ledgerline.llm.languages import identify_language, language_profiles
 from ledgerline.llm.near_duplicates import keep_one_per_class, near_duplicate_classes
 from ledgerline.llm.repeated_passages import remove_repeats
 from ledgerline.llm.sharding import assign_shards
-from ledgerline.llm.text_scores import score_texts
+from ledgerline.llm.text_scores import fit_mixer, score_texts
 
 SCHEMA = "doc_id long, text string, lang string, start int, word string, kept string"
 
@@ -161,6 +163,21 @@ def test_scores_are_probabilities_that_beat_word_frequencies(spark):
     assert scores[1001].score > 0.5 * scores[1001].base_score  # a text's own words are recalled
 
 
+def test_mixer_is_fitted_to_every_word(spark):
+    rng = random.Random(2)
+    words = {"".join(rng.choices("abcde", weights=range(1, 6), k=rng.randint(2, 9))).encode() for _ in range(900)}
+    rows = spark.createDataFrame([(w,) for w in words], "word binary")
+    mixer = fit_mixer(rows, words_each=200)
+    counts = np.zeros((len(ORDERS), 2, 1 << mixer.table_bits), np.float32)
+    count_bits(list(words), mixer.table_bits, counts)
+    learners = -(-len(words) // 200)
+    dealt = [[] for _ in range(learners)]
+    for row in rows.selectExpr("word", "xxhash64(word) AS hash").sort("hash", "word").collect():
+        dealt[row.hash % learners].append(bytes(row.word))
+    weights = [MixerLearner(counts).learn(group)[0] for group in dealt]
+    assert learners > 3 and np.allclose(mixer.weights, np.average(weights, axis=0, weights=list(map(len, dealt))))
+
+
 def test_encoding_equals_the_tokenizers_library(spark):
     tokenizers = pytest.importorskip("tokenizers")
     library = tokenizers.Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"))
@@ -174,6 +191,12 @@ def test_encoding_equals_the_tokenizers_library(spark):
         assert row.ids == want and row.text == library.decode(want, skip_special_tokens=False)
 
 
+def test_texts_are_encoded_once_for_all_uses_of_their_ids(spark, capsys):
+    ids = spark.createDataFrame([("a b",)], "text string").select(encode_column("text", word_vocabulary()).alias("ids"))
+    ids.select(F.size("ids"), decode_column("ids", word_vocabulary())).explain()
+    assert capsys.readouterr().out.count("encode(text") == 1
+
+
 def test_shards_move_rows_only_to_the_new_one(spark, docs):
     placed = assign_shards(docs, 4).collect()
     assert len(placed) == docs.count()
