@@ -38,6 +38,12 @@ def test_first_arrival_keeps_smallest_seq_and_counts_copies(spark):
     assert got == {"T1": (10.0, 2), "T2": (5.0, 2), "T3": (1.0, 1)}
 
 
+def test_first_arrival_sorts_no_rows_before_the_shuffle(spark, capsys):
+    first_arrival(spark.createDataFrame([("T1", 1, "x")], "transaction_id string, ingest_seq long, note string")).explain()
+    plan = capsys.readouterr().out
+    assert plan.count("Exchange") == 1 and plan.index("Exchange") > plan.rindex("Aggregate")
+
+
 def test_clean_transactions_and_dedup_job(spark, scratch):
     # Made-up extract: a correction delivered later, an exact copy, blank and lower-case categories.
     rows = [tx("T1", "A1", "2025-01-05", 10, 1, " Bills "), tx("T1", "A1", "2025-01-05", 99, 5, "Bills"),
