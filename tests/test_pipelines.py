@@ -166,6 +166,13 @@ def test_csv_text_survives_quotes_backslashes_and_line_breaks(spark, scratch):
     assert {r.i: r.text for r in files.read_csv(spark, path).collect()} == want
 
 
+def test_csv_files_are_limited_in_rows(spark, scratch):
+    path = os.path.join(scratch, "numbers")
+    files.write_csv(spark.range(10).coalesce(1), path, rows_per_file=4)
+    assert sum(name.endswith(".csv") for name in os.listdir(path)) == 3
+    assert sorted(int(r.id) for r in files.read_csv(spark, path).collect()) == list(range(10))
+
+
 def test_csv_extracts_load_by_header_or_not_at_all(spark, scratch):
     stamp = dt.datetime(2025, 3, 30, 1, 30, 0, 123456)
     delivered = os.path.join(scratch, "delivered")
