@@ -299,17 +299,18 @@ FROM (
     }
 
 
-def publish_warehouse(spark: SparkSession, root: str, database: str = "analytics",
-                      location: str | None = None, tables_under: str | None = None) -> DataFrame:
+def write_warehouse(spark: SparkSession, root: str, database: str = "analytics",
+                    location: str | None = None, tables_under: str | None = None) -> None:
     """Create ``database`` if missing, replace its seven typed tables and four views.
 
     A database created here gets its own folder (``location``, by default a new
     run folder under the shared checkpoint folder), so table folders left by an
     earlier catalog never collide with the new tables. Surrogate keys are dense
     from 1 and depend only on the data, so every run over the same input publishes
-    the same keys. Returns each object with its row count. With ``tables_under``, a folder not used before,
-    the tables lie there, and publishing again elsewhere leaves their files alone.
+    the same keys. The tables lie in ``tables_under``, a folder not used before (by default a new run
+    folder), and publishing again leaves their files alone.
     """
+    tables_under = tables_under or f"{output_dir(spark)}/warehouse/{runs.new_run_id()}/{database}"
     if not spark.catalog.databaseExists(database):
         location = location or f"{shared_dir(spark).rstrip('/')}/warehouse/{runs.new_run_id()}/{database}.db"
         spark.sql(f"CREATE DATABASE IF NOT EXISTS {database} LOCATION '{location}'")
@@ -317,10 +318,15 @@ def publish_warehouse(spark: SparkSession, root: str, database: str = "analytics
         bank = Bank(spark, root)
         bank = bank.with_clean(materialize(bank.silver_transactions, "clean_transactions"))
         for name, frame in warehouse_tables(bank).items():
-            place = {"path": f"{tables_under}/{name}"} if tables_under else {}
-            frame.write.mode("overwrite").options(**place).saveAsTable(f"{database}.{name}")
+            frame.write.mode("overwrite").option("path", f"{tables_under}/{name}").saveAsTable(f"{database}.{name}")
     for name, sql in view_sql(database).items():
         spark.sql(f"CREATE OR REPLACE VIEW {database}.{name} AS {sql}")
+
+
+def publish_warehouse(spark: SparkSession, root: str, database: str = "analytics",
+                      location: str | None = None, tables_under: str | None = None) -> DataFrame:
+    """Publish as :func:`write_warehouse` does and return each object with its row count."""
+    write_warehouse(spark, root, database, location, tables_under)
     rows = [(name, "table", spark.table(f"{database}.{name}").count()) for name in WAREHOUSE_TABLES]
     rows += [(name, "view", spark.table(f"{database}.{name}").count()) for name in WAREHOUSE_VIEWS]
     return spark.createDataFrame(rows, "object_name string, kind string, rows bigint")

@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerline.plans.pipelines import WAREHOUSE_TABLES, publish_warehouse, view_sql
+from ledgerline.plans.pipelines import WAREHOUSE_TABLES, view_sql, write_warehouse
 from ledgerline.session import output_dir
 from ledgerline.sources import runs
 
@@ -87,7 +87,7 @@ def release_warehouse(spark: SparkSession, root: str, staging: str = STAGING, li
     Returns the checks with ``released``, the same in all rows. A failed release leaves ``live`` as it was
     and its own tables in ``staging``, where the findings can be looked into.
     """
-    publish_warehouse(spark, root, staging, tables_under=f"{output_dir(spark)}/warehouse/{runs.new_run_id()}/{staging}")
+    write_warehouse(spark, root, staging, tables_under=f"{output_dir(spark)}/warehouse/{runs.new_run_id()}/{staging}")
     checks = release_checks(spark, staging, allowed)
     released = all(row["passed"] for row in checks.collect())
     if released:

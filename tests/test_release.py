@@ -66,3 +66,11 @@ def test_live_tables_with_other_columns_are_left_alone(spark, tmp_path):
     with pytest.raises(ValueError, match="changed_live.dim_risk_band"):
         release.go_live(spark, "changed_staging", "changed_live")
     assert spark.table("changed_live.dim_risk_band").count() == 2 and not spark.catalog.tableExists("changed_live.dim_date")
+
+
+def test_publishing_after_a_release_leaves_the_staged_tables_alone(spark, tmp_path):
+    folder = _extracts(spark, str(tmp_path / "a"), 10)
+    publish_warehouse(spark, folder, "again_live")
+    assert release.release_warehouse(spark, folder, "again_staging", "again_live").first().released
+    publish_warehouse(spark, _extracts(spark, str(tmp_path / "b"), 20), "again_live")
+    assert _live_amounts(spark, "again_live") == [20.0] and _live_amounts(spark, "again_staging") == [10.0]
